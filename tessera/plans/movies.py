@@ -206,7 +206,7 @@ centres AS (
   FROM valid ORDER BY movie_id LIMIT 10
 ), d AS (
   SELECT v.movie_id, centres.centre,
-         list_sum(list_transform(list_zip(v.features, centres.c), x -> (x[1] - x[2]) * (x[1] - x[2])))
+         list_sum(list_transform(list_zip(v.features, centres.c), lambda x: (x[1] - x[2]) * (x[1] - x[2])))
            AS distance
   FROM valid v, centres
 )
