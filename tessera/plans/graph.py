@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as g
+from ..operators import reach
 from ..operators.topk import top_k
 from ..sources.tables import read_table
 
@@ -81,6 +82,16 @@ def profiles_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_profiles_df(read_table(spark, folder, "profiles"))
 
 
+def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user with a friend: how many friends of friends are not friends."""
+    return reach.two_hop_reach(_friendships(spark, folder))
+
+
+def friend_suggestions(spark: SparkSession, folder: str, k: int = reach.SUGGESTIONS) -> DataFrame:
+    """Per user: the k non-friends sharing the most friends, ties to the smaller id."""
+    return reach.friend_suggestions(_friendships(spark, folder), k)
+
+
 def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of triangles of the friend graph."""
     return g.triangle_count(_friendships(spark, folder))
@@ -217,6 +228,28 @@ PROFILES_DEDUPLICATED_SQL = "WITH x AS (SELECT 1)" + _PROFILE_CTE + """
 SELECT user_id, first_name, last_name, street, city, state, zip, country, birth_date FROM prof
 """
 
+_TWO_HOP_CTE = """
+, paths AS (
+  SELECT e1.u, e2.v AS w, count(*) AS n FROM e e1 JOIN e e2 ON e2.u = e1.v
+  WHERE e2.v <> e1.u GROUP BY e1.u, e2.v
+), strangers AS (
+  SELECT paths.* FROM paths ANTI JOIN e ON e.u = paths.u AND e.v = paths.w
+)
+"""
+
+TWO_HOP_REACH_SQL = _GRAPH_CTE + _TWO_HOP_CTE + """
+SELECT deg.user_id, count(strangers.w) AS n_two_hop
+FROM deg LEFT JOIN strangers ON strangers.u = deg.user_id GROUP BY deg.user_id
+"""
+
+FRIEND_SUGGESTIONS_SQL = _GRAPH_CTE + _TWO_HOP_CTE + """
+, ranked AS (
+  SELECT u, w, n, row_number() OVER (PARTITION BY u ORDER BY n DESC, w) AS rk FROM strangers
+)
+SELECT u AS user_id, w AS suggested_id, n AS n_mutual, CAST(rk AS INTEGER) AS rank
+FROM ranked WHERE rk <= 10
+"""
+
 TRIANGLE_COUNT_SQL = _GRAPH_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS n_triangles
 FROM fs f1 JOIN fs f2 ON f2.a = f1.b JOIN fs f3 ON f3.a = f1.a AND f3.b = f2.b
