@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .topk import top_k
 
 
@@ -94,8 +95,11 @@ def oriented(friends: DataFrame, degrees: DataFrame) -> DataFrame:
 
 
 def triangles(friends: DataFrame) -> DataFrame:
-    """Every triangle once, as (x, y, z) with x < y < z."""
-    out = oriented(friends, degrees_of(friends))
+    """Every triangle once, as (x, y, z) with x < y < z.
+
+    The oriented edges feed both sides of the wedge join, so they are computed once.
+    """
+    out = materialize(oriented(friends, degrees_of(friends)))
     left = out.select("src", F.col("dst").alias("p"))
     right = out.select("src", F.col("dst").alias("q"))
     # Pairs of out-neighbours of one vertex; at most sqrt(2m) out-neighbours each.
@@ -113,11 +117,11 @@ def triangle_count(friends: DataFrame) -> DataFrame:
 
 def mutual_credits(tris: DataFrame) -> DataFrame:
     """(user_a, user_b, friend): each triangle credits each of its edges with the third corner."""
-    return (tris.select(F.col("x").alias("user_a"), F.col("y").alias("user_b"), F.col("z").alias("friend"))
-            .unionByName(tris.select(F.col("x").alias("user_a"), F.col("z").alias("user_b"),
-                                     F.col("y").alias("friend")))
-            .unionByName(tris.select(F.col("y").alias("user_a"), F.col("z").alias("user_b"),
-                                     F.col("x").alias("friend"))))
+    credits = F.array(
+        F.struct(F.col("x").alias("user_a"), F.col("y").alias("user_b"), F.col("z").alias("friend")),
+        F.struct(F.col("x").alias("user_a"), F.col("z").alias("user_b"), F.col("y").alias("friend")),
+        F.struct(F.col("y").alias("user_a"), F.col("z").alias("user_b"), F.col("x").alias("friend")))
+    return tris.select(F.explode(credits).alias("_c")).select("_c.user_a", "_c.user_b", "_c.friend")
 
 
 def mutual_counts(friends: DataFrame) -> DataFrame:
@@ -145,9 +149,7 @@ def mutual_friends(friends: DataFrame) -> DataFrame:
 def local_clustering(friends: DataFrame) -> DataFrame:
     """Per user: degree, friendships among their friends, and the local clustering coefficient."""
     tris = triangles(friends)
-    corners = (tris.select(F.col("x").alias("user_id"))
-               .unionByName(tris.select(F.col("y").alias("user_id")))
-               .unionByName(tris.select(F.col("z").alias("user_id"))))
+    corners = tris.select(F.explode(F.array("x", "y", "z")).alias("user_id"))
     per_user = corners.groupBy("user_id").agg(F.count(F.lit(1)).alias("triangles"))
     joined = degrees_of(friends).join(per_user, "user_id", "left")
     t = F.coalesce(F.col("triangles"), F.lit(0)).cast("long")

@@ -37,6 +37,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .graph import degrees_of, edges_from_friendships
 from .topk import rank_within, take_per_group
 
@@ -89,13 +90,13 @@ class FriendsOfFriends:
         self.threshold = default_threshold(friends) if threshold is None else threshold
         self.edges = edges_from_friendships(friends)
         self.degrees = degrees_of(friends)
-        self.sigs = signatures(self.edges, self.degrees, self.threshold)
+        self.sigs = materialize(signatures(self.edges, self.degrees, self.threshold))
         pairs = _with_sigs(light_pairs(self.edges, self.degrees, friends, self.threshold),
                            self.sigs, "x", "y")
         # Both directions: (u, v, n_light, n_heavy) for every light-reached non-friend v of u.
-        self.light = (pairs.select(F.col("x").alias("u"), F.col("y").alias("v"), "n_light", "n_heavy")
-                      .unionByName(pairs.select(F.col("y").alias("u"), F.col("x").alias("v"),
-                                                "n_light", "n_heavy")))
+        self.light = materialize(pairs.select(F.col("x").alias("u"), F.col("y").alias("v"), "n_light", "n_heavy")
+                                 .unionByName(pairs.select(F.col("y").alias("u"), F.col("x").alias("v"),
+                                                           "n_light", "n_heavy")))
 
     def classes(self) -> DataFrame:
         """(sig, n_members): every distinct signature and how many users carry it."""

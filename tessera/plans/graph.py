@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ..operators import graph as g
 from ..operators import reach
 from ..operators.topk import top_k
+from ..session import materialize
 from ..sources.tables import read_table
 
 
 def _friendships(spark: SparkSession, folder: str) -> DataFrame:
-    return g.friendships(read_table(spark, folder, "friend_lists"))
+    """The cleaned friendships, computed once and read back by every later stage."""
+    return materialize(g.friendships(read_table(spark, folder, "friend_lists")))
 
 
 def friend_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew-join splitting
 # and partition coalescing, and no web UI.
@@ -57,3 +57,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     Nothing is created here; Spark creates the folder when it first writes to it.
     """
     return f"{checkpoint_base(spark)}/tessera-runs/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there afterwards.
+
+    Used for intermediate tables that several later stages read (the cleaned friend graph,
+    per-pair counts): they are computed once, and a lost executor recomputes nothing before
+    the checkpoint.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
