@@ -91,12 +91,13 @@ class FriendsOfFriends:
         self.edges = edges_from_friendships(friends)
         self.degrees = degrees_of(friends)
         self.sigs = materialize(signatures(self.edges, self.degrees, self.threshold))
-        pairs = _with_sigs(light_pairs(self.edges, self.degrees, friends, self.threshold),
-                           self.sigs, "x", "y")
+        # Light-reached non-friend pairs once each (x < y), written once: every later step reads them.
+        pairs = materialize(_with_sigs(light_pairs(self.edges, self.degrees, friends, self.threshold),
+                                       self.sigs, "x", "y"))
         # Both directions: (u, v, n_light, n_heavy) for every light-reached non-friend v of u.
-        self.light = materialize(pairs.select(F.col("x").alias("u"), F.col("y").alias("v"), "n_light", "n_heavy")
-                                 .unionByName(pairs.select(F.col("y").alias("u"), F.col("x").alias("v"),
-                                                           "n_light", "n_heavy")))
+        self.light = (pairs.select(F.col("x").alias("u"), F.col("y").alias("v"), "n_light", "n_heavy")
+                      .unionByName(pairs.select(F.col("y").alias("u"), F.col("x").alias("v"),
+                                                "n_light", "n_heavy")))
 
     def classes(self) -> DataFrame:
         """(sig, n_members): every distinct signature and how many users carry it."""
