@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .topk import take_per_group
@@ -35,9 +35,17 @@ def rejected_vectors(vectors: DataFrame) -> DataFrame:
                         .otherwise(F.col("n_values"))))
 
 
+def to_vectors(valid: DataFrame) -> DataFrame:
+    """(movie_id, vector): validated arrays as ML dense vectors."""
+    return valid.select("movie_id", array_to_vector("features").alias("vector"))
+
+
 def fit_clusters(valid: DataFrame, k: int = 10, max_iter: int = 20, seed: int = 42) -> KMeansModel:
-    """K-means (k-means|| initialisation) on unscaled vectors, squared Euclidean distance."""
-    data = valid.select("movie_id", array_to_vector("features").alias("vector"))
+    """K-means (k-means|| initialisation) on unscaled vectors, squared Euclidean distance.
+
+    ``valid`` holds either ``features`` arrays or an already converted ``vector`` column.
+    """
+    data = valid if "vector" in valid.columns else to_vectors(valid)
     kmeans = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="vector",
                     predictionCol="raw_cluster", distanceMeasure="euclidean")
     return kmeans.fit(data)
@@ -51,8 +59,6 @@ def assign_clusters(model: KMeansModel, valid: DataFrame) -> DataFrame:
     data = valid.select("movie_id", array_to_vector("features").alias("vector"))
     raw = model.transform(data).select("movie_id", "raw_cluster")
     firsts = raw.groupBy("raw_cluster").agg(F.min("movie_id").alias("_first"))
-    from pyspark.sql import Window
-
     numbering = firsts.select("raw_cluster", (F.row_number().over(Window.orderBy("_first")) - 1)
                               .cast("int").alias("cluster"))
     return raw.join(F.broadcast(numbering), "raw_cluster").select("movie_id", "cluster")
@@ -79,11 +85,6 @@ def cluster_sizes(assigned: DataFrame, movies: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_members"), F.count("_known").alias("n_with_details")))
 
 
-def clustering_cost(valid: DataFrame, model: KMeansModel) -> float:
-    """Within-cluster sum of squared distances of the vectors to their centres."""
-    return float(model.summary.trainingCost)
-
-
 def nearest_centre(valid: DataFrame, centres: list[list[float]]) -> DataFrame:
     """(movie_id, centre, distance): the nearest of the given centres, ties to the smaller number.
 

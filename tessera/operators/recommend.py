@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOLERANCE = 1.0
@@ -86,8 +86,6 @@ def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10,
     flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "_rec")).select(
         "user", F.col("_rec.item").alias("item"), F.col("_rec.rating").alias("score"), "_pos")
     unseen = flat.join(data, ["user", "item"], "left_anti")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
     ranked = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(F.col("user").cast("long").alias("user_id"),

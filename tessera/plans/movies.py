@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,14 +106,22 @@ def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return cl.cluster_sizes(_assigned(spark, folder), read_table(spark, folder, "movies"))
 
 
-def kmeans_cost_by_k(spark: SparkSession, folder: str, k_min: int = 2, k_max: int = 20) -> DataFrame:
-    """Within-cluster cost of k-means for each k, one distributed fit per k."""
-    valid = movie_vectors_validated(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for k in range(k_min, k_max + 1):
-        model = cl.fit_clusters(valid, k, MAX_ROUNDS, CLUSTER_SEED)
-        rows.append((k, cl.clustering_cost(valid, model)))
-    valid.unpersist()
+def kmeans_cost_by_k(spark: SparkSession, folder: str, k_min: int = 2, k_max: int = 20,
+                     parallelism: int = 4) -> DataFrame:
+    """Within-cluster cost of k-means for each k, one distributed fit per k.
+
+    The vectors are converted and cached once; up to ``parallelism`` fits run at the same
+    time (each is itself a distributed job), as a cross-validator runs its fits.
+    """
+    vectors = cl.to_vectors(movie_vectors_validated(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def cost(k: int) -> tuple[int, float]:
+        model = cl.fit_clusters(vectors, k, MAX_ROUNDS, CLUSTER_SEED)
+        return k, float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(cost, range(k_min, k_max + 1)))
+    vectors.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")
 
 
