@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import is_plain_decimal, parse_stars
+from ..functions.parse import is_plain_decimal, list_items, parse_stars
 from .topk import top_k
 
 MISSING_BUSINESS = "missing_business"
@@ -160,6 +160,30 @@ def place_business_stats(valid: DataFrame, businesses: DataFrame, place: str) ->
                                                      "avg_stars")
 
 
+def business_categories(businesses: DataFrame) -> DataFrame:
+    """(business_id, category) for every distinct category of every deduplicated business."""
+    return (dedupe_businesses(businesses)
+            .select("business_id",
+                    F.explode(F.array_distinct(list_items(F.col("categories")))).alias("category")))
+
+
+def category_stats(valid: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per category: businesses listing it, their valid reviews and the mean stars of those.
+
+    Reviews are first reduced to one (count, star sum) row per business, by partial
+    aggregation, so a business holding a large share of the reviews never travels as
+    reviews; the category join then runs on one row per business and category. A category
+    whose businesses have no valid review has ``n_reviews`` 0 and a null mean.
+    """
+    per_business = valid.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("stars").alias("_sum"))
+    joined = business_categories(businesses).join(per_business, "business_id", "left")
+    return (joined.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_businesses"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_reviews"),
+                 (F.sum("_sum") / F.sum("_n")).alias("avg_stars")))
+
+
 # ---------------------------------------------------------------- rankings
 
 def top_rated_businesses(valid: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:

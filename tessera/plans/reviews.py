@@ -120,6 +120,11 @@ def approx_most_reviewed_businesses(spark: SparkSession, folder: str, k: int = 1
     return rv.approx_most_reviewed(read_table(spark, folder, "reviews"), k)
 
 
+def business_category_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses, valid reviews and mean stars per category parsed from ``List(...)`` text."""
+    return rv.category_stats(_valid(spark, folder), read_table(spark, folder, "businesses"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _VALID_CTE = r"""
@@ -236,3 +241,40 @@ SELECT business_id, bdedup.address, count(*) AS n_valid, avg(valid.stars) AS avg
 FROM valid JOIN place USING (business_id) JOIN bdedup USING (business_id)
 GROUP BY business_id, bdedup.address
 """
+
+# Categories are split at the commas outside parentheses: each character's bracket depth is a
+# running sum, separators are the depth-0 commas, and an item is the run of characters between
+# two separators.
+BUSINESS_CATEGORY_STATS_SQL = _VALID_CTE + r"""
+, body AS (
+  SELECT business_id,
+         CASE WHEN regexp_full_match(categories, '\s*List\((.*)\)\s*', 's')
+              THEN regexp_extract(categories, '^\s*List\((.*)\)\s*$', 1, 's')
+              ELSE categories END AS body
+  FROM bdedup WHERE categories IS NOT NULL
+), chars AS (
+  SELECT business_id, i, substring(body, i, 1) AS ch
+  FROM body, range(1, length(body) + 1) AS r(i)
+), depth AS (
+  SELECT *, sum(CASE ch WHEN '(' THEN 1 WHEN ')' THEN -1 ELSE 0 END)
+              OVER (PARTITION BY business_id ORDER BY i) AS d_after
+  FROM chars
+), marked AS (
+  SELECT *, (ch = ',' AND d_after = 0) AS is_sep FROM depth
+), numbered AS (
+  SELECT *, sum(CASE WHEN is_sep THEN 1 ELSE 0 END) OVER (PARTITION BY business_id ORDER BY i)
+            AS item_no
+  FROM marked
+), items AS (
+  SELECT DISTINCT business_id, trim(string_agg(ch, '' ORDER BY i)) AS category
+  FROM numbered WHERE NOT is_sep GROUP BY business_id, item_no
+), cats AS (
+  SELECT * FROM items WHERE category <> ''
+), per_business AS (
+  SELECT business_id, count(*) AS n, sum(stars) AS s FROM valid GROUP BY business_id
+)
+SELECT category, count(*) AS n_businesses, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_reviews,
+       sum(s) / sum(n) AS avg_stars
+FROM cats LEFT JOIN per_business USING (business_id)
+GROUP BY category
+"""
