@@ -65,6 +65,29 @@ def movie_rating_stats(current: DataFrame, movies: DataFrame) -> DataFrame:
             .select("movie_id", "title", "genres", "n_ratings", "avg_rating"))
 
 
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """(movie_id, genre) for every distinct, non-empty genre of the ``|``-separated list."""
+    genres = F.array_distinct(F.filter(F.transform(F.split("genres", r"\|"), F.trim),
+                                       lambda g: g != ""))
+    return dedupe_movies(movies).select("movie_id", F.explode(genres).alias("genre"))
+
+
+def genre_rating_stats(current: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: movies listing it, their current ratings and the mean of those.
+
+    Ratings are first reduced to one (count, sum) row per movie by partial aggregation, so a
+    popular movie never travels as ratings; the genre join then runs on one row per movie and
+    genre. A genre whose movies are all unrated has ``n_ratings`` 0 and a null mean.
+    """
+    per_movie = current.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.sum("rating").alias("_sum"))
+    joined = movie_genres(movies).join(per_movie, "movie_id", "left")
+    return (joined.groupBy("genre")
+            .agg(F.count(F.lit(1)).alias("n_movies"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_ratings"),
+                 (F.sum("_sum") / F.sum("_n")).alias("avg_rating")))
+
+
 def most_rated_movies(current: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The k movies with details rated by the most raters, ties by smaller id."""
     joined = movie_stats(current).join(dedupe_movies(movies), "movie_id")

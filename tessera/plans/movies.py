@@ -52,6 +52,11 @@ def top_rated_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     return rt.top_rated_movies(_current(spark, folder), read_table(spark, folder, "movies"), k)
 
 
+def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies, current ratings and mean rating per genre of the ``|``-separated genre lists."""
+    return rt.genre_rating_stats(_current(spark, folder), read_table(spark, folder, "movies"))
+
+
 def evaluate_recommender(spark: SparkSession, folder: str, rank: int = 10, max_iter: int = 10,
                          reg: float = 0.01, seed: int = rt.SPLIT_SEED) -> DataFrame:
     """Hold-out metrics of ALS with rank 10, 10 iterations and regularisation 0.01."""
@@ -165,6 +170,18 @@ SELECT stats.movie_id, mv.title, mv.genres, stats.n_ratings, stats.avg_rating
 FROM stats LEFT JOIN mv USING (movie_id)
 """
 
+GENRE_RATING_STATS_SQL = _LATEST_CTE + """
+, genre AS (
+  SELECT DISTINCT movie_id, trim(g) AS genre
+  FROM mv, unnest(string_split(genres, '|')) AS t(g)
+  WHERE trim(g) <> ''
+)
+SELECT genre, count(*) AS n_movies, CAST(coalesce(sum(n_ratings), 0) AS BIGINT) AS n_ratings,
+       sum(n_ratings * avg_rating) / sum(n_ratings) AS avg_rating
+FROM genre LEFT JOIN stats USING (movie_id)
+GROUP BY genre
+"""
+
 MOST_RATED_MOVIES_SQL = _LATEST_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank,
        movie_id, mv.title, mv.genres, stats.n_ratings
