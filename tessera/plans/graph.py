@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import components as cc
 from ..operators import graph as g
 from ..operators import reach
 from ..operators.topk import top_k
@@ -152,6 +153,16 @@ def missing_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return g.missing_profiles(_friendships(spark, folder), read_table(spark, folder, "profiles"))
 
 
+def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the friend graph: smallest member id and size of each."""
+    return cc.friend_components(read_table(spark, folder, "friend_lists"))
+
+
+def friend_component_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """The component, named by its smallest member id, of every user of the friend graph."""
+    return cc.component_membership(read_table(spark, folder, "friend_lists"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _GRAPH_CTE = """
