@@ -17,8 +17,9 @@ root, never a ``hi``) joined to every other member. The loop stops when no verte
 Each round is one partial ``min`` aggregate per vertex and one join of the edges with that
 one-row-per-vertex table. A hub is a hot key only on the edge side of the join, which adaptive
 execution's skew-join handling splits; no vertex's neighbours are ever gathered into one task.
-The edge set is checkpointed every round, so lineage stays one round long and a lost executor
-recomputes at most one round.
+The edge set is checkpointed once per round (the large-star result feeds the small-star's
+aggregate and join through one reused shuffle), so lineage stays one round long and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def component_edges(friends: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     for _ in range(max_rounds):
         if _is_star_forest(edges):
             return edges
-        edges = materialize(small_star(materialize(large_star(edges))))
+        edges = materialize(small_star(large_star(edges)))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
