@@ -7,13 +7,15 @@ both users friends.
 
 Common friends are found by listing triangles, never by shipping friend lists along edges
 (which moves the sum of squared degrees, quadratic in a hub's degree) and never by pairing
-all friends of a user. Each friendship is oriented from the endpoint of lower rank to the
-one of higher rank, rank being (degree, id). A vertex's out-neighbours then number at most
-sqrt(2m): a vertex with d out-neighbours has d neighbours of degree >= d, so d^2 <= 2m.
-Pairing out-neighbours of each vertex and keeping the pairs that are themselves friends lists
-every triangle exactly once, at its lowest-ranked corner, in O(m^1.5) work (the
-NodeIterator++ scheme of Suri and Vassilvitskii, 2011). Hubs are ranked highest, so their
-out-lists are nearly empty and their large in-lists are never paired.
+the friends of a user with each other. Each friendship is oriented from the endpoint of lower
+rank to the one of higher rank, rank being (degree, id). A vertex's out-neighbours then
+number at most sqrt(2m): a vertex with d out-neighbours has d neighbours of degree >= d, so
+d^2 <= 2m. A triangle a < b < c (by rank) is then the one directed path a -> b -> c closed by
+the edge a -> c, so joining in-edges to out-edges on the middle vertex and keeping the paths
+that are closed lists every triangle exactly once. The paths through v number
+in(v) * out(v) <= deg(v) * sqrt(2m), O(m^1.5) in all (degree-ordered triangle listing as in
+Suri and Vassilvitskii, 2011). Hubs are ranked highest, so they have almost no out-edges and
+their large in-lists meet almost nothing.
 
 The degree attach joins are the only place a hub id is a hot join key on one side; adaptive
 execution's skew-join handling splits that partition, the other side being one row per id.
@@ -100,13 +102,13 @@ def triangles(friends: DataFrame) -> DataFrame:
     The oriented edges feed both sides of the wedge join, so they are computed once.
     """
     out = materialize(oriented(friends, degrees_of(friends)))
-    left = out.select("src", F.col("dst").alias("p"))
-    right = out.select("src", F.col("dst").alias("q"))
-    # Pairs of out-neighbours of one vertex; at most sqrt(2m) out-neighbours each.
-    wedges = left.join(right, "src").where(F.col("p") < F.col("q"))
-    closing = friends.select(F.col("user_a").alias("p"), F.col("user_b").alias("q"))
-    closed = wedges.join(closing, ["p", "q"], "left_semi")
-    corners = F.array_sort(F.array("src", "p", "q"))
+    into = out.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    onward = out.select(F.col("src").alias("b"), F.col("dst").alias("c"))
+    # Directed paths a -> b -> c: b's in-edges meet its at most sqrt(2m) out-edges.
+    paths = into.join(onward, "b")
+    closing = out.select(F.col("src").alias("a"), F.col("dst").alias("c"))
+    closed = paths.join(closing, ["a", "c"], "left_semi")
+    corners = F.array_sort(F.array("a", "b", "c"))
     return closed.select(corners[0].alias("x"), corners[1].alias("y"), corners[2].alias("z"))
 
 
