@@ -65,8 +65,12 @@ def evaluate_recommender(spark: SparkSession, folder: str, rank: int = 10, max_i
 
 
 def baseline_rating_metrics(spark: SparkSession, folder: str, seed: int = rt.SPLIT_SEED) -> DataFrame:
-    """Hold-out metrics of predicting the training mean."""
-    return rc.baseline_metrics(split_ratings(spark, folder, seed))
+    """Hold-out metrics of predicting the training mean.
+
+    The split is read by the mean and by both seen-in-training checks, so it is kept once.
+    """
+    split = split_ratings(spark, folder, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return rc.baseline_metrics(split)
 
 
 def recommend_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
