@@ -102,14 +102,15 @@ def test_als_held_out_error_on_planted_low_rank_ratings(planted_split):
     assert m["mse"] < baseline["mse"] / 10
 
 
-def test_recommendations_match_brute_force_over_fitted_factors(spark):
+@pytest.mark.parametrize("light_limit, growth", [(12, 4), (2, 2), (64, 4)])
+def test_recommendations_match_brute_force_over_fitted_factors(spark, light_limit, growth):
     # a sparse planted matrix, so every rater has unseen movies; rater 1 has rated almost all
     full = _planted_ratings(n_users=30, n_items=40)
     rows = [r for r in full if (r[0] * 7 + r[1] * 3) % 4 == 0 or (r[0] == 1 and r[1] > 3)]
     current = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
     model = rc.fit_als(current)
     k = 5
-    got = rc.recommend_unseen(model, current, k=k, light_limit=12).toPandas()
+    got = rc.recommend_unseen(model, current, k=k, light_limit=light_limit, growth=growth).toPandas()
 
     users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
     items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
