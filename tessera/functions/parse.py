@@ -42,8 +42,9 @@ def list_items(col: Column) -> Column:
     ``Dim Sum (Cantonese (Hong Kong))``. Text without the ``List(...)`` wrapper is split the
     same way as a whole. Null gives null.
 
-    The split is a left fold over the characters that carries the bracket depth, the item
-    being built and the items so far, evaluated inside the row on the JVM.
+    Text without brackets is split on its commas directly. Otherwise the split is a left fold
+    over the characters that carries the bracket depth, the item being built and the items so
+    far, evaluated inside the row on the JVM.
     """
     body = F.when(col.rlike(_LIST_WRAPPER), F.regexp_extract(col, _LIST_WRAPPER, 1)).otherwise(col)
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("item"),
@@ -61,4 +62,6 @@ def list_items(col: Column) -> Column:
     def finish(acc: Column) -> Column:
         return F.filter(F.array_append(acc["items"], F.trim(acc["item"])), lambda x: x != "")
 
-    return F.aggregate(F.split(body, ""), start, step, finish)
+    plain = F.filter(F.transform(F.split(body, ","), lambda x: F.trim(x)), lambda x: x != "")
+    return F.when(~body.rlike(r"[()]"), plain).otherwise(
+        F.aggregate(F.split(body, ""), start, step, finish))
