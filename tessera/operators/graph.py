@@ -75,12 +75,22 @@ def degrees_of(friends: DataFrame) -> DataFrame:
 
 
 def friend_degrees(friend_lists: DataFrame) -> DataFrame:
-    """Distinct friends of every id seen in the friend lists, zero included."""
-    degrees = degrees_of(friendships(friend_lists))
-    # Only a line owner can have degree 0: any listed element other than the owner has a friend.
-    owners = friend_lists.select("user_id").distinct()
-    lonely = owners.join(degrees, "user_id", "left_anti").withColumn("degree", F.lit(0).cast("long"))
-    return degrees.unionByName(lonely)
+    """Distinct friends of every id seen in the friend lists, zero included.
+
+    One scan: every line yields both directions of each of its entries and a friendless
+    marker for its owner, and a distinct count per user follows. Spark first removes repeats
+    per (user, friend), so a hub's entries are spread over all tasks before they are counted.
+    """
+    owner = F.col("user_id")
+    entries = F.filter("friends", lambda f: f.isNotNull() & (f != owner))
+    both = F.flatten(F.transform(entries, lambda f: F.array(
+        F.struct(owner.alias("user_id"), f.alias("friend_id")),
+        F.struct(f.alias("user_id"), owner.alias("friend_id")))))
+    marker = F.array(F.struct(owner.alias("user_id"), F.lit(None).cast("long").alias("friend_id")))
+    none = F.array().cast("array<struct<user_id:bigint,friend_id:bigint>>")
+    ends = friend_lists.select(F.explode(F.concat(F.coalesce(both, none), marker)).alias("_e"))
+    return (ends.select("_e.user_id", "_e.friend_id").groupBy("user_id")
+            .agg(F.count_distinct("friend_id").alias("degree")))
 
 
 # ---------------------------------------------------------------- triangles
