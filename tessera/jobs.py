@@ -108,19 +108,26 @@ def run_batch(spark: SparkSession, name: str, tables: str, out: str, **params) -
 
 
 def start_stream(spark: SparkSession, name: str, tables: str, out: str, available_now: bool = False,
-                 **params):
-    """Start stream job ``name``; returns the StreamingQuery. Results go to ``out``."""
+                 console: bool = False, **params):
+    """Start stream job ``name``; returns the StreamingQuery. Results go to ``out``.
+
+    With ``console`` the keyword stream prints each micro-batch's first rows instead, and
+    ``out`` holds only its checkpoint.
+    """
     posts_path = table_path(tables, "posts")
     checkpoint = f"{out.rstrip('/')}/_checkpoint"
     data = f"{out.rstrip('/')}/data"
+    if console and name != "keyword_sentiment_stream":
+        raise ValueError("only the keyword stream can print to the console")
     if name == "posts_deduplicated_stream":
         return stream.posts_deduplicated_job(spark, posts_path, data, checkpoint,
                                              available_now=available_now, **params)
     lexicon = read_table(spark, tables, "lexicon")
     if name == "keyword_sentiment_stream":
         keyword = params.pop("keyword", posts.DEFAULT_KEYWORD)
-        return stream.keyword_sentiment_job(spark, posts_path, lexicon, data, checkpoint, keyword,
-                                            available_now=available_now, **params)
+        return stream.keyword_sentiment_job(spark, posts_path, lexicon, None if console else data,
+                                            checkpoint, keyword, available_now=available_now,
+                                            **params)
     if name == "sentiment_by_country_hourly_stream":
         return stream.hourly_sentiment_job(spark, posts_path, lexicon, data, checkpoint,
                                            available_now=available_now, **params)
@@ -145,6 +152,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--available-now", action="store_true",
                         help="stream jobs: process what has arrived, then stop")
+    parser.add_argument("--console", action="store_true",
+                        help="keyword stream: print the first rows of every micro-batch")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     params = {k: _value(v) for k, v in params.items()}
@@ -152,7 +161,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"tessera-{args.job}")
     if args.job in STREAM_JOBS:
-        query = start_stream(spark, args.job, args.tables, args.out, args.available_now, **params)
+        query = start_stream(spark, args.job, args.tables, args.out, args.available_now,
+                             args.console, **params)
         query.awaitTermination()
     else:
         run_batch(spark, args.job, args.tables, args.out, **params)

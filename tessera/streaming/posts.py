@@ -67,10 +67,21 @@ def dedupe_post_stream(posts: DataFrame, lateness: str | None = LATENESS) -> Dat
     return posts.withWatermark("ts", lateness).dropDuplicates(["post_id", "ts"])
 
 
-def _start(df: DataFrame, out: str, checkpoint: str, name: str, available_now: bool,
+CONSOLE_ROWS = 10
+
+
+def _start(df: DataFrame, out: str | None, checkpoint: str, name: str, available_now: bool,
            interval: str, mode: str = "append") -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode(mode)
-              .option("path", out).option("checkpointLocation", checkpoint).queryName(name))
+    """Start ``df`` into the Parquet folder ``out``, or, with ``out=None``, onto the console.
+
+    The console sink prints the first ``CONSOLE_ROWS`` rows of every micro-batch, untruncated;
+    it is for watching a stream, the folder sink for keeping its results.
+    """
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).queryName(name)
+    if out is None:
+        writer = writer.format("console").option("numRows", CONSOLE_ROWS).option("truncate", False)
+    else:
+        writer = writer.format("parquet").option("path", out)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
@@ -97,11 +108,14 @@ def keyword_sentiment_stream(posts: DataFrame, keyword: str, scorer: st.LexiconS
     return st.keyword_sentiment(chosen, keyword, scorer, lang)
 
 
-def keyword_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str,
+def keyword_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str | None,
                           checkpoint: str, keyword: str, *, available_now: bool = False,
                           interval: str = BATCH_INTERVAL, lateness: str | None = LATENESS,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Continuously append labelled posts mentioning ``keyword`` to the folder ``out``."""
+    """Continuously append labelled posts mentioning ``keyword`` to the folder ``out``.
+
+    With ``out=None`` each micro-batch's first rows are printed instead.
+    """
     posts = read_post_stream(spark, posts_path, max_files_per_trigger)
     labelled = keyword_sentiment_stream(posts, keyword, st.LexiconScorer(lexicon), lateness=lateness)
     return _start(labelled, out, checkpoint, "keyword_sentiment", available_now, interval)

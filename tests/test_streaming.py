@@ -123,3 +123,17 @@ def test_hourly_stream_counts_late_posts_once(spark, scratch):
     got = _rows(stream.read_hourly_table(spark, out), cols)
     assert got == _rows(expected, cols)
     assert sum(r[3] for r in got) == 10
+
+
+def test_keyword_stream_can_print_batches_to_the_console(spark, scratch):
+    src = Path(scratch) / "in"
+    src.mkdir()
+    for i, rows in enumerate(POSTS):
+        _write_part(src, i, rows)
+    query = stream.keyword_sentiment_job(spark, str(src), _lexicon(spark), None, f"{scratch}/ckpt",
+                                         "tea", available_now=True, max_files_per_trigger=2)
+    _run(query)
+    progress = query.recentProgress
+    assert len(progress) >= 2
+    assert sum(p["numInputRows"] for p in progress) == sum(len(rows) for rows in POSTS)
+    assert all("console" in p["sink"]["description"].lower() for p in progress)
