@@ -23,7 +23,7 @@ execution's skew-join handling splits that partition, the other side being one r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -244,21 +244,32 @@ def missing_profiles(friends: DataFrame, profiles: DataFrame) -> DataFrame:
 def friend_list_anomalies(friend_lists: DataFrame) -> DataFrame:
     """Users whose raw lines are repeated, self-listing, null, repeat entries, or one-sided.
 
-    Entries are counted per (user, friend) first, so a user with very many lines or entries
-    is aggregated in partial steps rather than gathered into one task.
+    Entries are grouped once per unordered pair, counting how often each side lists the other;
+    that one aggregate yields both the repeats and the one-sided listings of both users, which
+    are then summed per user. Every step is a partial aggregate, so a user with very many
+    lines or entries is never gathered into one task.
     """
     lines = friend_lists.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.bool_or(F.array_contains("friends", F.col("user_id"))), F.lit(False))
         .alias("self_listed"),
         F.bool_or(F.col("friends").isNull()).alias("null_list"))
-    entries = (listed_pairs(friend_lists).groupBy("user_id", "friend_id")
-               .agg(F.count(F.lit(1)).alias("_n")))
-    back = entries.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    one_way = entries.join(back, ["user_id", "friend_id"], "left_anti")
-    repeats = entries.groupBy("user_id").agg((F.sum("_n") - F.count(F.lit(1))).alias("n_repeats"))
-    one_way_n = one_way.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_one_way"))
-    report = (lines.join(repeats, "user_id", "left").join(one_way_n, "user_id", "left")
+    lo = F.least("user_id", "friend_id")
+    pairs = (listed_pairs(friend_lists)
+             .groupBy(lo.alias("lo"), F.greatest("user_id", "friend_id").alias("hi"))
+             .agg(F.count(F.when(F.col("user_id") == lo, 1)).alias("by_lo"),
+                  F.count(F.when(F.col("user_id") != lo, 1)).alias("by_hi")))
+
+    def side(user: str, mine: str, theirs: str) -> Column:
+        return F.struct(F.col(user).alias("user_id"),
+                        F.greatest(F.col(mine) - 1, F.lit(0)).alias("repeats"),
+                        ((F.col(mine) > 0) & (F.col(theirs) == 0)).cast("long").alias("one_way"))
+
+    per_side = pairs.select(F.explode(F.array(side("lo", "by_lo", "by_hi"),
+                                              side("hi", "by_hi", "by_lo"))).alias("_s"))
+    per_user = (per_side.groupBy(F.col("_s.user_id").alias("user_id"))
+                .agg(F.sum("_s.repeats").alias("n_repeats"), F.sum("_s.one_way").alias("n_one_way")))
+    report = (lines.join(per_user, "user_id", "left")
               .select("user_id", F.col("n_lines").cast("long"), "self_listed", "null_list",
                       F.coalesce("n_repeats", F.lit(0)).cast("long").alias("n_repeats"),
                       F.coalesce("n_one_way", F.lit(0)).cast("long").alias("n_one_way")))
