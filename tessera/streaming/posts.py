@@ -111,14 +111,39 @@ def keyword_sentiment_stream(posts: DataFrame, keyword: str, scorer: st.LexiconS
 def keyword_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str | None,
                           checkpoint: str, keyword: str, *, available_now: bool = False,
                           interval: str = BATCH_INTERVAL, lateness: str | None = LATENESS,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          map_limit: int = st.MAP_LIMIT) -> StreamingQuery:
     """Continuously append labelled posts mentioning ``keyword`` to the folder ``out``.
 
-    With ``out=None`` each micro-batch's first rows are printed instead.
+    With ``out=None`` each micro-batch's first rows are printed instead. A lexicon of at most
+    ``map_limit`` tokens is inlined and the stream is labelled row by row into a file sink.
+    A larger one is joined: qualifying posts are deduplicated by the stream, and each
+    micro-batch is labelled by the batch join path and appended with its batch id; a batch
+    replayed after a failure appends the same rows again, which ``read_keyword_table`` drops.
     """
     posts = read_post_stream(spark, posts_path, max_files_per_trigger)
-    labelled = keyword_sentiment_stream(posts, keyword, st.LexiconScorer(lexicon), lateness=lateness)
-    return _start(labelled, out, checkpoint, "keyword_sentiment", available_now, interval)
+    scorer = st.LexiconScorer(lexicon, map_limit)
+    if scorer.in_row:
+        labelled = keyword_sentiment_stream(posts, keyword, scorer, lateness=lateness)
+        return _start(labelled, out, checkpoint, "keyword_sentiment", available_now, interval)
+    chosen = dedupe_post_stream(st.qualifying(posts, st.ENGLISH, keyword), lateness)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        labelled = st.keyword_sentiment(batch, keyword, scorer)
+        if out is None:
+            labelled.show(CONSOLE_ROWS, truncate=False)
+        else:
+            labelled.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+
+    return (chosen.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).queryName("keyword_sentiment")
+            .trigger(**({"availableNow": True} if available_now else {"processingTime": interval}))
+            .start())
+
+
+def read_keyword_table(spark: SparkSession, out: str) -> DataFrame:
+    """The labelled posts kept in ``out`` by ``keyword_sentiment_job``, each once."""
+    return spark.read.parquet(out).drop("batch_id").distinct()
 
 
 def hourly_sentiment_stream(posts: DataFrame, scorer: st.LexiconScorer, lang: str = st.ENGLISH,

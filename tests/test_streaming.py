@@ -137,3 +137,23 @@ def test_keyword_stream_can_print_batches_to_the_console(spark, scratch):
     assert len(progress) >= 2
     assert sum(p["numInputRows"] for p in progress) == sum(len(rows) for rows in POSTS)
     assert all("console" in p["sink"]["description"].lower() for p in progress)
+
+
+def test_keyword_stream_with_a_lexicon_too_large_to_inline_equals_batch(spark, scratch):
+    src = Path(scratch) / "in"
+    src.mkdir()
+    for i, rows in enumerate(POSTS):
+        _write_part(src, i, rows)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    query = stream.keyword_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt, "tea",
+                                         available_now=True, max_files_per_trigger=1, map_limit=2)
+    _run(query)
+    assert len(query.recentProgress) >= 4
+    joined = st.LexiconScorer(_lexicon(spark), limit=2)
+    assert not joined.in_row
+    inlined = st.LexiconScorer(_lexicon(spark))
+    expected = st.keyword_sentiment(st.dedupe_posts(_batch_posts(spark, src)), "tea", inlined)
+    cols = ["post_id", "tag", "text", "sentiment", "country"]
+    got = _rows(stream.read_keyword_table(spark, out), cols)
+    assert got == _rows(expected, cols)
+    assert [r[0] for r in got] == [1, 2, 7, 9, 11, 12, 13]
