@@ -166,28 +166,51 @@ def hourly_sentiment_stream(posts: DataFrame, scorer: st.LexiconScorer, lang: st
 def hourly_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str,
                          checkpoint: str, *, available_now: bool = False,
                          interval: str = BATCH_INTERVAL, lateness: str = LATENESS,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         map_limit: int = st.MAP_LIMIT) -> StreamingQuery:
     """Keep the table of hourly counts in ``out`` up to date as posts stream in.
 
-    Every micro-batch appends the windows it changed, with their new running counts and the
-    batch id. A count only grows, so the current table is the largest count per window key
-    (``read_hourly_table``); a batch that is replayed after a failure appends the same rows
-    again and changes nothing.
+    With a lexicon of at most ``map_limit`` tokens, every micro-batch appends the windows it
+    changed, with their new running counts and the batch id. A count only grows, so the
+    current table is the largest count per window key (``read_hourly_table``); a batch that is
+    replayed after a failure appends the same rows again and changes nothing.
+
+    A larger lexicon is joined: the stream deduplicates qualifying posts (dropping those later
+    than ``lateness``, as the windowed count does), and each micro-batch labels its new posts
+    by the batch join path and appends their counts per window as ``n_added`` with the batch
+    id. The current table is then the sum of the distinct batch rows, so a replay changes
+    nothing either.
     """
     posts = read_post_stream(spark, posts_path, max_files_per_trigger)
-    counts = hourly_sentiment_stream(posts, st.LexiconScorer(lexicon), lateness=lateness)
+    scorer = st.LexiconScorer(lexicon, map_limit)
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    if scorer.in_row:
+        counts = hourly_sentiment_stream(posts, scorer, lateness=lateness)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+        return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+                .option("checkpointLocation", checkpoint).queryName("hourly_sentiment")
+                .trigger(**trigger).start())
+    chosen = dedupe_post_stream(st.qualifying(posts, st.ENGLISH), lateness)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        added = (st.with_sentiment(batch, scorer)
+                 .groupBy(F.window("ts", WINDOW).start.alias("window_start"), "country", "sentiment")
+                 .agg(F.count(F.lit(1)).alias("n_added")))
+        added.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+
+    return (chosen.writeStream.foreachBatch(add_batch)
             .option("checkpointLocation", checkpoint).queryName("hourly_sentiment")
-            .trigger(**({"availableNow": True} if available_now else {"processingTime": interval}))
-            .start())
+            .trigger(**trigger).start())
 
 
 def read_hourly_table(spark: SparkSession, out: str) -> DataFrame:
     """The current hourly counts kept in ``out`` by ``hourly_sentiment_job``."""
+    key = ["window_start", "country", "sentiment"]
+    if "n_added" in spark.read.parquet(out).columns:
+        added = spark.read.parquet(out).select(*key, "n_added", "batch_id").distinct()
+        return added.groupBy(*key).agg(F.sum("n_added").alias("n_posts"))
     log = spark.read.schema(HOURLY_SCHEMA).parquet(out)
-    return (log.groupBy("window_start", "country", "sentiment")
-            .agg(F.max("n_posts").alias("n_posts")))
+    return log.groupBy(*key).agg(F.max("n_posts").alias("n_posts"))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import sentiment as st
@@ -104,17 +105,19 @@ def test_keyword_stream_equals_batch(spark, scratch):
     assert labels[1] == "POSITIVE" and labels[2] == "NEGATIVE"
 
 
-def test_hourly_stream_counts_late_posts_once(spark, scratch):
+@pytest.mark.parametrize("map_limit", [st.MAP_LIMIT, 2])
+def test_hourly_stream_counts_late_posts_once(spark, scratch, map_limit):
+    # map_limit 2 is below the test lexicon's size, so the lexicon is joined per micro-batch
     src = Path(scratch) / "in"
     src.mkdir()
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     for i in (0, 1, 2):
         _write_part(src, i, POSTS[i])
     _run(stream.hourly_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt,
-                                     available_now=True, max_files_per_trigger=1))
+                                     available_now=True, max_files_per_trigger=1, map_limit=map_limit))
     _write_part(src, 3, POSTS[3])
     _run(stream.hourly_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt,
-                                     available_now=True, max_files_per_trigger=1))
+                                     available_now=True, max_files_per_trigger=1, map_limit=map_limit))
     scorer = st.LexiconScorer(_lexicon(spark))
     labelled = st.with_sentiment(st.qualifying(st.dedupe_posts(_batch_posts(spark, src))), scorer)
     expected = (labelled.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "country", "sentiment")
