@@ -26,7 +26,7 @@ from .batches import append_columns
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 
 
@@ -98,18 +98,16 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
         np.array([i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE], np.int32), surface)
 
 
-def spelled(v: Vocabulary, text: str, cuts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Ids of the segments of ``text`` that start at ``cuts``; unknown ones as bytes."""
-    if (places >= 0).all():
-        return v.ids[places]
+def spelled(v: Vocabulary, text: str, cuts: np.ndarray, places: np.ndarray) -> bytes:
+    """Ids of the segments of ``text`` that start at ``cuts``; unknown ones by their UTF-8 bytes."""
     bounds = [*cuts.tolist(), len(text)]
     return np.concatenate([[v.ids[p]] if p >= 0 else
                            v.bytes_at[list(text[a:b].encode("utf-8", "replace"))]
-                           for a, b, p in zip(bounds, bounds[1:], places)]).astype(np.int32)
+                           for a, b, p in zip(bounds, bounds[1:], places)]).astype(np.int32).tobytes()
 
 
-def merge_words(v: Vocabulary, words: list[str]) -> list[np.ndarray]:
-    """Ids of each word by repeated merges of the adjacent pair with the best score.
+def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
+    """Ids of each word, as bytes of 32-bit numbers, by repeated merges of the adjacent pair with the best score.
 
     All places of that pair merge at once where no longer piece could take precedence.
     """
@@ -147,14 +145,18 @@ def merge_words(v: Vocabulary, words: list[str]) -> list[np.ndarray]:
         active = active[alive[active] & going[word[active]]]
     left = np.nonzero(alive)[0]
     places = v.find(hashes[left])
-    bounds = np.searchsorted(word[left], np.arange(len(words) + 1))
-    return [spelled(v, w, begin[left[i:j]], places[i:j])
-            for w, i, j in zip(words, bounds, bounds[1:])]
+    bounds = np.searchsorted(word[left], np.arange(len(words) + 1)).tolist()
+    ids = v.ids[places].tobytes()
+    out = [ids[4 * i:4 * j] for i, j in zip(bounds, bounds[1:])]
+    for w in set(word[left[places < 0]].tolist()):
+        i, j = bounds[w], bounds[w + 1]
+        out[w] = spelled(v, words[w], begin[left[i:j]], places[i:j])
+    return out
 
 
-def viterbi_words(v: Vocabulary, words: list[str]) -> list[np.ndarray]:
-    """Ids of each word with the highest total score; words of one length advance together."""
-    out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
+def viterbi_words(v: Vocabulary, words: list[str]) -> list[bytes]:
+    """Ids of each word, as bytes of 32-bit numbers, with the highest total score; words of one length advance together."""
+    out = [b""] * len(words)
     unknown = v.scores.min() - 10
     for size in {len(w) for w in words}:
         rows = [i for i, w in enumerate(words) if len(w) == size]
@@ -199,7 +201,7 @@ class Encoder:
         cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = list({w for words in cut for w in words}.difference(self.known))
         search = merge_words if self.vocabulary.bpe else viterbi_words
-        found = dict(zip(new, (ids.tobytes() for ids in search(self.vocabulary, new)))) if new else {}
+        found = dict(zip(new, search(self.vocabulary, new))) if new else {}
         self.known.update(found)
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
         for word in found:
