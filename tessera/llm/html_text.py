@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .batches import append_columns
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -37,6 +38,8 @@ NOISE_NAMES = frozenset(
 FLOW = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 header li ol p pre table tbody td tr ul".split())
 CLOSED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 REFERENCE_PAGES = 6
+# Templates of so many hosts are sent to every task; more are joined by host.
+BROADCAST_HOSTS = 20_000
 
 
 @dataclass
@@ -222,7 +225,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    both = hosted.join(host_templates(hosted), "host", "left")
+    templates = materialize(host_templates(hosted))
+    if templates.count() <= BROADCAST_HOSTS:
+        templates = F.broadcast(templates)
+    both = hosted.join(templates, "host", "left")
 
     def start():
         def run(pages_, constants):
