@@ -50,12 +50,15 @@ IDENTIFIERS = (
 
 
 def added_bytes(candidate: str, around: str) -> int:
-    """Bytes that ``candidate`` adds to zstandard output primed with identifiers and ``around``."""
-    primer = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode("utf-8"),
+    """Bytes that ``candidate`` adds to zstandard output primed with identifiers and ``around``.
+
+    Upper and lower case count as the same, so that words match inside joined identifiers.
+    """
+    primer = zstandard.ZstdCompressionDict((IDENTIFIERS + around).lower().encode("utf-8"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    pack = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False,
+    pack = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False,
                                     write_checksum=False, write_dict_id=False)
-    return len(pack.compress(candidate.encode("utf-8"))) - len(pack.compress(b""))
+    return len(pack.compress(candidate.lower().encode("utf-8"))) - len(pack.compress(b""))
 
 
 def is_novel(text: str, start: int, end: int, threshold: float) -> bool:
