@@ -127,18 +127,27 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews")))
 
 
-def user_ratings_in(valid: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
+def valid_reviews_in(reviews: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
+    """Valid reviews, each once, of businesses in ``place``.
+
+    Copies of a review are exact, so other places' reviews can go before copies are dropped; only the
+    place's own reviews are shuffled when the id set is small enough to broadcast.
+    """
+    ids = place_business_ids(businesses, place)
+    return validate_reviews(reviews.join(ids, "business_id", "left_semi"))
+
+
+def user_ratings_in(reviews: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
     """Each reviewer's mean stars over businesses in ``place``, each review counted once.
 
     A left-semi join against the distinct place ids, so a business stored several times
     weighs once. Adaptive execution turns it into a broadcast join when the id set is small.
     """
-    ids = place_business_ids(businesses, place)
-    return (valid.join(ids, "business_id", "left_semi")
+    return (valid_reviews_in(reviews, businesses, place)
             .groupBy("user_id").agg(F.avg("stars").alias("avg_stars")))
 
 
-def user_ratings_in_inner(valid: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
+def user_ratings_in_inner(reviews: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
     """Each reviewer's mean stars in ``place``, where each matching business row weighs once.
 
     Equal to an inner join of reviews with the matching rows, but the rows are first counted
@@ -146,15 +155,15 @@ def user_ratings_in_inner(valid: DataFrame, businesses: DataFrame, place: str) -
     """
     weights = (businesses.where(F.col("address").contains(place))
                .groupBy("business_id").agg(F.count(F.lit(1)).alias("_w")))
-    joined = valid.join(weights, "business_id")
+    joined = valid_reviews_in(reviews, businesses, place).join(weights, "business_id")
     return (joined.groupBy("user_id")
             .agg((F.sum(F.col("stars") * F.col("_w")) / F.sum("_w")).alias("avg_stars")))
 
 
-def place_business_stats(valid: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
+def place_business_stats(reviews: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
     """Valid review count and mean stars of each business in ``place``."""
     ids = place_business_ids(businesses, place)
-    stats = business_ratings(valid.join(ids, "business_id", "left_semi"))
+    stats = business_ratings(valid_reviews_in(reviews, businesses, place))
     details = dedupe_businesses(businesses.join(ids, "business_id", "left_semi"))
     return stats.join(details, "business_id").select("business_id", "address", "n_valid",
                                                      "avg_stars")

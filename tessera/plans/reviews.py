@@ -89,20 +89,21 @@ def most_reviewed_businesses_limit_first(spark: SparkSession, folder: str, k: in
 
 def user_ratings_in_place(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
     """Each reviewer's mean stars over businesses in ``place``."""
-    return rv.user_ratings_in(_valid(spark, folder), read_table(spark, folder, "businesses"), place)
+    return rv.user_ratings_in(read_table(spark, folder, "reviews"),
+                              read_table(spark, folder, "businesses"), place)
 
 
 def user_ratings_in_place_inner(spark: SparkSession, folder: str,
                                 place: str = DEFAULT_PLACE) -> DataFrame:
     """As :func:`user_ratings_in_place`, each matching business row weighing once."""
-    return rv.user_ratings_in_inner(_valid(spark, folder), read_table(spark, folder, "businesses"),
-                                    place)
+    return rv.user_ratings_in_inner(read_table(spark, folder, "reviews"),
+                                    read_table(spark, folder, "businesses"), place)
 
 
 def place_business_stats(spark: SparkSession, folder: str, place: str = DEFAULT_PLACE) -> DataFrame:
     """Valid review count and mean stars of each business in ``place``."""
-    return rv.place_business_stats(_valid(spark, folder), read_table(spark, folder, "businesses"),
-                                   place)
+    return rv.place_business_stats(read_table(spark, folder, "reviews"),
+                                   read_table(spark, folder, "businesses"), place)
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:

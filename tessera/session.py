@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew-join splitting
-# and partition coalescing, and no web UI.
+# and partition coalescing, no web UI, and streaming state on disk.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -34,20 +37,26 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return builder.getOrCreate()
 
 
+_local_folders: list[tempfile.TemporaryDirectory] = []  # removed when the process ends
+
+
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, such as one in HDFS or an object store.
 
-    On a cluster this must be shared storage (HDFS, object store). Only when the session
-    names no folder at all, as in a local test run, a fresh local folder is set.
+    Executors on other machines cannot read a local folder, so a cluster session without that
+    setting raises an error. A session that runs in this process alone gets a temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir())
     if not base:
-        base = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-        spark.sparkContext.setCheckpointDir(base)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        _local_folders.append(tempfile.TemporaryDirectory(prefix="tessera-checkpoints-",
+                                                          ignore_cleanup_errors=True))
+        base = _local_folders[-1].name
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -1,41 +1,30 @@
 """Structured Streaming jobs over posts that arrive as Parquet files.
 
-Each job reads posts with the declared schema as an unbounded stream, runs the same row
-expressions as the batch jobs (filters, in-row lexicon sentiment), and writes to a folder
-sink with a checkpoint, so a stopped job resumes where it left off without losing or
-repeating rows.
-
-Redelivered posts are exact copies of an earlier row. They are dropped with streaming
-deduplication on (post_id, ts) under an event-time watermark: state is kept only for posts
-within ``lateness`` of the newest event seen, and a copy that comes later than that is
-older than the watermark, so it is discarded as late. A first delivery is never later than
-``lateness`` (posts arrive at most six hours behind), so every post is delivered once.
-``lateness=None`` keeps every post id in state instead: exact for any delay, with state that
-grows with the stream.
+Redelivered posts are exact copies of an earlier row. Streaming deduplication remembers every
+``post_id``, so each post counts once, at its first delivery, however late that is. The state grows by
+one id per post; the session's default settings keep it in RocksDB on the executors' disks instead of
+their memory. A job that may forget old posts can set ``lateness``: state older than that is dropped,
+and so is **every post that arrives later**.
+
+Sentiment is computed per micro-batch by the same code as for a table, with the lexicon as it is at
+that time. Each micro-batch writes a folder of its own in overwrite mode, so one that is repeated after
+a failure replaces what it had written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import sentiment as st
 from ..sources.tables import SCHEMAS
 
 BATCH_INTERVAL = "5 seconds"
-LATENESS = "6 hours"
 WINDOW = "1 hour"
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType(), True),
-    T.StructField("country", T.StringType(), True),
-    T.StructField("sentiment", T.StringType(), True),
-    T.StructField("n_posts", T.LongType(), True),
-    T.StructField("batch_id", T.LongType(), True),
-])
-
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -60,7 +49,7 @@ def read_post_stream(spark: SparkSession, path: str,
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def dedupe_post_stream(posts: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
+def dedupe_post_stream(posts: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each post once, at its first delivery (see the module notes on ``lateness``)."""
     if lateness is None:
         return posts.dropDuplicates(["post_id"])
@@ -70,147 +59,82 @@ def dedupe_post_stream(posts: DataFrame, lateness: str | None = LATENESS) -> Dat
 CONSOLE_ROWS = 10
 
 
-def _start(df: DataFrame, out: str | None, checkpoint: str, name: str, available_now: bool,
-           interval: str, mode: str = "append") -> StreamingQuery:
-    """Start ``df`` into the Parquet folder ``out``, or, with ``out=None``, onto the console.
+def _trigger(available_now: bool, interval: str) -> dict:
+    return {"availableNow": True} if available_now else {"processingTime": interval}
+
 
-    The console sink prints the first ``CONSOLE_ROWS`` rows of every micro-batch, untruncated;
-    it is for watching a stream, the folder sink for keeping its results.
+def _each_batch(posts: DataFrame, compute: Callable[[DataFrame], DataFrame], out: str | None,
+                checkpoint: str, name: str, trigger: dict) -> StreamingQuery:
+    """Apply ``compute`` to each micro-batch and keep its rows in ``out/batch_id=<number>``.
+
+    With ``out=None`` the first ``CONSOLE_ROWS`` rows of every micro-batch are printed instead. The
+    first batch is written even if it is empty, so the folder can always be read.
     """
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).queryName(name)
-    if out is None:
-        writer = writer.format("console").option("numRows", CONSOLE_ROWS).option("truncate", False)
-    else:
-        writer = writer.format("parquet").option("path", out)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        if batch.count() or not batch_id:
+            rows = compute(batch)
+            if out is None:
+                rows.show(CONSOLE_ROWS, truncate=False)
+            else:
+                rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return (posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .queryName(name).trigger(**trigger).start())
 
 
 def posts_deduplicated_job(spark: SparkSession, posts_path: str, out: str, checkpoint: str, *,
                            available_now: bool = False, interval: str = BATCH_INTERVAL,
-                           lateness: str | None = LATENESS,
+                           lateness: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each arriving post once to the Parquet folder ``out``."""
     posts = dedupe_post_stream(read_post_stream(spark, posts_path, max_files_per_trigger), lateness)
-    return _start(posts, out, checkpoint, "posts_deduplicated", available_now, interval)
-
-
-def keyword_sentiment_stream(posts: DataFrame, keyword: str, scorer: st.LexiconScorer,
-                             lang: str = st.ENGLISH, lateness: str | None = LATENESS) -> DataFrame:
-    """The streaming form of keyword sentiment: filter, deduplicate, label, project.
-
-    Filters run first so only qualifying posts enter deduplication state. Labelling is a row
-    expression (the lexicon is inlined), so rows are appended and never revised.
-    """
-    if not scorer.in_row:
-        raise ValueError("a streaming job needs a lexicon small enough to inline")
-    chosen = dedupe_post_stream(st.qualifying(posts, lang, keyword), lateness)
-    return st.keyword_sentiment(chosen, keyword, scorer, lang)
+    return (posts.writeStream.outputMode("append").format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).queryName("posts_deduplicated")
+            .trigger(**_trigger(available_now, interval)).start())
 
 
 def keyword_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str | None,
                           checkpoint: str, keyword: str, *, available_now: bool = False,
-                          interval: str = BATCH_INTERVAL, lateness: str | None = LATENESS,
-                          max_files_per_trigger: int | None = None,
-                          map_limit: int = st.MAP_LIMIT) -> StreamingQuery:
-    """Continuously append labelled posts mentioning ``keyword`` to the folder ``out``.
-
-    With ``out=None`` each micro-batch's first rows are printed instead. A lexicon of at most
-    ``map_limit`` tokens is inlined and the stream is labelled row by row into a file sink.
-    A larger one is joined: qualifying posts are deduplicated by the stream, and each
-    micro-batch is labelled by the batch join path and appended with its batch id; a batch
-    replayed after a failure appends the same rows again, which ``read_keyword_table`` drops.
-    """
-    posts = read_post_stream(spark, posts_path, max_files_per_trigger)
-    scorer = st.LexiconScorer(lexicon, map_limit)
-    if scorer.in_row:
-        labelled = keyword_sentiment_stream(posts, keyword, scorer, lateness=lateness)
-        return _start(labelled, out, checkpoint, "keyword_sentiment", available_now, interval)
-    chosen = dedupe_post_stream(st.qualifying(posts, st.ENGLISH, keyword), lateness)
+                          interval: str = BATCH_INTERVAL, lateness: str | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Continuously add labelled posts mentioning ``keyword`` to the folder ``out``, or print them.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        labelled = st.keyword_sentiment(batch, keyword, scorer)
-        if out is None:
-            labelled.show(CONSOLE_ROWS, truncate=False)
-        else:
-            labelled.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
-
-    return (chosen.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).queryName("keyword_sentiment")
-            .trigger(**({"availableNow": True} if available_now else {"processingTime": interval}))
-            .start())
+    Filters run before deduplication, so only qualifying posts take up state.
+    """
+    posts = st.qualifying(read_post_stream(spark, posts_path, max_files_per_trigger), st.ENGLISH,
+                          keyword)
+    return _each_batch(dedupe_post_stream(posts, lateness),
+                       lambda batch: st.keyword_sentiment(batch, keyword, lexicon), out, checkpoint,
+                       "keyword_sentiment", _trigger(available_now, interval))
 
 
 def read_keyword_table(spark: SparkSession, out: str) -> DataFrame:
-    """The labelled posts kept in ``out`` by ``keyword_sentiment_job``, each once."""
-    return spark.read.parquet(out).drop("batch_id").distinct()
-
-
-def hourly_sentiment_stream(posts: DataFrame, scorer: st.LexiconScorer, lang: str = st.ENGLISH,
-                            lateness: str = LATENESS, window: str = WINDOW) -> DataFrame:
-    """Running counts per (hour window, country, sentiment) of qualifying posts.
-
-    Windows are tumbling windows of ``ts`` aligned to the epoch, so in UTC they start on the
-    hour. A window's state is kept until the watermark passes its end, so a post up to
-    ``lateness`` late still counts; then the state is dropped.
-    """
-    if not scorer.in_row:
-        raise ValueError("a streaming job needs a lexicon small enough to inline")
-    chosen = dedupe_post_stream(st.qualifying(posts, lang), lateness)
-    labelled = st.with_sentiment(chosen, scorer)
-    return (labelled.groupBy(F.window("ts", window).alias("window"), "country", "sentiment")
-            .agg(F.count(F.lit(1)).alias("n_posts"))
-            .select(F.col("window.start").alias("window_start"), "country", "sentiment", "n_posts"))
+    """The labelled posts kept in ``out`` by ``keyword_sentiment_job``."""
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def hourly_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str,
                          checkpoint: str, *, available_now: bool = False,
-                         interval: str = BATCH_INTERVAL, lateness: str = LATENESS,
-                         max_files_per_trigger: int | None = None,
-                         map_limit: int = st.MAP_LIMIT) -> StreamingQuery:
-    """Keep the table of hourly counts in ``out`` up to date as posts stream in.
-
-    With a lexicon of at most ``map_limit`` tokens, every micro-batch appends the windows it
-    changed, with their new running counts and the batch id. A count only grows, so the
-    current table is the largest count per window key (``read_hourly_table``); a batch that is
-    replayed after a failure appends the same rows again and changes nothing.
-
-    A larger lexicon is joined: the stream deduplicates qualifying posts (dropping those later
-    than ``lateness``, as the windowed count does), and each micro-batch labels its new posts
-    by the batch join path and appends their counts per window as ``n_added`` with the batch
-    id. The current table is then the sum of the distinct batch rows, so a replay changes
-    nothing either.
-    """
-    posts = read_post_stream(spark, posts_path, max_files_per_trigger)
-    scorer = st.LexiconScorer(lexicon, map_limit)
-    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
-    if scorer.in_row:
-        counts = hourly_sentiment_stream(posts, scorer, lateness=lateness)
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+                         interval: str = BATCH_INTERVAL, lateness: str | None = None,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep hourly counts per country and sentiment in ``out`` up to date as posts stream in.
 
-        return (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-                .option("checkpointLocation", checkpoint).queryName("hourly_sentiment")
-                .trigger(**trigger).start())
-    chosen = dedupe_post_stream(st.qualifying(posts, st.ENGLISH), lateness)
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        added = (st.with_sentiment(batch, scorer)
-                 .groupBy(F.window("ts", WINDOW).start.alias("window_start"), "country", "sentiment")
-                 .agg(F.count(F.lit(1)).alias("n_added")))
-        added.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+    Each micro-batch adds the counts of its new posts to the one-hour windows (UTC) that their ``ts``
+    falls in; the table is the sum over all of them (``read_hourly_table``).
+    """
+    def count(batch: DataFrame) -> DataFrame:
+        return (st.with_sentiment(batch, lexicon)
+                .groupBy(F.window("ts", WINDOW).start.alias("window_start"), "country", "sentiment")
+                .agg(F.count(F.lit(1)).alias("n_added")))
 
-    return (chosen.writeStream.foreachBatch(add_batch)
-            .option("checkpointLocation", checkpoint).queryName("hourly_sentiment")
-            .trigger(**trigger).start())
+    posts = st.qualifying(read_post_stream(spark, posts_path, max_files_per_trigger), st.ENGLISH)
+    return _each_batch(dedupe_post_stream(posts, lateness), count, out, checkpoint,
+                       "hourly_sentiment", _trigger(available_now, interval))
 
 
 def read_hourly_table(spark: SparkSession, out: str) -> DataFrame:
     """The current hourly counts kept in ``out`` by ``hourly_sentiment_job``."""
-    key = ["window_start", "country", "sentiment"]
-    if "n_added" in spark.read.parquet(out).columns:
-        added = spark.read.parquet(out).select(*key, "n_added", "batch_id").distinct()
-        return added.groupBy(*key).agg(F.sum("n_added").alias("n_posts"))
-    log = spark.read.schema(HOURLY_SCHEMA).parquet(out)
-    return log.groupBy(*key).agg(F.max("n_posts").alias("n_posts"))
+    return (spark.read.parquet(out).groupBy("window_start", "country", "sentiment")
+            .agg(F.sum("n_added").alias("n_posts")))

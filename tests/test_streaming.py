@@ -2,161 +2,93 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import sentiment as st
+from tessera.plans import posts as batch
+from tessera.sources.tables import read_table
 from tessera.streaming import posts as stream
 
-UTC = dt.timezone.utc
-T0 = dt.datetime(2024, 3, 1, 0, 0, tzinfo=UTC)
-
-# Made-up posts for the test: English and other languages, with and without a place, null
-# and blank text, a copy delivered within the lateness bound and one delivered much later.
-POSTS = [
-    [(1, 0, "I love tea. Good tea!", "en", "US"),
-     (2, 10, "Bad tea... ok then", "en", "GB"),
-     (3, 20, "tea time", "es", "ES"),
-     (4, 30, "coffee is good", "en", "US")],
-    [(5, 100, "Tea is great. Really good!", "en", None),
-     (6, 130, None, "en", "US"),
-     (1, 0, "I love tea. Good tea!", "en", "US"),
-     (7, 65, "late TEA, good", "en", "FR")],
-    [(8, 400, "   ", "en", "US"),
-     (9, 420, "tea tea tea. bad bad bad bad!!", "en", "US"),
-     (10, 380, "tea", None, "US")],
-    [(2, 10, "Bad tea... ok then", "en", "GB"),
-     (11, 700, "Nice tea? good.", "en", "GB"),
-     (12, 695, "#tea @friend good tea", "en", "GB"),
-     (13, 380, "tea, good", "en", "DE")],
-]
-LEXICON = [("good", 2), ("bad", -2), ("awful", -3), ("love", 3), ("great", 3)]
-
-
-def _write_part(folder: Path, i: int, rows) -> None:
-    table = pa.table({
-        "post_id": pa.array([r[0] for r in rows], pa.int64()),
-        "ts": pa.array([T0 + dt.timedelta(minutes=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
-        "text": pa.array([r[2] for r in rows], pa.string()),
-        "lang": pa.array([r[3] for r in rows], pa.string()),
-        "country": pa.array([r[4] for r in rows], pa.string()),
-    })
-    pq.write_table(table, str(folder / f"part-{i}.parquet"))
-
-
-def _lexicon(spark):
-    return spark.createDataFrame(LEXICON, "token string, weight int")
-
-
-def _batch_posts(spark, folder: Path):
-    return spark.read.schema(stream.SCHEMAS["posts"]).parquet(str(folder))
-
-
-def _run(query):
-    query.awaitTermination()
-    assert query.exception() is None
+FILES = 8
+
+
+@pytest.fixture()
+def arriving(data_root, scratch):
+    """Delivers a range of the posts' files, in table order; some first arrive days late."""
+    rows = pq.read_table(data_root / "odd" / "posts.parquet")
+    folder = Path(scratch) / "arriving"
+    folder.mkdir()
 
+    def deliver(first: int, last: int) -> str:
+        size = -(-rows.num_rows // FILES)
+        for i in range(first, last):
+            pq.write_table(rows.slice(i * size, size), folder / f"part-{i}.parquet")
+        return str(folder)
+    return deliver
 
-def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
-
-
-def test_dedupe_stream_resumes_without_loss_or_repeats(spark, scratch):
-    src = Path(scratch) / "in"
-    src.mkdir()
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for i in (0, 1):
-        _write_part(src, i, POSTS[i])
-    _run(stream.posts_deduplicated_job(spark, str(src), out, ckpt, available_now=True,
-                                       max_files_per_trigger=1))
-    first = spark.read.parquet(out).count()
-    for i in (2, 3):
-        _write_part(src, i, POSTS[i])
-    _run(stream.posts_deduplicated_job(spark, str(src), out, ckpt, available_now=True,
-                                       max_files_per_trigger=1))
-    result = spark.read.parquet(out)
-    expected = st.dedupe_posts(_batch_posts(spark, src))
-    cols = ["post_id", "ts", "text", "lang", "country"]
-    assert first == 7
-    assert result.count() == result.select("post_id").distinct().count() == 13
-    assert _rows(result, cols) == _rows(expected, cols)
-
-
-def test_keyword_stream_equals_batch(spark, scratch):
-    src = Path(scratch) / "in"
-    src.mkdir()
-    for i, rows in enumerate(POSTS):
-        _write_part(src, i, rows)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    _run(stream.keyword_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt, "tea",
-                                      available_now=True, max_files_per_trigger=1))
-    scorer = st.LexiconScorer(_lexicon(spark))
-    expected = st.keyword_sentiment(st.dedupe_posts(_batch_posts(spark, src)), "tea", scorer)
-    cols = ["post_id", "tag", "text", "sentiment", "country"]
-    got = _rows(spark.read.parquet(out), cols)
-    assert got == _rows(expected, cols)
-    assert [r[0] for r in got] == [1, 2, 7, 9, 11, 12, 13]
-    labels = {r[0]: r[3] for r in got}
-    assert labels[1] == "POSITIVE" and labels[2] == "NEGATIVE"
-
-
-@pytest.mark.parametrize("map_limit", [st.MAP_LIMIT, 2])
-def test_hourly_stream_counts_late_posts_once(spark, scratch, map_limit):
-    # map_limit 2 is below the test lexicon's size, so the lexicon is joined per micro-batch
-    src = Path(scratch) / "in"
-    src.mkdir()
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for i in (0, 1, 2):
-        _write_part(src, i, POSTS[i])
-    _run(stream.hourly_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt,
-                                     available_now=True, max_files_per_trigger=1, map_limit=map_limit))
-    _write_part(src, 3, POSTS[3])
-    _run(stream.hourly_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt,
-                                     available_now=True, max_files_per_trigger=1, map_limit=map_limit))
-    scorer = st.LexiconScorer(_lexicon(spark))
-    labelled = st.with_sentiment(st.qualifying(st.dedupe_posts(_batch_posts(spark, src))), scorer)
-    expected = (labelled.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "country", "sentiment")
-                .agg(F.count(F.lit(1)).alias("n_posts")))
-    cols = ["window_start", "country", "sentiment", "n_posts"]
-    got = _rows(stream.read_hourly_table(spark, out), cols)
-    assert got == _rows(expected, cols)
-    assert sum(r[3] for r in got) == 10
-
-
-def test_keyword_stream_can_print_batches_to_the_console(spark, scratch):
-    src = Path(scratch) / "in"
-    src.mkdir()
-    for i, rows in enumerate(POSTS):
-        _write_part(src, i, rows)
-    query = stream.keyword_sentiment_job(spark, str(src), _lexicon(spark), None, f"{scratch}/ckpt",
-                                         "tea", available_now=True, max_files_per_trigger=2)
-    _run(query)
-    progress = query.recentProgress
-    assert len(progress) >= 2
-    assert sum(p["numInputRows"] for p in progress) == sum(len(rows) for rows in POSTS)
-    assert all("console" in p["sink"]["description"].lower() for p in progress)
-
-
-def test_keyword_stream_with_a_lexicon_too_large_to_inline_equals_batch(spark, scratch):
-    src = Path(scratch) / "in"
-    src.mkdir()
-    for i, rows in enumerate(POSTS):
-        _write_part(src, i, rows)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    query = stream.keyword_sentiment_job(spark, str(src), _lexicon(spark), out, ckpt, "tea",
-                                         available_now=True, max_files_per_trigger=1, map_limit=2)
-    _run(query)
-    assert len(query.recentProgress) >= 4
-    joined = st.LexiconScorer(_lexicon(spark), limit=2)
-    assert not joined.in_row
-    inlined = st.LexiconScorer(_lexicon(spark))
-    expected = st.keyword_sentiment(st.dedupe_posts(_batch_posts(spark, src)), "tea", inlined)
-    cols = ["post_id", "tag", "text", "sentiment", "country"]
-    got = _rows(stream.read_keyword_table(spark, out), cols)
-    assert got == _rows(expected, cols)
-    assert [r[0] for r in got] == [1, 2, 7, 9, 11, 12, 13]
+
+def _run(job, *args):
+    query = job(*args, available_now=True, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert query.exception() is None
+    return query
+
+
+def _rows(df) -> list[tuple]:
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_deduplication_loses_and_repeats_nothing(spark, data_root, scratch, arriving):
+    out = f"{scratch}/out"
+    for first, last in ((0, 4), (4, FILES)):
+        _run(stream.posts_deduplicated_job, spark, arriving(first, last), out, f"{scratch}/state")
+    expected = batch.posts_deduplicated(spark, str(data_root / "odd"))
+    assert _rows(spark.read.parquet(out).select(expected.columns)) == _rows(expected)
+
+
+def test_keyword_stream_survives_a_much_larger_lexicon(spark, data_root, scratch, arriving):
+    folder, out = str(data_root / "odd"), f"{scratch}/out"
+    lexicon = read_table(spark, folder, "lexicon")
+    # Made-up words that no post uses, so the labels stay the same.
+    more = spark.range(60_000).select(F.concat(F.lit("zzword"), "id").alias("token"),
+                                      F.lit(1).alias("weight"))
+    for first, last, words in ((0, 4, lexicon), (4, FILES, lexicon.unionByName(more))):
+        query = _run(stream.keyword_sentiment_job, spark, arriving(first, last), words, out,
+                     f"{scratch}/state", "tea")
+        assert len(query.recentProgress) >= 4
+    expected = batch.keyword_sentiment(spark, folder)
+    found = stream.read_keyword_table(spark, out)
+    assert found.columns == expected.columns
+    assert _rows(found) == _rows(expected)
+
+
+def test_hourly_counts_include_every_late_post(spark, data_root, scratch, arriving):
+    folder, out = str(data_root / "odd"), f"{scratch}/out"
+    lexicon = read_table(spark, folder, "lexicon")
+    for first, last in ((0, 4), (4, FILES)):
+        _run(stream.hourly_sentiment_job, spark, arriving(first, last), lexicon, out,
+             f"{scratch}/state")
+    posts = st.qualifying(batch.posts_deduplicated(spark, folder))
+    expected = (st.with_sentiment(posts, lexicon)
+                .groupBy(F.date_trunc("hour", "ts").alias("window_start"), "country", "sentiment")
+                .count())
+    assert _rows(stream.read_hourly_table(spark, out)) == _rows(expected)
+
+
+def test_a_repeated_batch_replaces_its_rows(spark, data_root, scratch, arriving):
+    out, lexicon = f"{scratch}/out", read_table(spark, str(data_root / "odd"), "lexicon")
+    source = arriving(0, 2)
+    for state in ("first", "second"):  # a lost checkpoint makes the job repeat its batches
+        _run(stream.hourly_sentiment_job, spark, source, lexicon, out, f"{scratch}/{state}")
+        counted = stream.read_hourly_table(spark, out).agg(F.sum("n_posts")).first()[0]
+        assert counted == st.qualifying(spark.read.parquet(source)).select("post_id").distinct().count()
+
+
+def test_keyword_stream_can_print_batches(spark, data_root, scratch, arriving, capsys):
+    lexicon = read_table(spark, str(data_root / "odd"), "lexicon")
+    _run(stream.keyword_sentiment_job, spark, arriving(0, 2), lexicon, None, f"{scratch}/state", "tea")
+    assert "sentiment" in capsys.readouterr().out
