@@ -1,7 +1,7 @@
 """Run a named job: read its input tables from a folder, compute, write to an output folder.
 
-    python -m tessera.jobs most_reviewed_businesses --tables /data/yelp --out /data/out/top10
-    python -m tessera.jobs user_ratings_in_place --tables /data/yelp --out /data/out/pa --param place="Palo Alto"
+    python -m tessera.jobs most_reviewed_businesses --tables /data/reviews --out /data/out/top10
+    python -m tessera.jobs user_ratings_in_place --tables /data/reviews --out /data/out/pa --param place="Palo Alto"
     python -m tessera.jobs keyword_sentiment_stream --tables /data/posts --out /data/out/tea --param keyword=tea
 
 Batch results are written in the layout the job's readers expect:
@@ -20,12 +20,14 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import reviews as rv
-from .plans import graph, movies, posts, reviews
+from .plans import graph, movies, posts, reviews, sql
+from .session import path_exists
 from .sources.tables import read_table, table_path
 from .sources.text import write_lines
 from .streaming import posts as stream
@@ -50,10 +52,12 @@ LINE_JOBS: dict[str, Job] = {
     "keyword_sentiment": posts.keyword_sentiment,
 }
 
-# The leading columns of a line that form its key, joined by commas before the first tab.
+# The leading columns of a line that form its key, joined by commas before the first tab. Lines are
+# written in the order of their keys.
 LINE_KEYS: dict[str, list[str]] = {
     "mutual_friends": ["user_a", "user_b"],
     "mutual_friends_for_pairs": ["user_a", "user_b"],
+    "mutual_friend_counts": ["user_a", "user_b"],
 }
 
 TABLE_JOBS: dict[str, Job] = {
@@ -72,6 +76,38 @@ TABLE_JOBS: dict[str, Job] = {
     "kmeans_cost_by_k": movies.kmeans_cost_by_k,
     "score_sentiment": posts.score_sentiment,
     "sentiment_by_country": posts.sentiment_by_country,
+    "main_sentiment": posts.main_sentiment,
+    "post_sentences": posts.post_sentences,
+    "hashtag_sentiment": posts.hashtag_sentiment,
+    "sentiment_with_model": posts.sentiment_with_model,
+    "reviews_rejected": reviews.reviews_rejected,
+    "duplicate_businesses": reviews.duplicate_businesses,
+    "businesses_in_place": reviews.businesses_in_place,
+    "business_review_counts": reviews.business_review_counts,
+    "business_mean_stars": reviews.business_mean_stars,
+    "user_mean_stars": reviews.user_mean_stars,
+    "star_histogram": reviews.star_histogram,
+    "orphan_reviews": reviews.orphan_reviews,
+    "most_active_reviewers": reviews.most_active_reviewers,
+    "place_business_stats": reviews.place_business_stats,
+    "business_category_stats": reviews.business_category_stats,
+    "approx_distinct_reviewers": reviews.approx_distinct_reviewers,
+    "approx_median_stars": reviews.approx_median_stars,
+    "approx_most_reviewed_businesses": reviews.approx_most_reviewed_businesses,
+    "rater_stats": movies.rater_stats,
+    "movie_rating_stats": movies.movie_rating_stats,
+    "genre_rating_stats": movies.genre_rating_stats,
+    "nearest_centre_assignment": movies.nearest_centre_assignment,
+    "friend_degrees": graph.friend_degrees,
+    "degree_distribution": graph.degree_distribution,
+    "top_connected_users": graph.top_connected_users,
+    "mutual_count_distribution": graph.mutual_count_distribution,
+    "friend_list_anomalies": graph.friend_list_anomalies,
+    "missing_profiles": graph.missing_profiles,
+    "friend_components": graph.friend_components,
+    "friend_component_membership": graph.friend_component_membership,
+    "approx_triangle_count": graph.approx_triangle_count,
+    "run_sql": sql.run_sql,
     "triangle_count": graph.triangle_count,
     "two_hop_reach": graph.two_hop_reach,
     "local_clustering": graph.local_clustering,
@@ -93,8 +129,11 @@ def _cluster_lines(showcase: DataFrame) -> DataFrame:
 
 def run_batch(spark: SparkSession, name: str, tables: str, out: str, **params) -> None:
     """Compute batch job ``name`` over the tables in ``tables`` and write it to ``out``."""
+    if path_exists(spark, out):
+        raise FileExistsError(f"{out} exists already")
     if name in LINE_JOBS:
-        write_lines(LINE_JOBS[name](spark, tables, **params), out, key_cols=LINE_KEYS.get(name))
+        rows, keys = LINE_JOBS[name](spark, tables, **params), LINE_KEYS.get(name)
+        write_lines(rows.orderBy(*keys) if keys else rows, out, key_cols=keys)
     elif name in TABLE_JOBS:
         TABLE_JOBS[name](spark, tables, **params).write.mode("errorifexists").parquet(out)
     elif name == "cluster_movies":
@@ -134,13 +173,16 @@ def start_stream(spark: SparkSession, name: str, tables: str, out: str, availabl
     raise KeyError(f"unknown stream job {name!r}")
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def typed_params(name: str, given: list[str]) -> dict:
+    """``NAME=VALUE`` texts as arguments of job ``name``, converted to the types it declares."""
+    streams = {"keyword_sentiment_stream": posts.keyword_sentiment_stream}
+    job = {**LINE_JOBS, **TABLE_JOBS, **streams, "cluster_movies": movies.cluster_movies}.get(name)
+    declared = get_type_hints(job) if job else {}
+    types = {k: t for k, t in declared.items() if t in (str, int, float)}
+    params = dict(p.split("=", 1) for p in given)
+    if unknown := sorted(set(params) - set(types)):
+        raise ValueError(f"{name} has no parameter {', '.join(unknown)}; it takes {sorted(types)}")
+    return {k: types[k](v) for k, v in params.items()}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -155,8 +197,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--console", action="store_true",
                         help="keyword stream: print the first rows of every micro-batch")
     args = parser.parse_args(argv)
-    params = dict(p.split("=", 1) for p in args.param)
-    params = {k: _value(v) for k, v in params.items()}
+    params = typed_params(args.job, args.param)
     from .session import build_session
 
     spark = build_session(app_name=f"tessera-{args.job}")

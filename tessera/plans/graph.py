@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ..operators import components as cc
 from ..operators import graph as g
 from ..operators import reach
-from ..operators.topk import top_k
-from ..session import materialize
+from ..operators.topk import rank_within, top_k
+from ..session import materialize, run_folder
 from ..sources.tables import read_table
+from ..sources.text import write_lines
 
 
 def _friendships(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +40,22 @@ def mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     return g.mutual_counts(_friendships(spark, folder))
 
 
+def mutual_friend_counts_sorted_text(spark: SparkSession, folder: str,
+                                     out: str | None = None) -> DataFrame:
+    """Write the common-friend counts as lines ``user_a,user_b<TAB>n_mutual`` in order of the pairs.
+
+    Returns the lines read back from ``out`` (by default a new folder in the session's shared
+    storage) with their numbers over all files.
+    """
+    out = out or run_folder(spark, "mutual_friend_counts")
+    write_lines(mutual_friend_counts(spark, folder).orderBy("user_a", "user_b"), out,
+                key_cols=["user_a", "user_b"])
+    pair = F.transform(F.split(F.split("line", "\t")[0], ","), lambda x: x.cast("bigint"))
+    lines = (spark.read.text(out).withColumnRenamed("value", "line")
+             .withColumn("pair", pair).withColumn("text", F.lit(1)))
+    return rank_within(lines, "text", "pair", "line_no").select("line_no", "line")
+
+
 def top_friend_pairs(spark: SparkSession, folder: str, k: int = 12) -> DataFrame:
     """The k friendships with the most common friends."""
     return g.top_friend_pairs(_friendships(spark, folder), k)
@@ -54,6 +71,7 @@ def top_pair_profiles(spark: SparkSession, folder: str, k: int = 10) -> DataFram
     friends = _friendships(spark, folder)
     top = top_k(g.mutual_counts(friends), [F.desc("n_mutual"), F.asc("user_a"), F.asc("user_b")],
                 k, rank_col=None)
+    top = materialize(top)
     ids = (top.select(F.col("user_a").alias("user_id"))
            .unionByName(top.select(F.col("user_b").alias("user_id"))).distinct())
     profiles = read_table(spark, folder, "profiles").join(F.broadcast(ids), "user_id", "left_semi")
@@ -100,22 +118,10 @@ def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     return g.triangle_count(_friendships(spark, folder))
 
 
-def approx_triangle_count(spark: SparkSession, folder: str, seed: int = 42,
-                          sample: float = 1.0) -> DataFrame:
-    """Triangle count estimate by edge sampling: keep each friendship with probability p
-    (chosen by a seeded hash of the pair) and scale the sampled count by 1 / p^3.
-
-    With the default p = 1 the count is exact, which the degree-ordered listing already
-    computes in O(m^1.5); a smaller p trades accuracy for work on very large graphs.
-    """
-    friends = _friendships(spark, folder)
-    if sample < 1.0:
-        h = F.xxhash64("user_a", "user_b", F.lit(seed))
-        keep = (F.pmod(h, F.lit(1_000_000)) < F.lit(int(sample * 1_000_000)))
-        friends = friends.where(keep)
-    n = g.triangle_count(friends)
-    return n.select((F.col("n_triangles").cast("double") / F.lit(sample) ** 3)
-                    .alias("n_triangles_est"))
+def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangle count for uses that allow an error; listing by degree makes the exact one cheap."""
+    return triangle_count(spark, folder).select(
+        F.col("n_triangles").cast("double").alias("n_triangles_est"))
 
 
 def local_clustering(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,3 +353,9 @@ MISSING_PROFILES_SQL = _GRAPH_CTE + """
 SELECT user_id, degree FROM deg
 WHERE user_id NOT IN (SELECT user_id FROM profiles)
 """
+
+MUTUAL_FRIEND_COUNTS_SORTED_TEXT_SQL = f"""
+SELECT row_number() OVER (ORDER BY user_a, user_b) AS line_no,
+       user_a || ',' || user_b || chr(9) || n_mutual AS line
+FROM ({MUTUAL_FRIEND_COUNTS_SQL})
+"""

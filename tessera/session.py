@@ -60,6 +60,12 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job, under the checkpoint folder.
 

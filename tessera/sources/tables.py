@@ -42,16 +42,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).reviews``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)

@@ -115,25 +115,49 @@ def read_item_vectors(spark: SparkSession, path: str, on_bad: str = FAIL) -> Dat
                    "item vector")
 
 
+# Characters that would break a line apart, with what is written for them after a backslash.
+ESCAPES = {"\t": "t", "\n": "n", "\r": "r"}
+
+
+def escape_text(text: Column) -> Column:
+    """``text`` on one line without tabs: ``\\t``, ``\\n``, ``\\r``, and two backslashes for one."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, letter in ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit("\\" + letter))
+    return text
+
+
+def unescape_text(text: Column) -> Column:
+    """Undo :func:`escape_text`."""
+    def restore(part: Column) -> Column:
+        for char, letter in ESCAPES.items():
+            part = F.replace(part, F.lit("\\" + letter), F.lit(char))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restore), "\\")
+
+
 def read_key_values(spark: SparkSession, path: str) -> DataFrame:
-    """``key<TAB>value`` lines as (key, value); the value keeps any further tabs."""
+    """``key<TAB>value`` lines as (key, value), escapes undone; the value keeps any further tabs."""
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
+    return spark.read.text(path).select(unescape_text(F.get(parts, 0)).alias("key"),
+                                        unescape_text(F.get(parts, 1)).alias("value"))
 
 
 def _as_text(df: DataFrame, name: str) -> Column:
     kind = df.schema[name].dataType
     col = F.col(name)
     if isinstance(kind, T.ArrayType):
-        return F.coalesce(F.array_join(F.transform(col, lambda x: x.cast("string")), ","), F.lit(""))
-    return F.coalesce(col.cast("string"), F.lit(""))
+        col = F.array_join(F.transform(col, lambda x: x.cast("string")), ",")
+    return F.coalesce(escape_text(col.cast("string")), F.lit(""))
 
 
 def write_lines(df: DataFrame, out: str, sep: str = "\t", key_cols: Sequence[str] | None = None) -> None:
     """Write ``df`` as text lines: fields joined by ``sep``, lists by commas, nulls empty.
 
     With ``key_cols``, those leading columns form one first field, joined by commas (as in
-    ``1,2<TAB>9,10``). The write fails if ``out`` already exists.
+    ``1,2<TAB>9,10``). Tabs, line breaks and backslashes in texts are escaped. Sorted rows keep their
+    order over the files in name order. The write fails if ``out`` already exists.
     """
     keys = list(key_cols or [])
     rest = [c for c in df.columns if c not in keys]

@@ -17,7 +17,7 @@ FILES = 8
 
 
 @pytest.fixture()
-def arriving(data_root, scratch):
+def arriving(spark, data_root, scratch):
     """Delivers a range of the posts' files, in table order; some first arrive days late."""
     rows = pq.read_table(data_root / "odd" / "posts.parquet")
     folder = Path(scratch) / "arriving"
@@ -28,7 +28,11 @@ def arriving(data_root, scratch):
         for i in range(first, last):
             pq.write_table(rows.slice(i * size, size), folder / f"part-{i}.parquet")
         return str(folder)
-    return deliver
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield deliver
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def _run(job, *args):

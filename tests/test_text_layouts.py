@@ -89,5 +89,5 @@ def test_named_job_writes_lines(spark, data_root, scratch):
     jobs.run_batch(spark, "most_reviewed_businesses", str(data_root / "sf0.001"), out, k=3)
     lines = _lines(out)
     assert len(lines) == 3 and all(len(line.split("\t")) == 5 for line in lines)
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(FileExistsError):
         jobs.run_batch(spark, "most_reviewed_businesses", str(data_root / "sf0.001"), out, k=3)
