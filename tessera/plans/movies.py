@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import clustering as cl
 from ..operators import ratings as rt
 from ..operators import recommend as rc
+from ..session import materialize
 from ..sources.tables import read_table
 
 K_CLUSTERS = 10
@@ -60,7 +61,7 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_recommender(spark: SparkSession, folder: str, rank: int = 10, max_iter: int = 10,
                          reg: float = 0.01, seed: int = rt.SPLIT_SEED) -> DataFrame:
     """Hold-out metrics of ALS with rank 10, 10 iterations and regularisation 0.01."""
-    split = split_ratings(spark, folder, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = materialize(split_ratings(spark, folder, seed))
     return rc.evaluate_recommender(split, rank, max_iter, reg, seed)
 
 
@@ -69,13 +70,13 @@ def baseline_rating_metrics(spark: SparkSession, folder: str, seed: int = rt.SPL
 
     The split is read by the mean and by both seen-in-training checks, so it is kept once.
     """
-    split = split_ratings(spark, folder, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    split = materialize(split_ratings(spark, folder, seed))
     return rc.baseline_metrics(split)
 
 
 def recommend_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Top-k unseen movies per rater from ALS fitted on all current ratings, with details."""
-    current = _current(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    current = materialize(_current(spark, folder))
     model = rc.fit_als(current)
     recs = rc.recommend_unseen(model, current, k)
     details = rt.dedupe_movies(read_table(spark, folder, "movies"))
@@ -94,7 +95,7 @@ def movie_vectors_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, folder: str, k: int = K_CLUSTERS) -> DataFrame:
-    valid = movie_vectors_validated(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = materialize(movie_vectors_validated(spark, folder))
     model = cl.fit_clusters(valid, k, MAX_ROUNDS, CLUSTER_SEED)
     return cl.assign_clusters(model, valid)
 
