@@ -38,6 +38,8 @@ NOISE_NAMES = frozenset(
 FLOW = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 header li ol p pre table tbody td tr ul".split())
 CLOSED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 REFERENCE_PAGES = 6
+# Elements nested deeper than this count as part of the one at this depth when places are compared.
+MAX_DEPTH = 60
 # Templates of so many hosts are sent to every task; more are joined by host.
 BROADCAST_HOSTS = 20_000
 
@@ -47,7 +49,7 @@ class Element:
     tag: str
     label: str
     noise: bool
-    main: bool
+    inside: bool  # an article, or anything in one
 
 
 @dataclass
@@ -65,8 +67,12 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            path = tuple(e.label for e in self.open)
-            self.found.append((path, any(e.main for e in self.open), text))
+            path = tuple(e.label for e in self.open[:MAX_DEPTH])
+            self.found.append((path, bool(self.open) and self.open[-1].inside, text))
+
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...>`` as browsers do: as a comment up to the next ``>``, whatever it holds."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
         noisy = bool(self.open) and self.open[-1].noise
@@ -84,7 +90,7 @@ class Blocks(HTMLParser):
             while self.open and self.open[-1].noise:
                 self.open.pop()
             noisy = False
-        inside = any(e.main for e in self.open)
+        inside = bool(self.open) and self.open[-1].inside
         style = values.get("style", "").replace(" ", "").lower()
         noise = noisy or (tag not in ("html", "body", "h1") and bool(
             tag in NOISE_ELEMENTS or (tag == "header" and not inside) or words & NOISE_NAMES
@@ -95,7 +101,7 @@ class Blocks(HTMLParser):
                 self.open.pop()
         if noise or tag in BLOCKS:
             label = tag + "".join(f".{w}" for w in sorted(words) if w and not w.isdigit())
-            self.open.append(Element(tag, label, noise, main and not noise))
+            self.open.append(Element(tag, label, noise, inside or (main and not noise)))
 
     def handle_endtag(self, tag):
         at = next((i for i in reversed(range(len(self.open))) if self.open[i].tag == tag), None)
@@ -144,13 +150,17 @@ def match_trees(a: list, b: list) -> tuple[int, list]:
     """Simple tree matching: size of the largest order-preserving match, and its node pairs."""
     if a[0] != b[0]:
         return 0, []
-    rows = [[(0, [])] * (len(b[3]) + 1)]
-    for left in a[3]:
+    labels = {c[0] for c in a[3]} & {c[0] for c in b[3]}
+    ours, theirs = ([c for c in node[3] if c[0] in labels] for node in (a, b))
+    rows = [[(0, [])] * (len(theirs) + 1)]
+    for left in ours:
         row = [(0, [])]
-        for j, right in enumerate(b[3]):
+        for j, right in enumerate(theirs):
+            best = max(rows[-1][j + 1], row[-1], key=lambda m: m[0])
             size, pairs = match_trees(left, right)
-            with_both = (rows[-1][j][0] + size, rows[-1][j][1] + pairs)
-            row.append(max(rows[-1][j + 1], row[-1], with_both, key=lambda m: m[0]))
+            if size and rows[-1][j][0] + size > best[0]:
+                best = (rows[-1][j][0] + size, rows[-1][j][1] + pairs)
+            row.append(best)
         rows.append(row)
     size, pairs = rows[-1][-1]
     return size + 1, [(a, b), *pairs]

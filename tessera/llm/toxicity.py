@@ -155,7 +155,8 @@ def learn_stems(rows: DataFrame, least_share: float = 0.02, least_odds: float =
         while more := [s for s in longer.get(stem, []) if counts[s] >= 0.9 * counts[stem]]:
             stem = more[0]
         odds = (counts[stem] / n_toxic) / ((elsewhere.get(stem, 0) + 0.5) / (n_clean + 1))
-        if odds >= (least_odds if stem in elsewhere else least_odds / 10) and not any(s.startswith(stem) or stem.startswith(s) for s in chosen):
+        enough = least_odds if stem in elsewhere else least_odds / 10
+        if odds >= enough and not any(s.startswith(stem) or stem.startswith(s) for s in chosen):
             chosen.append(stem)
     return frozenset(chosen)
 
