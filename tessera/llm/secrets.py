@@ -29,8 +29,13 @@ LEAST_VALUE = 6
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"(?ai)secret|token|passw|passphrase|credential|auth|bearer|private|api.?key|"
                        r"access.?key|signature|session|cookie|BEGIN [A-Z ]*KEY")
+# Words as they follow each other in joined identifiers; random tokens have few of them.
+JOINED_WORD = re.compile(r"[A-Za-z][a-z]{2,}")
 CONTEXT_CHARS = 80
 AROUND_CHARS = 1_000
+# Longer tokens are compressed in pieces, each primed with the others near it: in a short piece only
+# matches save bytes, while a long random token also shrinks because it uses few different letters.
+PIECE_CHARS = 40
 # Words that identifiers in code and configuration are commonly built from.
 IDENTIFIERS = (
     "abstract access account action address admin algorithm application argument array attribute "
@@ -46,6 +51,8 @@ IDENTIFIERS = (
     "repository request resource response result secret security selector sequence server service "
     "session settings signature source statement storage string structure template temporary "
     "timestamp token transaction transform undefined update username validation variable version "
+    "get set user name order list item value index page total first last time date data file path "
+    "node type size text line code test http html json "
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 ==== ---- ____ ////")
 
 
@@ -62,12 +69,23 @@ def added_bytes(candidate: str, around: str) -> int:
 
 
 def is_novel(text: str, start: int, end: int, threshold: float) -> bool:
-    """Whether text[start:end] mixes letters and digits and stays nearly as long when compressed."""
+    """Whether text[start:end] mixes letters and digits and stays nearly as long when compressed.
+
+    Identifiers are too short for zstandard to save much, so those made up of words are ruled out first.
+    """
     candidate = text[start:end]
-    if candidate.isalpha() or candidate.isdigit():
+    signs = sum(map(str.isalnum, candidate))
+    if (candidate.isalpha() or candidate.isdigit()
+            or sum(map(len, JOINED_WORD.findall(candidate))) >= 0.9 * signs):
         return False
-    around = text[max(0, start - AROUND_CHARS):start] + "\n" + text[end:end + AROUND_CHARS]
-    return added_bytes(candidate, around) >= threshold * len(candidate)
+    may_save = (1 - threshold) * len(candidate)
+    for at in range(start, end, PIECE_CHARS):
+        stop = min(at + PIECE_CHARS, end)
+        around = text[max(0, at - AROUND_CHARS):at] + "\n" + text[stop:stop + AROUND_CHARS]
+        may_save -= stop - at - added_bytes(text[at:stop], around)
+        if may_save < 0:
+            return False
+    return True
 
 
 def find_secrets(text: str | None, threshold: float = 0.9) -> list[tuple[int, int, str]]:

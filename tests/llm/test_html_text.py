@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tessera.llm.html_text import extract_text, main_text
+import json
+
+from tessera.llm.html_text import (
+    MAX_DEPTH, extract_text, main_text, match_trees, page_tree, read_blocks)
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head>
 <body class="home"><header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav>
@@ -20,6 +23,14 @@ def test_article_without_what_surrounds_it():
     assert main_text("just text &eacute;", None) == "just text é"
 
 
+def test_broken_and_deep_markup_keeps_its_text():
+    assert main_text("<![if odd]>a<![endif]-->b<![odd [<p>c", None) == "abc"
+    deep = read_blocks("<div>a" * 3_000)
+    assert [text for _, _, text in deep] == ["a"] * 3_000
+    tree = page_tree(deep)
+    assert match_trees(tree, json.loads(json.dumps(tree)))[0] == MAX_DEPTH + 1
+
+
 def page(i: int) -> str:
     return (f"<html><body><div class='top'>Our shop</div><div class='text'><p>Story {i} begins</p>"
             f"<p>and goes on {i}</p></div><div class='end'><p>All rights reserved</p></div></body></html>")
