@@ -109,6 +109,10 @@ TABLE_JOBS: dict[str, Job] = {
     "approx_triangle_count": graph.approx_triangle_count,
     "run_sql": sql.run_sql,
     "triangle_count": graph.triangle_count,
+    "friend_distance_for_pairs": graph.friend_distance_for_pairs,
+    "reviewer_similarity_top_pairs": reviews.reviewer_similarity_top_pairs,
+    "tune_recommender": movies.tune_recommender,
+    "cluster_membership": movies.cluster_membership,
     "two_hop_reach": graph.two_hop_reach,
     "local_clustering": graph.local_clustering,
 }

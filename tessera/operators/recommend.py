@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 TOLERANCE = 1.0
+VALIDATION_SEED = 54321
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
@@ -51,6 +52,30 @@ def evaluate_recommender(split: DataFrame, rank: int = 10, max_iter: int = 10, r
     return holdout_metrics(predict(model, test.select("user_id", "movie_id", "rating")))
 
 
+def tune(split: DataFrame, ranks: tuple[int, ...] = (5, 10, 20),
+         regs: tuple[float, ...] = (0.01, 0.1, 0.3)) -> DataFrame:
+    """(rank, regularisation, n_scored, validation_mse, chosen, test_mse), one row per setting.
+
+    A fifth of the training rows, picked by a hash of their ids, validates fits on the others. The
+    setting with the least error there (ties: smaller rank, then regularisation) is fitted on all
+    training rows and scored once on the test rows.
+    """
+    digest = F.md5(F.concat_ws(":", "user_id", "movie_id", F.lit(VALIDATION_SEED)).cast("binary"))
+    train = materialize(split.where("is_train").withColumn("is_train", digest >= "3333"))
+    rows = []
+    for rank in ranks:
+        for reg in regs:
+            found = evaluate_recommender(train, rank, reg=reg).first()
+            rows.append((rank, reg, found.n_scored, found.mse))
+    scored = [r for r in rows if r[3] is not None]
+    best = min(scored, key=lambda r: (r[3], r[0], r[1])) if scored else None
+    test = evaluate_recommender(split, best[0], reg=best[1]).first().mse if best else None
+    return split.sparkSession.createDataFrame(
+        [(*r, r is best, test if r is best else None) for r in rows],
+        "rank int, regularisation double, n_scored bigint, validation_mse double, chosen boolean, "
+        "test_mse double")
+
+
 def baseline_metrics(split: DataFrame) -> DataFrame:
     """Predict the training mean for every test row; scored rows as for the ALS evaluation."""
     train = split.where(F.col("is_train"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import components as cc
 from ..operators import graph as g
 from ..operators import reach
+from ..operators.distance import friend_distances
 from ..operators.topk import rank_within, top_k
 from ..session import materialize, run_folder
 from ..sources.tables import read_table
@@ -35,6 +36,11 @@ def mutual_friends_for_pairs(spark: SparkSession, folder: str) -> DataFrame:
                                 read_table(spark, folder, "pair_requests"))
 
 
+def friend_distance_for_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest friendships that lead from one user of each requested pair to the other."""
+    return friend_distances(_friendships(spark, folder), read_table(spark, folder, "pair_requests"))
+
+
 def mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of common friends per friendship, pairs with none dropped."""
     return g.mutual_counts(_friendships(spark, folder))

@@ -65,6 +65,11 @@ def evaluate_recommender(spark: SparkSession, folder: str, rank: int = 10, max_i
     return rc.evaluate_recommender(split, rank, max_iter, reg, seed)
 
 
+def tune_recommender(spark: SparkSession, folder: str, seed: int = rt.SPLIT_SEED) -> DataFrame:
+    """Validation error of nine ALS settings, and the test error of the best one."""
+    return rc.tune(materialize(split_ratings(spark, folder, seed)))
+
+
 def baseline_rating_metrics(spark: SparkSession, folder: str, seed: int = rt.SPLIT_SEED) -> DataFrame:
     """Hold-out metrics of predicting the training mean.
 
@@ -111,6 +116,11 @@ def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
     return cl.cluster_members(_assigned(spark, folder))
 
 
+def cluster_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """(movie_id, cluster) of every valid vector, one row each however large a cluster is."""
+    return _assigned(spark, folder).select("movie_id", "cluster")
+
+
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Members and members with details per cluster."""
     return cl.cluster_sizes(_assigned(spark, folder), read_table(spark, folder, "movies"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reviews as rv
+from ..operators.overlap import top_common_pairs
 from ..sources.tables import read_table
 
 DEFAULT_PLACE = "Palo Alto"
@@ -54,6 +55,11 @@ def user_mean_stars(spark: SparkSession, folder: str) -> DataFrame:
     return rv.user_ratings(_valid(spark, folder)).select("user_id", "n_valid", "avg_stars")
 
 
+def reviewer_similarity_top_pairs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k pairs of reviewers who reviewed the most businesses in common."""
+    return top_common_pairs(read_table(spark, folder, "reviews"), k)
+
+
 def star_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Valid reviews per star value per business."""
     return rv.star_histogram(_valid(spark, folder))
@@ -279,3 +285,15 @@ SELECT category, count(*) AS n_businesses, CAST(coalesce(sum(n), 0) AS BIGINT) A
 FROM cats LEFT JOIN per_business USING (business_id)
 GROUP BY category
 """
+
+REVIEWER_SIMILARITY_TOP_PAIRS_SQL = """
+WITH visits AS (SELECT DISTINCT user_id, business_id FROM reviews WHERE business_id IS NOT NULL),
+pairs AS (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common
+  FROM visits a JOIN visits b ON a.business_id = b.business_id AND a.user_id < b.user_id
+  GROUP BY a.user_id, b.user_id
+)
+SELECT CAST(row_number() OVER (ORDER BY n_common DESC, user_a, user_b) AS INTEGER) AS rank,
+       user_a, user_b, n_common
+FROM pairs ORDER BY n_common DESC, user_a, user_b LIMIT 10
+"""
