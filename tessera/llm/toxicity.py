@@ -28,7 +28,11 @@ BREAK, INSULT, THREAT, TARGET, NEGATION, REPORT = range(1, 7)
 WORD_CLASSES = {
     BREAK: ". ! ? ; \n",
     INSULT: "idiot idiots imbecile moron morons stupid dumb fool loser losers scum scumbag trash "
-            "garbage worthless pathetic disgusting clown freak creep jerk bastard",
+            "garbage worthless pathetic disgusting clown freak creep jerk bastard asshole dimwit "
+            "halfwit nitwit cretin vermin despicable contemptible idiotic moronic imbeciles bastards "
+            "dumm trottel dummkopf arschloch abschaum versager depp widerlich wertlos erbärmlich "
+            "idiote imbécile crétin connard salaud abruti débile ordure minable pathétique "
+            "idiota imbécil estúpido estúpida basura inútil patético asqueroso cabrón",
     THREAT: "kill hurt shoot stab strangle punch destroy töten umbringen tuer frapper matar golpear",
     TARGET: "you your yourself he she they them him du dich euch ihr tu toi vous usted ustedes",
     NEGATION: "not never no isn't aren't nicht kein keine pas jamais nunca",
