@@ -1,12 +1,14 @@
 """Toxicity scores from a weighted finite-state grammar over the clauses of a text.
 
-Every word belongs to a class: insult, threat, target, negation, reported speech or none. One small
+Every word belongs to a class: insult, hint of one, threat, target, negation, reported speech or
+none. One small
 transducer follows each class through a clause; composed, they are a single automaton whose state
 at the end of a clause says what kind of clause it was, for example an insult aimed at somebody, or
 one that is denied or merely quoted. The kinds are counted per document and weighted.
 
 Labelled documents supply what a fixed word list cannot: further insults, learned as word stems so
-that unseen inflections match, and the weights of the clause kinds.
+that unseen inflections match, and the weights of the clause kinds. Stems that clean documents use now
+and then as well are hints: one clause with a hint says little, many in one document say more.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from .batches import append_columns
 from .near_dedup import MULTIPLIERS, Shingler
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
-BREAK, INSULT, THREAT, TARGET, NEGATION, REPORT = range(1, 7)
+BREAK, INSULT, THREAT, TARGET, NEGATION, REPORT, HINT = range(1, 8)
 # Word classes that hold without any labels.
 WORD_CLASSES = {
     BREAK: ". ! ? ; \n",
@@ -40,7 +42,7 @@ WORD_CLASSES = {
 }
 # Clause kinds, each with the weight it has before any labels are seen.
 KINDS = {"insult": 4.0, "aimed insult": 5.0, "denied insult": 1.0, "quoted insult": 2.0,
-         "aimed threat": 5.0}
+         "aimed threat": 5.0, "hinted insult": 0.5}
 STEM_LENGTHS = range(4, 8)
 CACHED_WORDS = 500_000
 
@@ -51,18 +53,18 @@ def compose() -> tuple[list[list[int]], list[int]]:
     A state has one bit for each transducer. Negation and reported speech only count ahead of the
     insult or threat, so their transducers stop once one was read.
     """
-    insult, threat, target, negation, report = (1 << i for i in range(5))
+    insult, threat, target, negation, report, hint = (1 << i for i in range(6))
     table, kinds = [], []
-    for state in range(32):
+    for state in range(64):
         open_ = not state & (insult | threat)
         table.append([state, 0, state | insult, state | threat, state | target,
-                      state | negation * open_, state | report * open_])
+                      state | negation * open_, state | report * open_, state | hint])
         if state & insult:
             kinds.append(2 if state & negation else 3 if state & report
                          else 1 if state & target else 0)
         else:
             aimed = state & threat and state & target and not state & (negation | report)
-            kinds.append(4 if aimed else -1)
+            kinds.append(4 if aimed else 5 if state & hint else -1)
     return table, kinds
 
 
@@ -72,7 +74,7 @@ MOVES, KIND_OF = compose()
 class Classes(dict):
     """Class of each lower-case word, found when first asked for; None for ordinary words."""
 
-    def __init__(self, stems: frozenset[str]):
+    def __init__(self, stems: dict[str, int]):
         super().__init__()
         self.stems = stems
         self.fixed = {w: c for c, words in WORD_CLASSES.items() for w in re.split(" ", words)}
@@ -81,8 +83,8 @@ class Classes(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         found = self.fixed.get(word)
-        if found is None and not self.stems.isdisjoint(word[:n] for n in STEM_LENGTHS):
-            found = INSULT
+        if found is None:
+            found = min(filter(None, (self.stems.get(word[:n]) for n in STEM_LENGTHS)), default=None)
         self[word] = found
         return found
 
@@ -102,9 +104,9 @@ def clause_counts(text: str | None, classes: Classes) -> list[int]:
 
 @dataclass
 class ToxicityModel:
-    """Learned insult stems and the weight of each clause kind."""
+    """Learned stems with their class, INSULT or HINT, and the weight of each clause kind."""
 
-    stems: frozenset[str]
+    stems: dict[str, int]
     weights: np.ndarray
     bias: float
 
@@ -117,9 +119,12 @@ def stems_of(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
-def learn_stems(rows: DataFrame, least_share: float = 0.02, least_odds: float = 200.0) -> frozenset:
+def learn_stems(rows: DataFrame, least_share: float = 0.02, least_odds: float = 200.0,
+                hint_odds: float = 6.0) -> dict[str, int]:
     """Stems that toxic documents among ``rows`` (text, toxic) have far more often than others.
 
+    Those with at least ``least_odds`` are insults, those with at least ``hint_odds`` hints.
+
     Near copies of one toxic document would make all its words look toxic, so a document counts
     only if none of eight MinHash values of its word triples was seen before. A stem that no other
     document has needs a tenth of the odds, as a small sample cannot show more.
@@ -150,7 +155,8 @@ def learn_stems(rows: DataFrame, least_share: float = 0.02, least_odds: float =
     n_clean = rows.where("toxic = 0").count()
     elsewhere = {r.stem: r["count"] for r in
                  clean.select(F.explode("stems").alias("stem")).groupBy("stem").count().collect()}
-    chosen: list[str] = []
+    chosen: dict[str, int] = {}
+    found: list[tuple[int, str]] = []
     longer: dict[str, list[str]] = {}
     for stem in sorted(common):
         longer.setdefault(stem[:-1], []).append(stem)
@@ -160,9 +166,12 @@ def learn_stems(rows: DataFrame, least_share: float = 0.02, least_odds: float =
             stem = more[0]
         odds = (counts[stem] / n_toxic) / ((elsewhere.get(stem, 0) + 0.5) / (n_clean + 1))
         enough = least_odds if stem in elsewhere else least_odds / 10
-        if odds >= enough and not any(s.startswith(stem) or stem.startswith(s) for s in chosen):
-            chosen.append(stem)
-    return frozenset(chosen)
+        if odds >= min(enough, hint_odds):
+            found.append((HINT if odds < enough else INSULT, stem))
+    for kind, stem in sorted(found, key=lambda f: f[0]):  # sorting is stable: common stems first
+        if not any(s.startswith(stem) or stem.startswith(s) for s in chosen):
+            chosen[stem] = kind
+    return chosen
 
 
 def fit_weights(counts: np.ndarray, toxic: np.ndarray, ridge: float = 0.05) -> tuple[np.ndarray, float]:
@@ -194,7 +203,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000
     return ToxicityModel(stems, *fit_weights(counts, np.array([r.toxic for r in found], float)))
 
 
-def _counter(stems: frozenset[str]):
+def _counter(stems: dict[str, int]):
     classes = Classes(stems)
     return lambda texts: [[clause_counts(text, classes) for text in texts]]
 
