@@ -1,9 +1,8 @@
 """Toxicity scores from a weighted finite-state grammar over the clauses of a text.
 
 Every word belongs to a class: insult, hint of one, threat, target, negation, reported speech or
-none. One small
-transducer follows each class through a clause; composed, they are a single automaton whose state
-at the end of a clause says what kind of clause it was, for example an insult aimed at somebody, or
+none. One small transducer follows each class through a clause; composed, they are a single automaton
+whose state at the end of a clause says what kind of clause it was, for example an insult aimed at somebody, or
 one that is denied or merely quoted. The kinds are counted per document and weighted.
 
 Labelled documents supply what a fixed word list cannot: further insults, learned as word stems so

@@ -12,7 +12,7 @@ from tessera.llm.boosted_trees import grow_trees
 from tessera.llm.quality_model import fit_quality, score_quality
 from tessera.llm.quality_rules import apply_quality_rules, document_statistics, fit_quality_trees
 from tessera.llm.queries import fold
-from tessera.llm.toxicity import Classes, clause_counts, fit_toxicity, score_toxicity
+from tessera.llm.toxicity import HINT, INSULT, Classes, clause_counts, fit_toxicity, score_toxicity
 
 from .rows import documents, odd_texts
 
@@ -64,11 +64,12 @@ def test_odd_rows_and_missing_labels(spark):
 
 
 def test_clauses_are_told_apart():
-    classes = Classes(frozenset())
-    assert clause_counts("You are an idiot. What a clown!", classes) == [1, 1, 0, 0, 0]
-    assert clause_counts("You are not an idiot\nShe said idiot", classes) == [0, 0, 1, 1, 0]
-    assert clause_counts("I will hurt you. I never hurt you; it hurt", classes) == [0, 0, 0, 0, 1]
-    assert clause_counts(None, classes) == [0] * 5
+    classes = Classes({"quibb": HINT, "quabb": INSULT})  # made-up stems
+    assert clause_counts("You are an idiot. What a clown!", classes) == [1, 1, 0, 0, 0, 0]
+    assert clause_counts("You are not an idiot\nShe said idiot", classes) == [0, 0, 1, 1, 0, 0]
+    assert clause_counts("I will hurt you. I never hurt you; it hurt", classes) == [0, 0, 0, 0, 1, 0]
+    assert clause_counts("Quibbling. You quabber, quibble!", classes) == [0, 1, 0, 0, 0, 1]
+    assert clause_counts(None, classes) == [0] * 6
 
 
 @pytest.mark.parametrize("fit, score, label, column, least", [
