@@ -10,6 +10,7 @@ secret and is reported as kind ``novel``.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import zstandard
@@ -26,7 +27,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "novel")
 LEAST_VALUE = 6
 
+LEAST_TOKEN = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# The sign between a name and a long value that is assigned to it without spaces or quotes.
+ASSIGNED = re.compile(r"=(?=[A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{19})")
 SENSITIVE = re.compile(r"(?ai)secret|token|passw|passphrase|credential|auth|bearer|private|api.?key|"
                        r"access.?key|signature|session|cookie|BEGIN [A-Z ]*KEY")
 # Words as they follow each other in joined identifiers; random tokens have few of them.
@@ -88,6 +92,17 @@ def is_novel(text: str, start: int, end: int, threshold: float) -> bool:
     return True
 
 
+def sensitive_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every long token in a sensitive context; an assigned value counts without its
+    name, which is part of its context."""
+    for m in CANDIDATE.finditer(text):
+        cuts = [m.start(), *(sign.end() for sign in ASSIGNED.finditer(text, *m.span())), m.end()]
+        for name, start, end in zip(cuts[:1] + cuts, cuts, cuts[1:]):
+            if (end - start >= LEAST_TOKEN
+                    and SENSITIVE.search(text, max(0, min(name, start - CONTEXT_CHARS)), start)):
+                yield start, end
+
+
 def find_secrets(text: str | None, threshold: float = 0.9) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then by the order of ``KINDS``.
 
@@ -102,10 +117,8 @@ def find_secrets(text: str | None, threshold: float = 0.9) -> list[tuple[int, in
     covered = np.zeros(len(text) + 1, bool) if found else None
     for a, b, _ in found:
         covered[a:b] = True
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if (SENSITIVE.search(text, max(0, start - CONTEXT_CHARS), start)
-                and not (covered is not None and covered[start:end].any())
+    for start, end in sensitive_tokens(text):
+        if (not (covered is not None and covered[start:end].any())
                 and is_novel(text, start, end, threshold)):
             found.append((start, end, "novel"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
