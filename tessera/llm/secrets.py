@@ -28,7 +28,12 @@ KINDS = ("assign", "access", "hex", "novel")
 LEAST_VALUE = 6
 
 LEAST_TOKEN = 20
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?!(?<=\\)[nr])[A-Za-z0-9+/_=-]{20,}")
+# Between the parts of one secret: a dot, or a line break, be it written as an escape.
+JOINT = re.compile(r"\.|(?:\\r)?\\n|[\x20\t\"'+\\]*(?:\r?\n[\x20\t\"'>]*){1,2}")
+# The text of a key between its first and last line, and the lines in it.
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}KEY[A-Z ]{0,20}-----([^-]+(?:-[^-]+)*)-----END")
+KEY_LINE = re.compile(r"(?:\\n|\n)[\x20\t\"'>]*([A-Za-z0-9+/=]+)(?=[\x20\t\"'+]*(?:\\[nr]|[\\\r\n]|\Z))")
 # The sign between a name and a long value that is assigned to it without spaces or quotes.
 ASSIGNED = re.compile(r"=(?=[A-Za-z0-9+/_-][A-Za-z0-9+/_=-]{19})")
 SENSITIVE = re.compile(r"(?ai)secret|token|passw|passphrase|credential|auth|bearer|private|api.?key|"
@@ -94,15 +99,28 @@ def is_novel(text: str, start: int, end: int, threshold: float) -> bool:
 
 def sensitive_tokens(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of every long token in a sensitive context; an assigned value counts without its
-    name, which is part of its context."""
+    name, which is part of its context. The context reaches on through tokens joined by dots or line breaks."""
+    last, near = 0, False
     for m in CANDIDATE.finditer(text):
         cuts = [m.start(), *(sign.end() for sign in ASSIGNED.finditer(text, *m.span())), m.end()]
         for name, start, end in zip(cuts[:1] + cuts, cuts, cuts[1:]):
-            if (end - start >= LEAST_TOKEN
-                    and SENSITIVE.search(text, max(0, min(name, start - CONTEXT_CHARS)), start)):
+            if end - start < LEAST_TOKEN:
+                continue
+            near = bool(near and JOINT.fullmatch(text, last, start)
+                        or SENSITIVE.search(text, max(0, min(name, start - CONTEXT_CHARS)), start))
+            last = end
+            if near:
                 yield start, end
 
 
+def key_lines(text: str, novel: set[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of all lines of each key that has a line in ``novel``, short and regular ones included."""
+    for block in KEY_BLOCK.finditer(text):
+        lines = [m.span(1) for m in KEY_LINE.finditer(text, *block.span(1))]
+        if not novel.isdisjoint(lines):
+            yield from lines
+
+
 def find_secrets(text: str | None, threshold: float = 0.9) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then by the order of ``KINDS``.
 
@@ -117,10 +135,11 @@ def find_secrets(text: str | None, threshold: float = 0.9) -> list[tuple[int, in
     covered = np.zeros(len(text) + 1, bool) if found else None
     for a, b, _ in found:
         covered[a:b] = True
-    for start, end in sensitive_tokens(text):
-        if (not (covered is not None and covered[start:end].any())
-                and is_novel(text, start, end, threshold)):
-            found.append((start, end, "novel"))
+    free = lambda span: covered is None or not covered[slice(*span)].any()
+    novel = {span for span in sensitive_tokens(text) if free(span) and is_novel(text, *span, threshold)}
+    if novel:
+        novel.update(filter(free, key_lines(text, novel)))
+    found += [(*span, "novel") for span in novel]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
