@@ -61,8 +61,15 @@ IDENTIFIERS = (
     "session settings signature source statement storage string structure template temporary "
     "timestamp token transaction transform undefined update username validation variable version "
     "get set user name order list item value index page total first last time date data file path "
-    "node type size text line code test http html json "
+    "node type size text line code test http html json ")
+SIGNS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 ==== ---- ____ ////")
+# Pairs of letters in those words and in some German ones. Ordinary long words consist mostly of them,
+# random letters do not.
+COMPOUNDS = ("schaft geschwindigkeit versicherung gesellschaft pflicht kraft fahrzeug begrenzung zug wahl "
+             "durch jahr hohe zwei buch stadt dampf")
+PAIRS = frozenset(word[i:i + 2] for word in (IDENTIFIERS + COMPOUNDS).split() for i in range(len(word) - 1))
+LEAST_PAIRS = 0.7
 
 
 def added_bytes(candidate: str, around: str) -> int:
@@ -70,22 +77,29 @@ def added_bytes(candidate: str, around: str) -> int:
 
     Upper and lower case count as the same, so that words match inside joined identifiers.
     """
-    primer = zstandard.ZstdCompressionDict((IDENTIFIERS + around).lower().encode("utf-8"),
+    primer = zstandard.ZstdCompressionDict((IDENTIFIERS + SIGNS + around).lower().encode("utf-8"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     pack = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False,
                                     write_checksum=False, write_dict_id=False)
     return len(pack.compress(candidate.lower().encode("utf-8"))) - len(pack.compress(b""))
 
 
+def is_worded(token: str) -> bool:
+    """Whether nine tenths of the letters and digits of ``token`` belong to words that read like words."""
+    words = JOINED_WORD.findall(token.capitalize() if token.isalpha() and token.isupper() else token)
+    if sum(map(len, words)) < 0.9 * sum(map(str.isalnum, token)):
+        return False
+    pairs = [word[i:i + 2].lower() for word in words for i in range(len(word) - 1)]
+    return sum(pair in PAIRS for pair in pairs) >= LEAST_PAIRS * len(pairs)
+
+
 def is_novel(text: str, start: int, end: int, threshold: float) -> bool:
-    """Whether text[start:end] mixes letters and digits and stays nearly as long when compressed.
+    """Whether text[start:end] is no number and stays nearly as long when compressed.
 
     Identifiers are too short for zstandard to save much, so those made up of words are ruled out first.
     """
     candidate = text[start:end]
-    signs = sum(map(str.isalnum, candidate))
-    if (candidate.isalpha() or candidate.isdigit()
-            or sum(map(len, JOINED_WORD.findall(candidate))) >= 0.9 * signs):
+    if candidate.isdigit() or is_worded(candidate):
         return False
     may_save = (1 - threshold) * len(candidate)
     for at in range(start, end, PIECE_CHARS):
