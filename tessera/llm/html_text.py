@@ -34,6 +34,9 @@ NOISE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promoted recommended related "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Inside an article, names of sections and headings often come from their titles; these do not.
+TITLED = frozenset("section h2 h3 h4 h5 h6".split())
+REPLIES = frozenset("area comment comments disqus list respond section".split())
 # Text inside these, directly below an article, is content even if other pages repeat it.
 FLOW = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 header li ol p pre table tbody td tr ul".split())
 CLOSED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -49,13 +52,20 @@ class Element:
     tag: str
     label: str
     noise: bool
+    named: bool   # noise by nothing but names, its own or those around it
     inside: bool  # an article, or anything in one
 
 
 @dataclass
 class Blocks(HTMLParser):
-    """Collects (path of labels, inside an article, text) for every block outside noise."""
+    """Collects (path of labels, inside an article, text) for every block outside noise.
 
+    A main element counts whatever the elements around it are called; an article among such names, as
+    in a list of comments or teasers, only if ``wrapped``.
+    """
+
+    wrapped: bool = False
+    left_out: bool = False  # an article was taken for noise by names alone
     found: list[tuple[tuple[str, ...], bool, str]] = field(default_factory=list)
     open: list[Element] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
@@ -91,17 +101,28 @@ class Blocks(HTMLParser):
                 self.open.pop()
             noisy = False
         inside = bool(self.open) and self.open[-1].inside
+        bare = tag in ("html", "body", "h1")
         style = values.get("style", "").replace(" ", "").lower()
-        noise = noisy or (tag not in ("html", "body", "h1") and bool(
-            tag in NOISE_ELEMENTS or (tag == "header" and not inside) or words & NOISE_NAMES
-            or "hidden" in values or "display:none" in style))
+        marked = not bare and (tag in NOISE_ELEMENTS or (tag == "header" and not inside)
+                               or "hidden" in values or "display:none" in style)
+        called = not bare and bool(words & NOISE_NAMES) and not (
+            inside and tag in TITLED and not words <= REPLIES | {""})
+        named = not marked and (self.open[-1].named if noisy else called)
+        if named and main:
+            if tag == "main" or values.get("role") == "main" or self.wrapped:
+                for element in self.open:
+                    element.noise = element.named = False
+                noisy = named = called = False
+            else:
+                self.left_out = True
+        noise = noisy or marked or called
         if tag in BLOCKS and not noisy:
             self.finish_block()
             if self.open and self.open[-1].tag in CLOSED_BY_BLOCKS:
                 self.open.pop()
         if noise or tag in BLOCKS:
             label = tag + "".join(f".{w}" for w in sorted(words) if w and not w.isdigit())
-            self.open.append(Element(tag, label, noise, inside or (main and not noise)))
+            self.open.append(Element(tag, label, noise, named, inside or (main and not noise)))
 
     def handle_endtag(self, tag):
         at = next((i for i in reversed(range(len(self.open))) if self.open[i].tag == tag), None)
@@ -116,13 +137,26 @@ class Blocks(HTMLParser):
 
 
 def read_blocks(html: str | None) -> list[tuple[tuple[str, ...], bool, str]]:
-    """The text blocks of a page in order; none for a null or empty page."""
-    reader = Blocks()
+    """The text blocks of a page in order; none for a null or empty page.
+
+    If the only articles are in elements named like noise, they count if they hold most of the text.
+    """
+    reader = _read(html, False)
+    if reader.left_out and not any(inside for _, inside, _ in reader.found):
+        again = _read(html, True)
+        if (sum(len(text) for _, inside, text in again.found if inside)
+                > sum(len(text) for _, _, text in reader.found)):
+            return again.found
+    return reader.found
+
+
+def _read(html: str | None, wrapped: bool) -> Blocks:
+    reader = Blocks(wrapped=wrapped)
     reader.feed(html or "")
     reader.close()
     if not (reader.open and reader.open[-1].noise):
         reader.finish_block()
-    return reader.found
+    return reader
 
 
 def page_tree(blocks) -> list:

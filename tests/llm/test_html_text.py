@@ -23,6 +23,18 @@ def test_article_without_what_surrounds_it():
     assert main_text("just text &eacute;", None) == "just text é"
 
 
+def test_names_like_noise_do_not_hide_an_article():
+    article = ("<h2 id='social-impact'>Impact</h2><section id='related-work'><p>Others</p></section>"
+               "<section id='comments'>Nice!</section><div class='share'>Share</div>")
+    for tag in ("main", "article"):
+        for around in ("content-sidebar-wrap", "content"):
+            html = (f"<body><div class='{around}'><{tag} class='has-sidebar'>{article}</{tag}>"
+                    "<div class='sidebar'>More</div></div><p>End</p></body>")
+            assert main_text(html, None) == "Impact\n\nOthers"
+    story = "<div>A story without any markup</div>"
+    assert main_text(story + "<div class='comments'><article>Nice!</article></div>", None) == story[5:-6]
+
+
 def test_broken_and_deep_markup_keeps_its_text():
     assert main_text("<![if odd]>a<![endif]-->b<![odd [<p>c", None) == "abc"
     deep = read_blocks("<div>a" * 3_000)
