@@ -2,13 +2,12 @@
 
 A page is read into blocks of text, each with its place in the element tree. Navigation, footers,
 forms, adverts, comments and the like are recognised by their elements and names. For the rest, a
-wrapper is induced for each host: the trees of some of its pages are aligned by simple tree
-matching, and places whose text is the same everywhere are the host's template, not content.
+wrapper is induced for each host: all its pages are aligned by the labels that lead to a place in
+the tree, and places whose text is the same nearly everywhere are the host's template, not content.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,7 +39,10 @@ REPLIES = frozenset("area comment comments disqus list respond section".split())
 # Text inside these, directly below an article, is content even if other pages repeat it.
 FLOW = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 header li ol p pre table tbody td tr ul".split())
 CLOSED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
-REFERENCE_PAGES = 6
+# A template's text fills its place on this share of the pages that have the place, and on so many
+# pages, or on all of a smaller host.
+TEMPLATE_SHARE = 0.9
+TEMPLATE_PAGES = 5
 # Elements nested deeper than this count as part of the one at this depth when places are compared.
 MAX_DEPTH = 60
 # Templates of so many hosts are sent to every task; more are joined by host.
@@ -200,24 +202,21 @@ def match_trees(a: list, b: list) -> tuple[int, list]:
     return size + 1, [(a, b), *pairs]
 
 
-def template(trees: list[list]) -> list[str]:
-    """Text hashes of the places that hold the same text on every page they occur on.
+def place_texts(blocks) -> dict[tuple[str, ...], tuple[int, int]]:
+    """For each place of a page, a number for its text there and the text's length."""
+    found: dict[tuple[str, ...], tuple[xxhash.xxh3_64, int]] = {}
+    for path, _, text in blocks:
+        digest, size = found.get(path) or (xxhash.xxh3_64(" ".join(path) + "\n"), 0)
+        digest.update(text + "\n")
+        found[path] = digest, size + len(text)
+    return {path: (_signed(digest), size) for path, (digest, size) in found.items()}
 
-    Pages whose longest text is the same are copies of each other and say nothing about a template.
-    """
-    constant: set[str] = set()
-    varying: set[str] = set()
-    for i, a in enumerate(trees):
-        for b in trees[:i]:
-            pairs = [(x, y) for x, y in match_trees(a, b)[1] if x[1] or y[1]]
-            if not pairs or (top := max(pairs, key=lambda p: p[0][2]))[0][1] == top[1][1]:
-                continue
-            constant |= {x[1] for x, y in pairs if x[1] == y[1]}
-            varying |= {h for x, y in pairs if x[1] != y[1] for h in (x[1], y[1])}
-    return sorted(constant - varying)
-
-
-def main_text(html: str | None, constant: list[str] | None) -> str:
+
+def _signed(digest: xxhash.xxh3_64) -> int:
+    return int.from_bytes(digest.digest(), "big", signed=True)
+
+
+def main_text(html: str | None, constant: list[int] | None) -> str:
     """The content blocks of a page, joined by empty lines.
 
     If a page marks an article, only what is inside counts.
@@ -226,12 +225,10 @@ def main_text(html: str | None, constant: list[str] | None) -> str:
     if any(inside for _, inside, _ in blocks):
         blocks = [b for b in blocks if b[1]]
     if constant:
-        fixed, places = set(constant), {}
-        for path, _, text in blocks:
-            places.setdefault(path, xxhash.xxh3_64()).update(text + "\n")
+        fixed, places = set(constant), place_texts(blocks)
         flowing = lambda path: all(p.split(".")[0] in FLOW for p in _below_article(path))
         blocks = [b for b in blocks
-                  if places[b[0]].hexdigest() not in fixed or (b[1] and flowing(b[0]))]
+                  if places[b[0]][0] not in fixed or (b[1] and flowing(b[0]))]
     return "\n\n".join(text for _, _, text in blocks)
 
 
@@ -241,24 +238,45 @@ def _below_article(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[last + 1:]
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, constant) for every host of ``pages`` (page_id, host, html) that has a template.
+def with_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``pages`` with the columns of ``hosts``, null for hosts that are not there."""
+    hosts = materialize(hosts)
+    return pages.join(F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts, "host", "left")
 
-    It is induced from at most ``REFERENCE_PAGES`` pages of a host, chosen by a hash of their ids.
-    """
-    def trees():
-        return lambda pages_: [[json.dumps(page_tree(read_blocks(html))) for html in pages_]]
 
-    def induce():
-        return lambda hosts: [[template([json.loads(t) for t in sorted(ts)]) for ts in hosts]]
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, constant) for every host of ``pages`` (host, html) that has a template, from all its pages.
 
-    part = F.pmod(F.xxhash64("page_id"), F.lit(REFERENCE_PAGES))
-    read = append_columns(pages.where("host != ''"), ["html"], {"tree": "string"}, trees)
-    chosen = (read.groupBy("host", part.alias("part"))
-              .agg(F.min_by("tree", F.struct("page_id", "tree")).alias("tree"))
-              .groupBy("host").agg(F.collect_list("tree").alias("trees")).where("size(trees) > 1"))
-    return (append_columns(chosen, ["trees"], {"constant": "array<string>"}, induce)
-            .where("size(constant) > 0").select("host", "constant"))
+    Pages with the same longest text are copies of each other and say nothing about a template. Texts
+    that most other pages of the host hold too, such as terms of use, are no sign of a copy.
+    """
+    def start():
+        def read(pages_):
+            found = [place_texts(read_blocks(html)) for html in pages_]
+            return [[[_signed(xxhash.xxh3_64(" ".join(path))) for path in page] for page in found],
+                    [[text for text, _ in page.values()] for page in found],
+                    [[size for _, size in page.values()] for page in found]]
+        return read
+
+    fields = {name: "array<bigint>" for name in ("places", "texts", "sizes")}
+    read = materialize(append_columns(pages.where("host != ''").select("host", "html"), ["html"], fields, start)
+                       .where("size(texts) > 0").select("host", *fields))
+    sizes = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    read = with_hosts(read, sizes).where("pages > 1")
+    common = (read.select("host", "pages", F.explode("texts").alias("text"))
+              .groupBy("host", "pages", "text").agg(F.count(F.lit(1)).alias("n"))
+              .where("n - 2 > (pages - 2) / 2").groupBy("host").agg(F.collect_list("text").alias("common")))
+    own = F.expr("array_max(filter(arrays_zip(sizes, texts), "
+                 "t -> common IS NULL OR NOT array_contains(common, t.texts))).texts")
+    return (with_hosts(read, common).withColumn("own", own)
+            .select("host", "pages", "own", F.explode(F.arrays_zip("places", "texts")).alias("at"))
+            .groupBy("host", "pages", F.col("at.places").alias("place"), F.col("at.texts").alias("text"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
+            .groupBy("host", "pages", "place")
+            .agg(F.sum("n").alias("total"), F.max(F.struct("n", "text", "low", "high")).alias("top"))
+            .where((F.col("top.n") >= TEMPLATE_SHARE * F.col("total")) & F.expr("top.low != top.high")
+                   & (F.col("top.n") >= F.least("pages", F.lit(TEMPLATE_PAGES))))
+            .groupBy("host").agg(F.collect_list("top.text").alias("constant")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -269,10 +287,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://([^/?#]+)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = materialize(host_templates(hosted))
-    if templates.count() <= BROADCAST_HOSTS:
-        templates = F.broadcast(templates)
-    both = hosted.join(templates, "host", "left")
+    both = with_hosts(hosted, host_templates(hosted))
 
     def start():
         def run(pages_, constants):

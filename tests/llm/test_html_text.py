@@ -62,3 +62,19 @@ def test_what_pages_of_a_host_share_is_template(spark):
     assert found[50] == found[51] == found[52] == whole and found[54] == whole.replace("1", "2")
     assert found[53].startswith("Title & more") and found[55] == found[None] == ""
     assert extract_text(table.limit(0)).count() == 0
+
+
+def test_templates_come_from_all_pages_of_a_host(spark):
+    terms = "These terms of use are longer than any story. " * 5
+    bodies = {}
+    for i in range(60):  # made-up pages: three layouts, one author wrote most of them
+        kind, by = "abc"[i % 3], "Ann" if i % 4 else "Bob"
+        bodies[i] = (f"<div class='top {kind}'>Layout {kind}</div><div class='by'>{by}</div>"
+                     f"<div class='text'>Story {i} is told</div>"
+                     f"<div class='terms'>{terms}</div><div class='law'>{terms}!</div>")
+    rows = [(i, "http://big.example/", html) for i, html in bodies.items()]
+    rows += [(100 + i, "http://copies.example/", bodies[1]) for i in range(4)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert all(found[i] == f"{'Ann' if i % 4 else 'Bob'}\n\nStory {i} is told" for i in range(60))
+    assert all(found[100 + i].startswith("Layout b\n\nAnn\n\nStory 1 is told\n\nThese") for i in range(4))
