@@ -42,7 +42,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every document to a batch of sequences with similar length."""
+    """Assign every document, its text included, to a batch of sequences with similar length."""
     return pack_documents(docs)
 
 

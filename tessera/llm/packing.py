@@ -63,15 +63,14 @@ def best_boundaries(longest: np.ndarray, counts: np.ndarray, totals: np.ndarray,
 
 
 def pack_sequences(sequences: DataFrame, buckets: int = 16, token_budget: int = 65_536) -> DataFrame:
-    """(doc_id, length, bucket, padded_length, part, batch) for each row (doc_id, length).
+    """``sequences`` (doc_id, length, ...) with bucket, padded_length, part and batch; all columns stay.
 
     The rows of one (bucket, part, batch) form a batch: padded to ``padded_length`` they hold at
     most ``token_budget`` tokens, unless a single sequence is longer, which then stands alone. Null
     lengths count as 0. Only the last batch of a part may be left unfilled; a bucket gets one part
     for about every 100,000 rows, so no task has to number a whole bucket.
     """
-    rows = materialize(sequences.select("doc_id", F.coalesce("length", F.lit(0)).cast("bigint")
-                                        .alias("length")))
+    rows = materialize(sequences.withColumn("length", F.coalesce("length", F.lit(0)).cast("bigint")))
     cells = length_histogram(rows)
     ends, sizes = [0], [0]
     if cells:
@@ -91,5 +90,4 @@ def pack_sequences(sequences: DataFrame, buckets: int = 16, token_budget: int =
 
 def pack_documents(documents: DataFrame, buckets: int = 16, token_budget: int = 65_536) -> DataFrame:
     """:func:`pack_sequences` over the white-space words of ``documents``; null texts have none."""
-    return pack_sequences(documents.select("doc_id", word_count(F.col("text")).alias("length")),
-                          buckets, token_budget)
+    return pack_sequences(documents.withColumn("length", word_count(F.col("text"))), buckets, token_budget)

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 
+import corpus_pipeline
 from tessera.llm.packing import best_boundaries, pack_documents, pack_sequences
 
 from .rows import documents, odd_texts
@@ -39,3 +40,12 @@ def test_words_of_odd_documents(spark):
     found = {r.doc_id: r.length for r in pack_documents(documents(spark)).collect()}
     assert found == {i: len((t or "").encode().split()) for i, t in enumerate(odd_texts(), 1)}
     assert pack_documents(documents(spark).limit(0)).count() == 0
+
+
+def test_batches_hold_the_texts_of_repeated_and_missing_ids(spark):
+    texts = ["one", "two words", "and three words", None]
+    table = spark.createDataFrame(list(zip([1, 1, None, None], texts)), "doc_id long, text string")
+    rows = corpus_pipeline.packing(spark, table, "").collect()
+    assert sorted((r.text or "", r.doc_id or 0) for r in rows) == [
+        ("", 0), ("and three words", 0), ("one", 1), ("two words", 1)]
+    assert all(r.batch is not None for r in rows)
