@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .pieces import count_tokens, read_vocabulary
 
 # Rows that are numbered together; a bucket with more is numbered in several parts.
 PART_ROWS = 100_000
@@ -88,6 +89,15 @@ def pack_sequences(sequences: DataFrame, buckets: int = 16, token_budget: int =
     return placed.withColumn("batch", F.floor((number - 1) / pick(room)).cast("int"))
 
 
-def pack_documents(documents: DataFrame, buckets: int = 16, token_budget: int = 65_536) -> DataFrame:
-    """:func:`pack_sequences` over the white-space words of ``documents``; null texts have none."""
-    return pack_sequences(documents.withColumn("length", word_count(F.col("text"))), buckets, token_budget)
+def with_lengths(documents: DataFrame, length: Column | None = None) -> DataFrame:
+    """``documents`` with ``length``: the tokens of the text under the default vocabulary, which
+    TOKENIZER_DIR locates, or ``length`` if given, such as :func:`word_count` of the text."""
+    if length is not None:
+        return documents.withColumn("length", length)
+    return count_tokens(documents, read_vocabulary(), "length")
+
+
+def pack_documents(documents: DataFrame, buckets: int = 16, token_budget: int = 65_536,
+                   length: Column | None = None) -> DataFrame:
+    """:func:`pack_sequences` over ``documents`` by :func:`with_lengths`; null texts have no tokens."""
+    return pack_sequences(with_lengths(documents, length), buckets, token_budget)

@@ -239,6 +239,15 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return append_columns(documents, ["text"], fields, start)
 
 
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary, name: str = "n_tokens") -> DataFrame:
+    """``documents`` with the number of tokens of each text, as :func:`encode_documents` finds it."""
+    def start():
+        encoder = Encoder(vocabulary)
+        return lambda texts: [[len(ids) for ids in encoder.encode(texts)]]
+
+    return append_columns(documents, ["text"], {name: "bigint"}, start)
+
+
 def decode_documents(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``tokens`` with ``text``, decoded from ``token_ids``; null ids give an empty text."""
     def start():

@@ -11,7 +11,7 @@ from .batches import append_columns
 from .exact_dedup import exact_duplicates
 from .html_text import extract_text
 from .near_dedup import near_duplicates
-from .packing import pack_sequences, word_count
+from .packing import pack_sequences, with_lengths
 from .pieces import encode_documents, read_vocabulary
 from .quality_model import fit_quality, score_quality
 from .quality_rules import COUNTS, apply_quality_rules, fit_quality_trees
@@ -80,8 +80,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The length bucket and batch of every document."""
-    lengths = table(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("length"))
-    return pack_sequences(lengths)
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return pack_sequences(with_lengths(documents).select("doc_id", "length"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm.packing import best_boundaries, pack_documents, pack_sequences
+from tessera.llm.packing import best_boundaries, pack_documents, pack_sequences, word_count
+from tessera.llm.pieces import encode_documents, read_vocabulary
 
 from .rows import documents, odd_texts
 
+needs_model = pytest.mark.skipif(
+    not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")),
+    reason="no model file in TOKENIZER_DIR")
+
 
 def test_boundaries_have_the_least_padding():
     random = np.random.default_rng(2)
@@ -37,11 +45,21 @@ def test_batches_hold_every_row_within_the_budget(spark):
 
 
 def test_words_of_odd_documents(spark):
-    found = {r.doc_id: r.length for r in pack_documents(documents(spark)).collect()}
+    words = word_count(F.col("text"))
+    found = {r.doc_id: r.length for r in pack_documents(documents(spark), length=words).collect()}
     assert found == {i: len((t or "").encode().split()) for i, t in enumerate(odd_texts(), 1)}
-    assert pack_documents(documents(spark).limit(0)).count() == 0
+    assert pack_documents(documents(spark).limit(0), length=words).count() == 0
+
+
+@needs_model
+def test_lengths_are_tokens_of_the_encoder(spark):
+    table = documents(spark, ["春眠不覺曉處處聞啼鳥" * 40, "a=b;c(d);" * 90, "two words", None])
+    found = {r.doc_id: r.length for r in pack_documents(table).collect()}
+    assert found == {r.doc_id: r.n_tokens for r in encode_documents(table, read_vocabulary()).collect()}
+    assert found[1] > 100 and found[2] > 100 and found[4] == 0
 
 
+@needs_model
 def test_batches_hold_the_texts_of_repeated_and_missing_ids(spark):
     texts = ["one", "two words", "and three words", None]
     table = spark.createDataFrame(list(zip([1, 1, None, None], texts)), "doc_id long, text string")
