@@ -78,3 +78,11 @@ def test_templates_come_from_all_pages_of_a_host(spark):
     found = {r.page_id: r.text for r in extract_text(table).collect()}
     assert all(found[i] == f"{'Ann' if i % 4 else 'Bob'}\n\nStory {i} is told" for i in range(60))
     assert all(found[100 + i].startswith("Layout b\n\nAnn\n\nStory 1 is told\n\nThese") for i in range(4))
+
+
+def test_fixed_text_longer_than_the_articles_is_no_sign_of_copies(spark):
+    terms = "These terms of use are longer than any story. " * 5
+    rows = [(i, "http://terms.example/", f"<div class='text'>Story {i}</div><div class='terms'>{terms}</div>")
+            for i in range(3)]  # made-up pages
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(table).collect()} == {i: f"Story {i}" for i in range(3)}
