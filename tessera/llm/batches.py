@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ARROW_TYPES = {
@@ -48,3 +49,16 @@ def append_columns(df: DataFrame, inputs: list[str], fields: dict[str, str],
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8: runs without ASCII white space; none for a null text."""
     return text.encode("utf-8").split() if text else []
+
+
+NO_ID = -(1 << 63)  # stands for a null document id in numpy arrays
+
+
+def filled_id() -> Column:
+    """``doc_id`` as a 64-bit number without nulls; :func:`given_id` turns it back."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
+
+
+def given_id() -> Column:
+    """``doc_id`` with its nulls."""
+    return F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id")

@@ -15,7 +15,10 @@ from .packing import pack_sequences, with_lengths
 from .pieces import encode_documents, read_vocabulary
 from .quality_model import fit_quality, score_quality
 from .quality_rules import COUNTS, apply_quality_rules, fit_quality_trees
+from .ranked_search import rank_documents
+from .repeated_passages import remove_repeats
 from .secrets import scan_secrets
+from .token_alignment import align_tokens, read_tokenizers
 from .toxicity import fit_toxicity, score_toxicity
 
 FIXED_KINDS = ("assign", "access", "hex")
@@ -101,3 +104,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_text(table(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that the corpus holds earlier."""
+    return remove_repeats(table(spark, folder, "documents")).drop("kept_text")
+
+
+def documents_for_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are closest to each benchmark item in their terms."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokens(table(spark, folder, "documents"), read_tokenizers())
