@@ -113,6 +113,7 @@ TABLE_JOBS: dict[str, Job] = {
     "reviewer_similarity_top_pairs": reviews.reviewer_similarity_top_pairs,
     "tune_recommender": movies.tune_recommender,
     "cluster_membership": movies.cluster_membership,
+    "similar_movies": movies.similar_movies,
     "two_hop_reach": graph.two_hop_reach,
     "local_clustering": graph.local_clustering,
 }

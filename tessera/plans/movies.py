@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import clustering as cl
 from ..operators import ratings as rt
 from ..operators import recommend as rc
+from ..operators import similarity as sm
 from ..session import materialize
 from ..sources.tables import read_table
 
@@ -89,6 +90,11 @@ def recommend_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
             .select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating"))
 
 
+def similar_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k movies most similar to each rated movie, by the ratings of common raters."""
+    return sm.similar_movies(_current(spark, folder), k)
+
+
 def movie_vectors_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of the right length with no null value."""
     return cl.validate_vectors(read_table(spark, folder, "movie_vectors"))
@@ -209,6 +215,20 @@ SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER) A
 FROM stats JOIN mv USING (movie_id) ORDER BY avg_rating DESC, movie_id LIMIT 10
 """
 
+SIMILAR_MOVIES_SQL = _LATEST_CTE + """
+, size AS (SELECT movie_id, sum(rating * rating) AS squares FROM latest GROUP BY movie_id),
+common AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, sum(a.rating * b.rating) AS dot, count(*) AS n_common
+  FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+)
+SELECT c.movie_id,
+       CAST(row_number() OVER (PARTITION BY c.movie_id
+                               ORDER BY dot * dot / other.squares DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, dot / sqrt(own.squares * other.squares) AS similarity, n_common
+FROM common c JOIN size own ON own.movie_id = c.movie_id JOIN size other ON other.movie_id = similar_id
+QUALIFY rank <= 10
+"""
+
 BASELINE_RATING_METRICS_SQL = _LATEST_CTE + """
 , train AS (SELECT * FROM split WHERE is_train),
 test AS (SELECT * FROM split WHERE NOT is_train),
