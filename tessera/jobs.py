@@ -31,6 +31,7 @@ from .session import path_exists
 from .sources.tables import read_table, table_path
 from .sources.text import write_lines
 from .streaming import posts as stream
+from .streaming.ratings import current_ratings_job
 
 Job = Callable[..., DataFrame]
 
@@ -114,12 +115,16 @@ TABLE_JOBS: dict[str, Job] = {
     "tune_recommender": movies.tune_recommender,
     "cluster_membership": movies.cluster_membership,
     "similar_movies": movies.similar_movies,
+    "rating_before_each": movies.rating_before_each,
+    "friend_communities": graph.friend_communities,
+    "influential_users": graph.influential_users,
+    "friend_core_numbers": graph.friend_core_numbers,
     "two_hop_reach": graph.two_hop_reach,
     "local_clustering": graph.local_clustering,
 }
 
 STREAM_JOBS = ("posts_deduplicated_stream", "keyword_sentiment_stream",
-               "sentiment_by_country_hourly_stream")
+               "sentiment_by_country_hourly_stream", "trending_hashtags", "current_ratings_stream")
 
 JOBS = sorted([*LINE_JOBS, *TABLE_JOBS, "cluster_movies", "reviews_validated", *STREAM_JOBS])
 
@@ -166,6 +171,11 @@ def start_stream(spark: SparkSession, name: str, tables: str, out: str, availabl
     if name == "posts_deduplicated_stream":
         return stream.posts_deduplicated_job(spark, posts_path, data, checkpoint,
                                              available_now=available_now, **params)
+    if name == "trending_hashtags":
+        return stream.trending_job(spark, posts_path, data, checkpoint, available_now=available_now, **params)
+    if name == "current_ratings_stream":
+        return current_ratings_job(spark, table_path(tables, "ratings"), data, checkpoint,
+                                   available_now=available_now, **params)
     lexicon = read_table(spark, tables, "lexicon")
     if name == "keyword_sentiment_stream":
         keyword = params.pop("keyword", posts.DEFAULT_KEYWORD)

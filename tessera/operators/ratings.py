@@ -7,13 +7,14 @@ is associative, so it gives the same rows in any order or when batches are merge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_split_flag
 from .topk import top_k
 
 SPLIT_SEED = 12345
+DAY = 86_400
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -41,6 +42,35 @@ def split_ratings(current: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
                           md5_split_flag(F.col("user_id"), F.col("movie_id"), seed).alias("is_train"))
 
 
+def ratings_with_history(ratings: DataFrame) -> DataFrame:
+    """Every rating with ``n_before`` and ``avg_before``: the movie's current ratings just before it.
+
+    One row per (user_id, movie_id, ts), with the largest rating given then; null ratings are ignored. A
+    rater's newer rating replaces the older one, so each row changes the movie's count and sum by its
+    difference to the rater's last one. The state before a second is the sum of all earlier changes. They are
+    summed per second and per day first, so a popular movie's history is a window over its days and, for each
+    day, one over its seconds, and never one over all its ratings.
+    """
+    given = ratings.where("rating IS NOT NULL").groupBy("user_id", "movie_id", "ts").agg(F.max("rating").alias("rating"))
+    last = F.lag("rating").over(Window.partitionBy("user_id", "movie_id").orderBy("ts"))
+    changes = (given.withColumn("last", last).groupBy("movie_id", F.floor(F.col("ts") / DAY).alias("day"), "ts")
+               .agg(F.count(F.when(F.col("last").isNull(), 1)).alias("n"),
+                    F.sum(F.col("rating") - F.coalesce("last", F.lit(0.0))).alias("sum")))
+
+    def earlier(rows: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({f"{name}_{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n", "sum")})
+
+    days = changes.groupBy("movie_id", "day").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    days = earlier(days, ["movie_id"], "day", "days").drop("n", "sum")
+    state = (earlier(changes, ["movie_id", "day"], "ts", "seconds").join(days, ["movie_id", "day"])
+             .select("movie_id", "ts", (F.col("days_n") + F.col("seconds_n")).alias("n_before"),
+                     (F.col("days_sum") + F.col("seconds_sum")).alias("sum_before")))
+    return given.join(state, ["movie_id", "ts"]).select(
+        "user_id", "movie_id", "ts", "rating", "n_before",
+        F.when(F.col("n_before") > 0, F.col("sum_before") / F.col("n_before")).alias("avg_before"))
+
+
 def rater_stats(current: DataFrame) -> DataFrame:
     """Per rater: movies rated, mean rating, first and last rating time."""
     return current.groupBy("user_id").agg(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import components as cc
 from ..operators import graph as g
-from ..operators import reach
+from ..operators import communities as cm
+from ..operators import reach, standing
 from ..operators.distance import friend_distances
 from ..operators.topk import rank_within, top_k
 from ..session import materialize, run_folder
@@ -170,6 +171,21 @@ def friend_components(spark: SparkSession, folder: str) -> DataFrame:
     return cc.friend_components(read_table(spark, folder, "friend_lists"))
 
 
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The community, named by its smallest member id, of every user with a friend."""
+    return cm.friend_communities(_friendships(spark, folder))
+
+
+def influential_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's influence: the share of time that a random walk spends there."""
+    return standing.influence(_friendships(spark, folder))
+
+
+def friend_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep every user sits in the densely connected core."""
+    return standing.core_numbers(_friendships(spark, folder))
+
+
 def friend_component_membership(spark: SparkSession, folder: str) -> DataFrame:
     """The component, named by its smallest member id, of every user of the friend graph."""
     return cc.component_membership(read_table(spark, folder, "friend_lists"))

@@ -12,8 +12,9 @@ from ..operators import clustering as cl
 from ..operators import ratings as rt
 from ..operators import recommend as rc
 from ..operators import similarity as sm
-from ..session import materialize
-from ..sources.tables import read_table
+from ..session import materialize, run_folder
+from ..sources.tables import read_table, table_path
+from ..streaming import ratings as stream
 
 K_CLUSTERS = 10
 MAX_ROUNDS = 20
@@ -59,6 +60,20 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return rt.genre_rating_stats(_current(spark, folder), read_table(spark, folder, "movies"))
 
 
+def rating_before_each(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with the number and mean of the movie's ratings just before it."""
+    return rt.ratings_with_history(read_table(spark, folder, "ratings"))
+
+
+def current_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``ratings`` into the table of current ratings; read the table."""
+    run = run_folder(spark, "current_ratings_stream")
+    query = stream.current_ratings_job(spark, table_path(folder, "ratings"), f"{run}/out", f"{run}/checkpoint",
+                                       available_now=True)
+    query.awaitTermination()
+    return stream.read_current_ratings(spark, f"{run}/out")
+
+
 def evaluate_recommender(spark: SparkSession, folder: str, rank: int = 10, max_iter: int = 10,
                          reg: float = 0.01, seed: int = rt.SPLIT_SEED) -> DataFrame:
     """Hold-out metrics of ALS with rank 10, 10 iterations and regularisation 0.01."""
@@ -215,6 +230,20 @@ SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER) A
 FROM stats JOIN mv USING (movie_id) ORDER BY avg_rating DESC, movie_id LIMIT 10
 """
 
+RATING_BEFORE_EACH_SQL = """
+WITH given AS (
+  SELECT user_id, movie_id, ts, max(rating) AS rating FROM ratings WHERE rating IS NOT NULL GROUP BY ALL
+), earlier AS (
+  SELECT g.user_id, g.movie_id, g.ts, arg_max(o.rating, o.ts) AS rating
+  FROM given g JOIN given o ON o.movie_id = g.movie_id AND o.ts < g.ts
+  GROUP BY g.user_id, g.movie_id, g.ts, o.user_id
+), history AS (
+  SELECT user_id, movie_id, ts, count(*) AS n, avg(rating) AS mean FROM earlier GROUP BY user_id, movie_id, ts
+)
+SELECT user_id, movie_id, ts, rating, coalesce(n, 0) AS n_before, mean AS avg_before
+FROM given LEFT JOIN history USING (user_id, movie_id, ts)
+"""
+
 SIMILAR_MOVIES_SQL = _LATEST_CTE + """
 , size AS (SELECT movie_id, sum(rating * rating) AS squares FROM latest GROUP BY movie_id),
 common AS (

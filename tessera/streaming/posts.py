@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.text import all_hashtags
 from ..operators import sentiment as st
+from ..operators.topk import take_per_group
 from ..sources.tables import SCHEMAS
 
 BATCH_INTERVAL = "5 seconds"
@@ -35,12 +37,18 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def read_post_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts as a stream from ``path``: a folder that receives Parquet files, or one file.
+    """Posts as a stream from ``path``."""
+    return read_stream(spark, "posts", path, max_files_per_trigger)
+
+
+def read_stream(spark: SparkSession, table: str, path: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's rows as a stream from ``path``: a folder that receives Parquet files, or one file.
 
     A single file is watched through its folder with a file-name filter, since a file
     source lists folders.
     """
-    reader = spark.readStream.schema(SCHEMAS["posts"])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_directory(spark, path):
@@ -59,12 +67,12 @@ def dedupe_post_stream(posts: DataFrame, lateness: str | None = None) -> DataFra
 CONSOLE_ROWS = 10
 
 
-def _trigger(available_now: bool, interval: str) -> dict:
+def trigger(available_now: bool, interval: str) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": interval}
 
 
 def _each_batch(posts: DataFrame, compute: Callable[[DataFrame], DataFrame], out: str | None,
-                checkpoint: str, name: str, trigger: dict) -> StreamingQuery:
+                checkpoint: str, name: str, when: dict) -> StreamingQuery:
     """Apply ``compute`` to each micro-batch and keep its rows in ``out/batch_id=<number>``.
 
     With ``out=None`` the first ``CONSOLE_ROWS`` rows of every micro-batch are printed instead. The
@@ -81,7 +89,7 @@ def _each_batch(posts: DataFrame, compute: Callable[[DataFrame], DataFrame], out
         batch.unpersist()
 
     return (posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .queryName(name).trigger(**trigger).start())
+            .queryName(name).trigger(**when).start())
 
 
 def posts_deduplicated_job(spark: SparkSession, posts_path: str, out: str, checkpoint: str, *,
@@ -92,7 +100,7 @@ def posts_deduplicated_job(spark: SparkSession, posts_path: str, out: str, check
     posts = dedupe_post_stream(read_post_stream(spark, posts_path, max_files_per_trigger), lateness)
     return (posts.writeStream.outputMode("append").format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).queryName("posts_deduplicated")
-            .trigger(**_trigger(available_now, interval)).start())
+            .trigger(**trigger(available_now, interval)).start())
 
 
 def keyword_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFrame, out: str | None,
@@ -107,7 +115,7 @@ def keyword_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFra
                           keyword)
     return _each_batch(dedupe_post_stream(posts, lateness),
                        lambda batch: st.keyword_sentiment(batch, keyword, lexicon), out, checkpoint,
-                       "keyword_sentiment", _trigger(available_now, interval))
+                       "keyword_sentiment", trigger(available_now, interval))
 
 
 def read_keyword_table(spark: SparkSession, out: str) -> DataFrame:
@@ -131,10 +139,38 @@ def hourly_sentiment_job(spark: SparkSession, posts_path: str, lexicon: DataFram
 
     posts = st.qualifying(read_post_stream(spark, posts_path, max_files_per_trigger), st.ENGLISH)
     return _each_batch(dedupe_post_stream(posts, lateness), count, out, checkpoint,
-                       "hourly_sentiment", _trigger(available_now, interval))
+                       "hourly_sentiment", trigger(available_now, interval))
 
 
 def read_hourly_table(spark: SparkSession, out: str) -> DataFrame:
     """The current hourly counts kept in ``out`` by ``hourly_sentiment_job``."""
     return (spark.read.parquet(out).groupBy("window_start", "country", "sentiment")
             .agg(F.sum("n_added").alias("n_posts")))
+
+
+def trending_job(spark: SparkSession, posts_path: str, out: str, checkpoint: str, *,
+                 available_now: bool = False, interval: str = BATCH_INTERVAL,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep hourly counts of posts per hashtag in ``out`` up to date as posts stream in.
+
+    Sliding windows are added up from these hours when they are read, so a post is counted once and not
+    once per window that it falls in.
+    """
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.select(F.date_trunc("hour", "ts").alias("hour"), F.explode(all_hashtags("text")).alias("hashtag"))
+                .groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("n_added")))
+
+    posts = dedupe_post_stream(read_post_stream(spark, posts_path, max_files_per_trigger))
+    return _each_batch(posts, count, out, checkpoint, "trending_hashtags", trigger(available_now, interval))
+
+
+def read_trending(spark: SparkSession, out: str, k: int = 10, hours: int = 6) -> DataFrame:
+    """(window_start, hashtag, n_posts_est): the ``k`` most used hashtags of each window of ``hours``.
+
+    A window starts at every full hour. Counts are exact; ties go to the hashtag that sorts first.
+    """
+    starts = F.transform(F.sequence(F.lit(0), F.lit(hours - 1)), lambda h: F.col("hour") - F.make_dt_interval(hours=h))
+    hourly = spark.read.parquet(out).groupBy("hour", "hashtag").agg(F.sum("n_added").alias("n"))
+    windows = (hourly.select(F.explode(starts).alias("window_start"), "hashtag", "n")
+               .groupBy("window_start", "hashtag").agg(F.sum("n").cast("double").alias("n_posts_est")))
+    return take_per_group(windows, "window_start", [F.desc("n_posts_est"), F.asc("hashtag")], k)
