@@ -116,6 +116,8 @@ TABLE_JOBS: dict[str, Job] = {
     "cluster_membership": movies.cluster_membership,
     "similar_movies": movies.similar_movies,
     "rating_before_each": movies.rating_before_each,
+    "fair_movie_scores": movies.fair_movie_scores,
+    "matching_profiles": graph.matching_profiles,
     "friend_communities": graph.friend_communities,
     "influential_users": graph.influential_users,
     "friend_core_numbers": graph.friend_core_numbers,

@@ -10,9 +10,10 @@ from ..operators import graph as g
 from ..operators import communities as cm
 from ..operators import reach, standing
 from ..operators.distance import friend_distances
+from ..operators.matching import match_people
 from ..operators.topk import rank_within, top_k
 from ..session import materialize, run_folder
-from ..sources.tables import read_table
+from ..sources.tables import SCHEMAS, read_table
 from ..sources.text import write_lines
 
 
@@ -110,6 +111,11 @@ def profiles_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe_profiles_df(read_table(spark, folder, "profiles"))
 
 
+def matching_profiles(spark: SparkSession, folder: str, others: str) -> DataFrame:
+    """The profile of each person in a second list, a Parquet table ``others`` with the columns of profiles."""
+    return match_people(profiles_deduplicated(spark, folder), spark.read.schema(SCHEMAS["profiles"]).parquet(others))
+
+
 def two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Per user with a friend: how many friends of friends are not friends."""
     return reach.two_hop_reach(_friendships(spark, folder))

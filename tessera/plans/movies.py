@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clustering as cl
+from ..operators import fair_scores
 from ..operators import ratings as rt
 from ..operators import recommend as rc
 from ..operators import similarity as sm
@@ -65,6 +66,11 @@ def rating_before_each(spark: SparkSession, folder: str) -> DataFrame:
     return rt.ratings_with_history(read_table(spark, folder, "ratings"))
 
 
+def fair_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rated movie's score, allowing for strict raters and for few ratings."""
+    return fair_scores.fair_movie_scores(latest_ratings(spark, folder))
+
+
 def current_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``ratings`` into the table of current ratings; read the table."""
     run = run_folder(spark, "current_ratings_stream")

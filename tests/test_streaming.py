@@ -1,4 +1,4 @@
-"""Streams over several micro-batches and a restart give the batch result, once per post."""
+"""Streams over several micro-batches and a restart give the batch result, whatever the order of arrival."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import sentiment as st
+from tessera.plans import movies
 from tessera.plans import posts as batch
 from tessera.sources.tables import read_table
 from tessera.streaming import posts as stream
+from tessera.streaming import ratings as rating_stream
 
 FILES = 8
 
@@ -96,3 +98,24 @@ def test_keyword_stream_can_print_batches(spark, data_root, scratch, arriving, c
     lexicon = read_table(spark, str(data_root / "odd"), "lexicon")
     _run(stream.keyword_sentiment_job, spark, arriving(0, 2), lexicon, None, f"{scratch}/state", "tea")
     assert "sentiment" in capsys.readouterr().out
+
+
+def test_trending_hashtags_count_late_and_repeated_posts_once(spark, data_root, scratch, arriving):
+    folder, out = str(data_root / "odd"), f"{scratch}/out"
+    for first, last in ((0, 4), (2, FILES)):  # two files are delivered twice
+        _run(stream.trending_job, spark, arriving(first, last), out, f"{scratch}/state")
+    assert _rows(stream.read_trending(spark, out)) == _rows(batch.trending_hashtags(spark, folder))
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_current_ratings_do_not_depend_on_arrival(spark, data_root, scratch, newest_first):
+    folder, out, source = str(data_root / "odd"), f"{scratch}/out", Path(scratch) / "arriving"
+    rows = pq.read_table(data_root / "odd" / "ratings.parquet")
+    rows = rows.sort_by([("ts", "descending" if newest_first else "ascending")])
+    source.mkdir()
+    for i in range(4):
+        size = -(-rows.num_rows // 4)
+        pq.write_table(rows.slice(i * size, size), source / f"part-{i}.parquet")
+        if i % 2:
+            _run(rating_stream.current_ratings_job, spark, str(source), out, f"{scratch}/state")
+    assert _rows(rating_stream.read_current_ratings(spark, out)) == _rows(movies.latest_ratings(spark, folder))
