@@ -51,8 +51,9 @@ def exact_duplicates(documents: DataFrame, content_hash=F.md5) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that :func:`exact_duplicates` marks as kept, as they were.
 
-    Rows that repeat an id and its text are one document and stay together.
+    Rows that repeat an id and its text are one document and stay together. All columns come back
+    unchanged, whatever their names.
     """
-    keyed = with_hashes(documents)
+    keyed = with_hashes(documents.select(F.struct("*").alias("document"), "doc_id", "text"))
     kept = keyed.join(equal_groups(keyed), HASHES).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return kept.select(documents.columns)
+    return kept.select("document.*")

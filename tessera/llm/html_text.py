@@ -33,6 +33,10 @@ NOISE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promoted recommended related "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# What can stand in the head of a page; anything else ends a head that is not closed.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+# The same where a form holds the page itself: what belongs to the form, but not the form.
+IN_FORMS = NOISE_ELEMENTS - {"form"} | {"fieldset", "label", "legend"}
 # Inside an article, names of sections and headings often come from their titles; these do not.
 TITLED = frozenset("section h2 h3 h4 h5 h6".split())
 REPLIES = frozenset("area comment comments disqus list respond section".split())
@@ -63,10 +67,11 @@ class Blocks(HTMLParser):
     """Collects (path of labels, inside an article, text) for every block outside noise.
 
     A main element counts whatever the elements around it are called; an article among such names, as
-    in a list of comments or teasers, only if ``wrapped``.
+    in a list of comments or teasers, only if ``wrapped``. Text in forms counts only if ``formed``.
     """
 
     wrapped: bool = False
+    formed: bool = False
     left_out: bool = False  # an article was taken for noise by names alone
     found: list[tuple[tuple[str, ...], bool, str]] = field(default_factory=list)
     open: list[Element] = field(default_factory=list)
@@ -82,11 +87,17 @@ class Blocks(HTMLParser):
             path = tuple(e.label for e in self.open[:MAX_DEPTH])
             self.found.append((path, bool(self.open) and self.open[-1].inside, text))
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self.open.pop()
+
     def parse_marked_section(self, i, report=1):
         """Read ``<![...>`` as browsers do: as a comment up to the next ``>``, whatever it holds."""
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_CONTENT:
+            self.end_head()
         noisy = bool(self.open) and self.open[-1].noise
         if tag in VOID:
             if tag == "hr" and not noisy:
@@ -105,7 +116,8 @@ class Blocks(HTMLParser):
         inside = bool(self.open) and self.open[-1].inside
         bare = tag in ("html", "body", "h1")
         style = values.get("style", "").replace(" ", "").lower()
-        marked = not bare and (tag in NOISE_ELEMENTS or (tag == "header" and not inside)
+        noise_elements = IN_FORMS if self.formed else NOISE_ELEMENTS
+        marked = not bare and (tag in noise_elements or (tag == "header" and not inside)
                                or "hidden" in values or "display:none" in style)
         called = not bare and bool(words & NOISE_NAMES) and not (
             inside and tag in TITLED and not words <= REPLIES | {""})
@@ -123,7 +135,8 @@ class Blocks(HTMLParser):
             if self.open and self.open[-1].tag in CLOSED_BY_BLOCKS:
                 self.open.pop()
         if noise or tag in BLOCKS:
-            label = tag + "".join(f".{w}" for w in sorted(words) if w and not w.isdigit())
+            named_by = () if tag in ("html", "body") else sorted(words)
+            label = tag + "".join(f".{w}" for w in named_by if w and not w.isdigit())
             self.open.append(Element(tag, label, noise, named, inside or (main and not noise)))
 
     def handle_endtag(self, tag):
@@ -134,6 +147,8 @@ class Blocks(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not (self.open and self.open[-1].noise):
             self.parts.append(data)
 
@@ -141,19 +156,29 @@ class Blocks(HTMLParser):
 def read_blocks(html: str | None) -> list[tuple[tuple[str, ...], bool, str]]:
     """The text blocks of a page in order; none for a null or empty page.
 
-    If the only articles are in elements named like noise, they count if they hold most of the text.
+    If the only articles are in elements named like noise, they count if they hold most of the text. So
+    does a form around most of the text of a page without an article.
     """
-    reader = _read(html, False)
-    if reader.left_out and not any(inside for _, inside, _ in reader.found):
-        again = _read(html, True)
-        if (sum(len(text) for _, inside, text in again.found if inside)
-                > sum(len(text) for _, _, text in reader.found)):
-            return again.found
-    return reader.found
-
-
-def _read(html: str | None, wrapped: bool) -> Blocks:
-    reader = Blocks(wrapped=wrapped)
+    found = _read(html, wrapped=False)
+    if any(inside for _, inside, _ in found.found):
+        return found.found
+    if found.left_out:
+        again = _read(html, wrapped=True).found
+        if _length(b for b in again if b[1]) > _length(found.found):
+            return again
+    if "<form" in (html or "").lower():
+        again = _read(html, formed=True).found
+        if _length(again) > 2 * _length(found.found):
+            return again
+    return found.found
+
+
+def _length(blocks) -> int:
+    return sum(len(text) for _, _, text in blocks)
+
+
+def _read(html: str | None, wrapped: bool = False, formed: bool = False) -> Blocks:
+    reader = Blocks(wrapped=wrapped, formed=formed)
     reader.feed(html or "")
     reader.close()
     if not (reader.open and reader.open[-1].noise):

@@ -8,14 +8,17 @@ reaches over such a cut. New words are encoded together and remembered for the r
   score's start is stored as a back-pointer.
 * BPE vocabularies define an encoding by merges, which the best total score does not reproduce.
   Their words also advance together: each step looks up every adjacent pair among the same sorted
-  keys and merges the pair that scores best in its word.
+  keys and merges the pair that scores best in its word. A very long word, such as a text without
+  spaces, would need about as many steps as it has characters. It takes its pairs from a queue instead.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
+QUEUED_LENGTH = 1_000  # words longer than this merge by a queue
 
 
 def symbol_hashes(text: str) -> np.ndarray:
@@ -50,6 +54,11 @@ class Vocabulary:
     bytes_at: np.ndarray   # piece id of each byte value
     surface: list[bytes]   # UTF-8 bytes that each id decodes to
 
+    @cached_property
+    def places(self) -> dict[int, int]:
+        """The place of each key in ``keys``."""
+        return {key: place for place, key in enumerate(self.keys.tolist())}
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places in ``keys``, -1 where there is no such piece."""
         at = np.searchsorted(self.keys, hashes).clip(max=len(self.keys) - 1)
@@ -154,6 +163,50 @@ def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
     return out
 
 
+def merge_long_word(v: Vocabulary, word: str) -> bytes:
+    """Ids of one word, as :func:`merge_words` finds them, in time almost proportional to its length.
+
+    Pairs wait in a queue by score, then from the left. One whose parts have merged since is passed over.
+    """
+    symbols, size, longest = symbol_hashes(word), len(word), len(v.powers) - 1
+    pairs = v.find(symbols[:-1] * v.powers[1] + symbols[1:])
+    starts = np.nonzero(pairs >= 0)[0]
+    queue = list(zip((-v.scores[pairs[starts]]).tolist(), starts.tolist(), (starts + 2).tolist()))
+    heapq.heapify(queue)
+    hashes, powers, scores, places = symbols.tolist(), v.powers.tolist(), v.scores, v.places
+    end, begin = list(range(1, size + 1)), list(range(-1, size))  # of the segment at, and before, a place
+    whole = (1 << 64) - 1
+
+    def offer(a: int, b: int) -> None:
+        stop = end[b]
+        if stop - a <= longest:
+            place = places.get((hashes[a] * powers[stop - b] + hashes[b]) & whole)
+            if place is not None:
+                heapq.heappush(queue, (-float(scores[place]), a, stop))
+
+    while queue:
+        _, a, stop = heapq.heappop(queue)
+        b = end[a]
+        if b >= stop or b < 0 or end[b] != stop:
+            continue
+        hashes[a] = (hashes[a] * powers[stop - b] + hashes[b]) & whole
+        end[a], end[b] = stop, -1
+        if stop < size:
+            begin[stop] = a
+            offer(a, stop)
+        if a:
+            offer(begin[a], a)
+    cuts = np.nonzero(np.array(end) > 0)[0]
+    return spelled(v, word, cuts, v.find(np.array(hashes, np.uint64)[cuts]))
+
+
+def encode_by_merges(v: Vocabulary, words: list[str]) -> list[bytes]:
+    """Ids of each word by merges, long words one by one and the others together."""
+    short = [w for w in words if len(w) <= QUEUED_LENGTH]
+    merged = iter(merge_words(v, short) if short else [])
+    return [next(merged) if len(w) <= QUEUED_LENGTH else merge_long_word(v, w) for w in words]
+
+
 def viterbi_words(v: Vocabulary, words: list[str]) -> list[bytes]:
     """Ids of each word, as bytes of 32-bit numbers, with the highest total score; words of one length advance together."""
     out = [b""] * len(words)
@@ -200,7 +253,7 @@ class Encoder:
             self.known = {}
         cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = list({w for words in cut for w in words}.difference(self.known))
-        search = merge_words if self.vocabulary.bpe else viterbi_words
+        search = encode_by_merges if self.vocabulary.bpe else viterbi_words
         found = dict(zip(new, search(self.vocabulary, new))) if new else {}
         self.known.update(found)
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]

@@ -92,6 +92,17 @@ def test_dropping_exact_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in expected.collect())
 
 
+def test_dropping_exact_duplicates_leaves_columns_of_any_name_alone(spark):
+    docs = documents(spark)
+    names = ["content_hash", "text_sha256", "normal_text", "keep_id", "group_size", "document"]
+    named = docs.select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    kept = drop_exact_duplicates(named)
+    assert kept.columns == named.columns
+    rows = kept.collect()
+    assert len(rows) == drop_exact_duplicates(docs).count()
+    assert all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
 def test_empty_tables(spark):
     empty = documents(spark).limit(0)
     assert near_duplicates(empty).count() == 0

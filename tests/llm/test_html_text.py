@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from tessera.llm.html_text import (
     MAX_DEPTH, extract_text, main_text, match_trees, page_tree, read_blocks)
@@ -35,6 +36,29 @@ def test_names_like_noise_do_not_hide_an_article():
     assert main_text(story + "<div class='comments'><article>Nice!</article></div>", None) == story[5:-6]
 
 
+def test_a_head_without_end_hides_nothing():
+    for begin in ("<html><head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<head>"):
+        for story in ("<article><p>Story</p></article>", "<div>Story</div>", "Story"):
+            assert main_text(begin + story, None) == "Story"
+    assert main_text("<head><title>T</title><style>p{}</style>\n</head><p>Story", None) == "Story"
+
+
+def test_a_form_around_the_page_counts_and_others_do_not():
+    parts = "<label>Name</label><select><option>One</select><button>Send</button>"
+    page_wide = f"<body><div>Top</div><form id='page'><div>A story of many words</div>{parts}<p>Its end</p></form>"
+    assert main_text(page_wide, None) == "Top\n\nA story of many words\n\nIts end"
+    for story in ("<div>A story of many words</div>", "<article>Short</article>"):
+        assert main_text(f"{story}<form><p>Write to us now</p>{parts}</form>", None) == re.sub("<.*?>", "", story)
+
+
+def test_body_names_that_differ_by_page_do_not_hide_a_template(spark):
+    rows = [(i, "http://shop.example/", page(i).replace("<body", f"<body class='home story-{chr(97 + i)}'"))
+            for i in range(20)]  # made-up pages
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert found == {i: f"Story {i} begins\n\nand goes on {i}" for i in range(20)}
+
+
 def test_broken_and_deep_markup_keeps_its_text():
     assert main_text("<![if odd]>a<![endif]-->b<![odd [<p>c", None) == "abc"
     deep = read_blocks("<div>a" * 3_000)

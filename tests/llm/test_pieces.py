@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -28,6 +29,17 @@ def test_bpe_ids_equal_the_library():
         assert encoder.decode(ids) == text
 
 
+def test_long_texts_without_spaces_take_seconds():
+    pick = random.Random(2)
+    script = "".join(pick.choices(["var", "x1", "=", ";", "return", "(", ")", "Ünï", "汉字", "aaaa", "\n"], k=300_000))
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    texts = [script, "a" * 5_001, "=" * 1_234, "".join(pick.choices("ab", k=3_000)), "汉" * 2_000]
+    started = time.monotonic()
+    found = Encoder(read_vocabulary(MODEL)).encode(texts)
+    assert time.monotonic() - started < 60
+    assert all(ids.tolist() == library.encode(text) for text, ids in zip(texts, found))
+
+
 def test_unigram_scores_equal_the_library(tmp_path):
     # The same pieces, read as a unigram vocabulary with made-up scores.
     from sentencepiece import sentencepiece_model_pb2 as proto
