@@ -9,6 +9,8 @@ Batch results are written in the layout the job's readers expect:
 * ``lines``: tab-separated text, one line per row, lists joined by commas, nulls empty;
 * ``table``: a Parquet table;
 * ``clusters``: one text line per cluster, ``cluster<TAB>id title|id title|...``;
+* ``imported``: a typed table per text file ``<table>.txt`` in the folder of tables, and the malformed lines in
+  ``out/rejected``;
 * ``validated``: the validated table in ``out/validated`` and its quarantine in ``out/rejected``.
 
 An existing output folder is never overwritten: the write fails instead. Stream jobs run
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from .operators import reviews as rv
 from .plans import graph, movies, posts, reviews, sql
 from .session import path_exists
+from .sources.imports import import_text_files
 from .sources.tables import read_table, table_path
 from .sources.text import write_lines
 from .streaming import posts as stream
@@ -128,7 +131,7 @@ TABLE_JOBS: dict[str, Job] = {
 STREAM_JOBS = ("posts_deduplicated_stream", "keyword_sentiment_stream",
                "sentiment_by_country_hourly_stream", "trending_hashtags", "current_ratings_stream")
 
-JOBS = sorted([*LINE_JOBS, *TABLE_JOBS, "cluster_movies", "reviews_validated", *STREAM_JOBS])
+JOBS = sorted([*LINE_JOBS, *TABLE_JOBS, "cluster_movies", "reviews_validated", "import_text_files", *STREAM_JOBS])
 
 
 def _cluster_lines(showcase: DataFrame) -> DataFrame:
@@ -154,6 +157,8 @@ def run_batch(spark: SparkSession, name: str, tables: str, out: str, **params) -
         raw = read_table(spark, tables, "reviews")
         rv.validate_reviews(raw).write.mode("errorifexists").parquet(f"{out}/validated")
         rv.rejected_reviews(raw).write.mode("errorifexists").parquet(f"{out}/rejected")
+    elif name == "import_text_files":
+        import_text_files(spark, tables, out)
     else:
         raise KeyError(f"unknown batch job {name!r}; jobs: {', '.join(JOBS)}")
 
