@@ -125,6 +125,7 @@ TABLE_JOBS: dict[str, Job] = {
     "influential_users": graph.influential_users,
     "friend_core_numbers": graph.friend_core_numbers,
     "two_hop_reach": graph.two_hop_reach,
+    "evaluate_friend_suggestions": graph.evaluate_friend_suggestions,
     "local_clustering": graph.local_clustering,
 }
 

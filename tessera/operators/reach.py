@@ -25,6 +25,10 @@ numbered with a distributed rank (``rank_within``), so a class holding a third o
 never gathered into one task, and the rows generated stay proportional to E(u), which is work
 already done.
 
+Candidates can also be ranked by a *discounted* score, in which each common friend f adds
+1 / ln(degree(f)) instead of 1, so that hubs count less. Heavy users add to it like to the count:
+all members of one signature class get the same sum, so the same members of a class suffice.
+
 The cost beyond the light pairs is one row per (signature, overlapping signature) pair and one
 per (user, overlapping class); both are small while heavy users are few, which a threshold of
 sqrt(2m) ensures on graphs whose degrees are skewed.
@@ -37,11 +41,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.hashing import md5_split_flag
 from ..session import materialize
 from .graph import degrees_of, edges_from_friendships
 from .topk import rank_within, take_per_group
 
 SUGGESTIONS = 10
+HIDING_SEED = 12345
+# The score behind each way to rank suggestions.
+RANKINGS = {"shared": "n_mutual", "discounted": "discounted"}
 
 
 def _empty_ids() -> Column:
@@ -54,32 +62,47 @@ def default_threshold(friends: DataFrame) -> int:
     return max(1, math.isqrt(2 * m))
 
 
+def discount() -> Column:
+    """What a common friend adds to the discounted score; one friend alone is common to nobody."""
+    return F.when(F.col("degree") > 1, 1 / F.log("degree"))
+
+
 def signatures(edges: DataFrame, degrees: DataFrame, threshold: int) -> DataFrame:
-    """(user_id, sig): the sorted heavy friends of every user that has any."""
-    heavy = degrees.where(F.col("degree") > threshold).select(F.col("user_id").alias("friend_id"))
-    return (edges.join(heavy, "friend_id", "left_semi")
-            .groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("sig")))
+    """(user_id, sig, weights): every user's sorted heavy friends, if any, and each one's discount."""
+    heavy = degrees.where(F.col("degree") > threshold).select(
+        F.col("user_id").alias("friend_id"), discount().alias("weight"))
+    return (edges.join(heavy, "friend_id").groupBy("user_id")
+            .agg(F.array_sort(F.collect_list("friend_id")).alias("sig"),
+                 F.map_from_entries(F.collect_list(F.struct("friend_id", "weight"))).alias("weights")))
+
+
+def _discounted(shared: Column, weights: Column) -> Column:
+    """Sum of the discounts of the shared heavy friends."""
+    return F.aggregate(shared, F.lit(0.0), lambda total, friend: total + weights[friend])
 
 
 def light_pairs(edges: DataFrame, degrees: DataFrame, friends: DataFrame, threshold: int) -> DataFrame:
-    """(x, y, n_light), x < y, not friends: common light friends of every such pair, when > 0."""
-    light = degrees.where(F.col("degree") <= threshold).select(F.col("user_id").alias("mid"))
-    around = edges.select(F.col("user_id").alias("mid"), F.col("friend_id").alias("x")).join(
-        light, "mid", "left_semi")
+    """(x, y, n_light, w_light), x < y, not friends: number and discounts of their common light friends."""
+    light = degrees.where(F.col("degree") <= threshold).select(
+        F.col("user_id").alias("mid"), discount().alias("weight"))
+    around = edges.select(F.col("user_id").alias("mid"), F.col("friend_id").alias("x")).join(light, "mid")
     pairs = (around.join(around.select("mid", F.col("x").alias("y")), "mid")
              .where(F.col("x") < F.col("y"))
-             .groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_light")))
+             .groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_light"), F.sum("weight").alias("w_light")))
     return pairs.join(friends.select(F.col("user_a").alias("x"), F.col("user_b").alias("y")),
                       ["x", "y"], "left_anti")
 
 
 def _with_sigs(pairs: DataFrame, sigs: DataFrame, left: str, right: str) -> DataFrame:
-    sl = sigs.select(F.col("user_id").alias(left), F.col("sig").alias("_sig_l"))
+    sl = sigs.select(F.col("user_id").alias(left), F.col("sig").alias("_sig_l"),
+                     F.col("weights").alias("_weights"))
     sr = sigs.select(F.col("user_id").alias(right), F.col("sig").alias("_sig_r"))
+    shared = F.array_intersect(F.coalesce("_sig_l", _empty_ids()), F.coalesce("_sig_r", _empty_ids()))
     return (pairs.join(sl, left, "left").join(sr, right, "left")
-            .withColumn("n_heavy", F.size(F.array_intersect(F.coalesce("_sig_l", _empty_ids()),
-                                                            F.coalesce("_sig_r", _empty_ids()))))
-            .drop("_sig_l", "_sig_r"))
+            .withColumn("_shared", shared)
+            .withColumn("n_heavy", F.size("_shared"))
+            .withColumn("w_heavy", _discounted(F.col("_shared"), F.col("_weights")))
+            .drop("_sig_l", "_sig_r", "_weights", "_shared"))
 
 
 class FriendsOfFriends:
@@ -94,10 +117,10 @@ class FriendsOfFriends:
         # Light-reached non-friend pairs once each (x < y), written once: every later step reads them.
         pairs = materialize(_with_sigs(light_pairs(self.edges, self.degrees, friends, self.threshold),
                                        self.sigs, "x", "y"))
-        # Both directions: (u, v, n_light, n_heavy) for every light-reached non-friend v of u.
-        self.light = (pairs.select(F.col("x").alias("u"), F.col("y").alias("v"), "n_light", "n_heavy")
-                      .unionByName(pairs.select(F.col("y").alias("u"), F.col("x").alias("v"),
-                                                "n_light", "n_heavy")))
+        # Both directions: one row (u, v, ...) for every light-reached non-friend v of u.
+        counts = ["n_light", "n_heavy", "w_light", "w_heavy"]
+        self.light = (pairs.select(F.col("x").alias("u"), F.col("y").alias("v"), *counts)
+                      .unionByName(pairs.select(F.col("y").alias("u"), F.col("x").alias("v"), *counts)))
 
     def classes(self) -> DataFrame:
         """(sig, n_members): every distinct signature and how many users carry it."""
@@ -146,37 +169,64 @@ def two_hop_reach(friends: DataFrame, threshold: int | None = None) -> DataFrame
     return users.select(F.col("u").alias("user_id"), n.cast("long").alias("n_two_hop"))
 
 
-def friend_suggestions(friends: DataFrame, k: int = SUGGESTIONS,
-                       threshold: int | None = None) -> DataFrame:
-    """(user_id, suggested_id, n_mutual, rank): each user's k non-friends with most common friends.
-
-    Ties go to the smaller suggested id.
-    """
-    fof = FriendsOfFriends(friends, threshold)
-    light = fof.light.select("u", "v", (F.col("n_light") + F.col("n_heavy")).alias("n_mutual"))
+def suggestion_candidates(fof: FriendsOfFriends, k: int) -> DataFrame:
+    """(u, v, n_mutual, discounted): non-friends v of u, the k best by either score among them."""
+    light = fof.light.select("u", "v", (F.col("n_light") + F.col("n_heavy")).alias("n_mutual"),
+                             (F.col("w_light") + F.col("w_heavy")).alias("discounted"))
 
     # Candidates reached only through heavy friends, a bounded prefix of each overlapping class.
     excl = fof.per_user_exclusions()
     members = rank_within(fof.sigs.select(F.col("sig").alias("other"), F.col("user_id").alias("v")),
                           "other", "v", "pos")
     sizes = fof.classes().select(F.col("sig").alias("other"), "n_members")
-    wants = (fof.sigs.select(F.col("user_id").alias("u"), "sig")
+    shared = F.array_intersect("sig", "other")
+    wants = (fof.sigs.select(F.col("user_id").alias("u"), "sig", "weights")
              .join(excl, "u", "left")
              .join(fof.overlapping(), "sig")
              .join(sizes, "other")
              .withColumn("_take", F.least(
                  F.lit(k + 1) + F.coalesce("n_light_in_b", F.lit(0)) + F.coalesce("n_friends_in_b", F.lit(0)),
                  F.col("n_members")))
-             .select("u", "sig", "other", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                               F.col("_take").cast("long"))).alias("pos")))
+             .select("u", "other", F.size(shared).cast("long").alias("n_mutual"),
+                     _discounted(shared, F.col("weights")).alias("discounted"),
+                     F.explode(F.sequence(F.lit(1).cast("long"), F.col("_take").cast("long"))).alias("pos")))
     heavy = (wants.join(members, ["other", "pos"])
              .where(F.col("v") != F.col("u"))
              .join(fof.edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("v")),
                    ["u", "v"], "left_anti")
              .join(light.select("u", "v"), ["u", "v"], "left_anti")
-             .select("u", "v", F.size(F.array_intersect("sig", "other")).cast("long").alias("n_mutual")))
+             .select("u", "v", "n_mutual", "discounted"))
+    return light.unionByName(heavy).withColumn("discounted", F.round("discounted", 9))
 
-    candidates = light.unionByName(heavy)
-    best = take_per_group(candidates, "u", [F.desc("n_mutual"), F.asc("v")], k, rank_col="rank")
+
+def friend_suggestions(friends: DataFrame, k: int = SUGGESTIONS, threshold: int | None = None,
+                       ranking: str = "shared") -> DataFrame:
+    """(user_id, suggested_id, n_mutual, rank): each user's k best non-friends with common friends.
+
+    ``ranking`` is "shared", by the number of common friends, or "discounted", in which common
+    friends with many friends count less. Ties go to the smaller suggested id.
+    """
+    candidates = suggestion_candidates(FriendsOfFriends(friends, threshold), k)
+    best = take_per_group(candidates, "u", [F.desc(RANKINGS[ranking]), F.asc("v")], k, rank_col="rank")
     return best.select(F.col("u").alias("user_id"), F.col("v").alias("suggested_id"),
                        F.col("n_mutual").cast("long"), "rank")
+
+
+def evaluate_friend_suggestions(friends: DataFrame, k: int = SUGGESTIONS, seed: int = HIDING_SEED,
+                                threshold: int | None = None) -> DataFrame:
+    """(ranking, n_hidden, n_found, recall): how many hidden friendships each ranking finds again.
+
+    A hash of both ids hides about 40 % of the friendships, and the others alone decide on the
+    suggestions. A hidden friendship can be found from either side, so it counts twice in
+    ``n_hidden``. ``recall`` is null when nothing is hidden.
+    """
+    known = md5_split_flag(F.col("user_a"), F.col("user_b"), seed)
+    hidden = materialize(edges_from_friendships(friends.where(~known)))
+    candidates = materialize(suggestion_candidates(FriendsOfFriends(friends.where(known), threshold), k))
+    hits = [take_per_group(candidates, "u", [F.desc(score), F.asc("v")], k)
+            .join(hidden.toDF("u", "v"), ["u", "v"], "left_semi")
+            .agg(F.lit(ranking).alias("ranking"), F.count(F.lit(1)).alias("n_found"))
+            for ranking, score in RANKINGS.items()]
+    found = hits[0].unionByName(hits[1]).withColumn("n_hidden", F.lit(hidden.count()).cast("long"))
+    return found.select("ranking", "n_hidden", "n_found",
+                        F.try_divide("n_found", "n_hidden").cast("double").alias("recall"))

@@ -126,6 +126,12 @@ def friend_suggestions(spark: SparkSession, folder: str, k: int = reach.SUGGESTI
     return reach.friend_suggestions(_friendships(spark, folder), k)
 
 
+def evaluate_friend_suggestions(spark: SparkSession, folder: str, k: int = reach.SUGGESTIONS,
+                                seed: int = reach.HIDING_SEED) -> DataFrame:
+    """How many hidden friendships the suggestions find again, with hubs counting fully and less."""
+    return reach.evaluate_friend_suggestions(_friendships(spark, folder), k, seed)
+
+
 def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of triangles of the friend graph."""
     return g.triangle_count(_friendships(spark, folder))
@@ -297,6 +303,34 @@ SELECT u AS user_id, w AS suggested_id, n AS n_mutual, CAST(rk AS INTEGER) AS ra
 FROM ranked WHERE rk <= 10
 """
 
+EVALUATE_FRIEND_SUGGESTIONS_SQL = _GRAPH_CTE + """
+, split AS (
+  SELECT a, b, md5(a || ':' || b || ':12345') < '9999' AS known FROM fs
+), near AS (
+  SELECT a AS u, b AS v FROM split WHERE known UNION ALL SELECT b, a FROM split WHERE known
+), hidden AS (
+  SELECT a AS u, b AS v FROM split WHERE NOT known UNION ALL SELECT b, a FROM split WHERE NOT known
+), degree AS (
+  SELECT u, count(*) AS d FROM near GROUP BY u
+), candidates AS (
+  SELECT x.u, y.v, count(*) AS shared, round(sum(1 / ln(d)), 9) AS discounted
+  FROM near x JOIN near y ON y.u = x.v JOIN degree ON degree.u = x.v
+  WHERE x.u <> y.v AND (x.u, y.v) NOT IN (SELECT (u, v) FROM near)
+  GROUP BY x.u, y.v
+), ranked AS (
+  SELECT 'shared' AS ranking, u, v,
+         row_number() OVER (PARTITION BY u ORDER BY shared DESC, v) AS place FROM candidates
+  UNION ALL
+  SELECT 'discounted', u, v,
+         row_number() OVER (PARTITION BY u ORDER BY discounted DESC, v) FROM candidates
+), found AS (
+  SELECT ranking, count(*) AS n FROM ranked JOIN hidden USING (u, v) WHERE place <= 10 GROUP BY ranking
+)
+SELECT ranking, (SELECT count(*) FROM hidden) AS n_hidden, coalesce(n, 0) AS n_found,
+       coalesce(n, 0) / nullif((SELECT count(*) FROM hidden), 0) AS recall
+FROM (VALUES ('shared'), ('discounted')) AS names(ranking) LEFT JOIN found USING (ranking)
+"""
+
 TRIANGLE_COUNT_SQL = _GRAPH_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS n_triangles
 FROM fs f1 JOIN fs f2 ON f2.a = f1.b JOIN fs f3 ON f3.a = f1.a AND f3.b = f2.b

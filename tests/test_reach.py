@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
+import math
 import random
 
 import pytest
@@ -99,3 +101,39 @@ def test_suggestions_are_symmetric_in_count(spark):
         common = adj[r.user_id] & adj[r.suggested_id]
         assert r.n_mutual == len(common)
     assert not list(itertools.islice((r for r in rows if r.suggested_id in adj[r.user_id]), 1))
+
+
+def _discounted(adj, k):
+    """(user, suggestion) by the sum of 1 / ln(friends) over the common friends."""
+    best = []
+    for u, fs in adj.items():
+        scores = {}
+        for f in fs:
+            for w in adj[f] - fs - {u}:
+                scores[w] = scores.get(w, 0) + 1 / math.log(len(adj[f]))
+        best += [(u, v) for v, _ in sorted(scores.items(), key=lambda t: (-round(t[1], 9), t[0]))[:k]]
+    return best
+
+
+@pytest.mark.parametrize("seed,threshold", [(4, 0), (5, 6), (6, 100)])
+def test_discounted_suggestions_and_hidden_friendships(spark, seed, threshold):
+    lines, k = _random_lines(seed), 4
+    friends = g.friendships(spark.createDataFrame(lines, "user_id long, friends array<long>"))
+    rows = reach.friend_suggestions(friends, k, threshold, "discounted").collect()
+    assert sorted((r.user_id, r.suggested_id) for r in rows) == sorted(_discounted(_adjacency(lines), k))
+
+    pairs = {(min(u, v), max(u, v)) for u, fs in _adjacency(lines).items() for v in fs}
+    hidden = {p for p in pairs if hashlib.md5(f"{p[0]}:{p[1]}:12345".encode()).hexdigest() >= "9999"}
+    known = _adjacency([(u, [v]) for u, v in pairs - hidden])
+    found = {"shared": [(u, v) for u, v, _, _ in _brute(known, k)[1]], "discounted": _discounted(known, k)}
+    got = {r.ranking: r for r in reach.evaluate_friend_suggestions(friends, k, threshold=threshold).collect()}
+    assert got.keys() == found.keys()
+    for ranking, suggested in found.items():
+        n = sum((min(p), max(p)) in hidden for p in suggested)
+        assert (got[ranking].n_hidden, got[ranking].n_found) == (2 * len(hidden), n)
+        assert got[ranking].recall == n / (2 * len(hidden))
+
+
+def test_nothing_hidden_has_no_recall(spark):
+    rows = reach.evaluate_friend_suggestions(spark.createDataFrame([], "user_a long, user_b long")).collect()
+    assert sorted(tuple(r) for r in rows) == [("discounted", 0, 0, None), ("shared", 0, 0, None)]
