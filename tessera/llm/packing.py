@@ -1,8 +1,8 @@
 """Pack sequences into batches of bounded size with as little padding as possible.
 
 A histogram of all lengths decides on the length buckets: dynamic programming picks the boundaries
-for which padding every sequence to the longest of its bucket adds the fewest tokens. Inside a
-bucket, batches are filled up to a token budget.
+for which padding every sequence to the longest of its bucket adds the fewest tokens. Every length
+that occurs may end a bucket. Inside a bucket, batches are filled up to a token budget.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from .pieces import count_tokens, read_vocabulary
 
 # Rows that are numbered together; a bucket with more is numbered in several parts.
 PART_ROWS = 100_000
-# Up to this length every length may end a bucket; beyond, as many per doubling of the length.
-EXACT_LENGTHS = 128
 
 
 def word_count(text: Column) -> Column:
@@ -28,39 +26,54 @@ def word_count(text: Column) -> Column:
 
 
 def length_histogram(lengths: DataFrame) -> list:
-    """Rows (longest, n, total) by length, about 64 for each doubling beyond ``EXACT_LENGTHS``."""
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest("length", F.lit(1)))) - 6).cast("bigint")
-    cell = F.when(F.col("length") <= EXACT_LENGTHS, F.col("length")).otherwise(
-        F.ceil(F.col("length") / step) * step)
-    return (lengths.groupBy(cell.alias("cell"))
-            .agg(F.max("length").alias("longest"), F.count(F.lit(1)).alias("n"),
-                 F.sum("length").alias("total")).orderBy("longest").collect())
+    """Rows (length, n) for every length that occurs: the longest length bounds their number."""
+    return lengths.groupBy("length").agg(F.count(F.lit(1)).alias("n")).orderBy("length").collect()
 
 
-def best_boundaries(longest: np.ndarray, counts: np.ndarray, totals: np.ndarray,
-                    buckets: int) -> list[int]:
+def cheapest_starts(cost: np.ndarray, lengths: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry j, the least cost[i] - lengths[j] * before[i] over i <= j, and its smallest i.
+
+    The best i never falls as j rises. So once the middle entry of a span is solved, it bounds the
+    search on both sides, and all spans of one depth are solved together.
+    """
+    m = len(lengths)
+    least, start = np.empty(m), np.empty(m, dtype=np.int64)
+    first, last, low, high = (np.array([v]) for v in (0, m - 1, 0, m - 1))
+    while len(first):
+        middle = (first + last) // 2
+        sizes = np.minimum(high, middle) - low + 1
+        offsets = np.cumsum(sizes) - sizes
+        i = np.arange(sizes.sum()) + np.repeat(low - offsets, sizes)
+        values = cost[i] - np.repeat(lengths[middle], sizes) * before[i]
+        least[middle] = np.minimum.reduceat(values, offsets)
+        hits = np.flatnonzero(values == np.repeat(least[middle], sizes))
+        start[middle] = i[hits[np.searchsorted(hits, offsets)]]
+        first, last, low, high = (np.concatenate(pair) for pair in (
+            (first, middle + 1), (middle - 1, last), (low, start[middle]), (start[middle], high)))
+        some = first <= last
+        first, last, low, high = first[some], last[some], low[some], high[some]
+    return least, start
+
+
+def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets that minimise the padded tokens in total.
 
-    ``longest`` rises; entry i stands for ``counts[i]`` sequences with ``totals[i]`` tokens.
+    ``lengths`` rises; ``counts[i]`` sequences have ``lengths[i]`` tokens.
     """
-    m = len(longest)
-    n, t = (np.concatenate([[0], np.cumsum(v)]).astype(float) for v in (counts, totals))
-    # padding[i, j]: tokens added when entries i to j - 1 share a bucket
-    padding = longest[None, :] * (n[None, 1:] - n[:-1, None]) - (t[None, 1:] - t[:-1, None])
-    padding = np.where(np.arange(m)[:, None] <= np.arange(m)[None, :], padding, np.inf)
-    cost, back = padding[0], []
-    for _ in range(1, min(buckets, m)):
-        before = np.concatenate([[np.inf], cost[:-1]])[:, None] + padding
-        begin = before.argmin(axis=0)
-        split = before[begin, np.arange(m)]
-        back.append(np.where(split < cost, begin, 0))
-        cost = np.minimum(cost, split)
-    ends, at = [int(longest[-1])], m - 1
-    for begins in reversed(back):
-        if begins[at]:
-            at = int(begins[at]) - 1
-            ends.append(int(longest[at]))
-    return ends[::-1]
+    ends = np.cumsum(counts).astype(float)
+    before = ends - counts
+    cost, starts = lengths * ends, []  # tokens with padding of the entries up to each one, in one bucket
+    for _ in range(1, min(buckets, len(lengths))):
+        least, start = cheapest_starts(np.concatenate([[0.0], cost[:-1]]), lengths, before)
+        cost = lengths * ends + least
+        starts.append(start)
+    found, at = [], len(lengths) - 1
+    for start in reversed(starts):
+        found.append(int(lengths[at]))
+        at = int(start[at]) - 1
+        if at < 0:
+            return found[::-1]
+    return [int(lengths[at]), *found[::-1]]
 
 
 def pack_sequences(sequences: DataFrame, buckets: int = 16, token_budget: int = 65_536) -> DataFrame:
@@ -75,9 +88,9 @@ def pack_sequences(sequences: DataFrame, buckets: int = 16, token_budget: int =
     cells = length_histogram(rows)
     ends, sizes = [0], [0]
     if cells:
-        longest, counts, totals = np.array([(c.longest, c.n, c.total) for c in cells]).T
-        ends = best_boundaries(longest, counts, totals, buckets)
-        sizes = np.diff([0, *(counts[longest <= end].sum() for end in ends)]).tolist()
+        lengths, counts = np.array([(c.length, c.n) for c in cells]).T
+        ends = best_boundaries(lengths, counts, buckets)
+        sizes = np.diff([0, *(counts[lengths <= end].sum() for end in ends)]).tolist()
     room = [max(1, token_budget // max(end, 1)) for end in ends]
     parts = [max(1, round(size / max(PART_ROWS, n))) for size, n in zip(sizes, room)]
     pick = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("bucket") + 1)

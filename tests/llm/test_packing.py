@@ -28,10 +28,26 @@ def test_boundaries_have_the_least_padding():
         pad = lambda ends: sum(n * (min(e for e in ends if e >= size) - size)
                                for size, n in zip(longest, counts))
         least = min(pad([*some, longest[-1]]) for k in range(3) for some in combinations(longest[:-1], k))
-        found = best_boundaries(longest, counts, longest * counts, 3)
+        found = best_boundaries(longest, counts, 3)
         assert pad(found) == least and found[-1] == longest[-1] and len(found) <= 3
 
 
+def test_boundaries_beyond_short_lengths_equal_the_plain_recurrence():
+    random = np.random.default_rng(5)
+    for buckets, most in [(1, 500), (2, 3_000), (5, 20_000), (16, 300), (400, 900)]:
+        lengths = np.sort(random.choice(most, 250, replace=False))
+        counts = random.integers(1, 1_000, 250)
+        counts[100] = 10**6
+        n, t = (np.concatenate([[0], np.cumsum(v)]) for v in (counts, counts * lengths))
+        least = np.array([0] + [10**18] * 250)
+        for _ in range(min(buckets, 250)):
+            least = np.array([0] + [min(least[i] + lengths[j] * (n[j + 1] - n[i]) - (t[j + 1] - t[i])
+                                        for i in range(j + 1)) for j in range(250)])
+        found = np.array(best_boundaries(lengths, counts, buckets))
+        padded = found[np.searchsorted(found, lengths)]
+        assert ((padded - lengths) * counts).sum() == least[-1] and len(found) <= buckets
+
+
 def test_batches_hold_every_row_within_the_budget(spark):
     lengths = [(i, (i * 37) % 900 if i % 50 else 5_000) for i in range(3_000)] + [(7, None), (8, 0)]
     rows = pack_sequences(spark.createDataFrame(lengths, "doc_id long, length long"), 6, 4_096).collect()
