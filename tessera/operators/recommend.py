@@ -7,9 +7,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .topk import rank_within
 
 TOLERANCE = 1.0
 VALIDATION_SEED = 54321
+ID_COLUMNS = ("user_id", "movie_id")
+MAX_ID = 2**31 - 1
+
+
+def short_ids(ratings: DataFrame) -> dict[str, DataFrame]:
+    """For each id column with values beyond 32 bits: a table of its values and their ranks by value.
+
+    ALS takes 32-bit ids only. Ranks keep the order of the ids, so ties between movies fall as before.
+    """
+    extent = ratings.agg(*[F.max(F.when(F.col(c).between(-MAX_ID, MAX_ID), 0).otherwise(1)).alias(c)
+                           for c in ID_COLUMNS]).first()
+    values = {c: ratings.select(c).distinct().withColumn("_all", F.lit(1)) for c in ID_COLUMNS if extent[c]}
+    return {c: materialize(rank_within(ids, "_all", c, "_short").select(c, "_short"))
+            for c, ids in values.items()}
+
+
+def with_short_ids(ratings: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """``ratings`` with the ids that ``ids`` lists replaced by their ranks."""
+    for column, ranks in ids.items():
+        ratings = ratings.join(ranks, column).withColumn(column, F.col("_short")).drop("_short")
+    return ratings
+
+
+def with_own_ids(rows: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
+    """Undo :func:`with_short_ids`."""
+    for column, ranks in ids.items():
+        rows = rows.withColumnRenamed(column, "_short").join(ranks, "_short").drop("_short")
+    return rows
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
@@ -45,7 +74,10 @@ def holdout_metrics(scored: DataFrame, prediction: str = "prediction",
 
 def evaluate_recommender(split: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
                          seed: int = 12345) -> DataFrame:
-    """Fit ALS on the training rows and score every test row once."""
+    """Fit ALS on the training rows and score every test row once; ids may take 64 bits."""
+    ids = short_ids(split)
+    if ids:
+        split = materialize(with_short_ids(split, ids))
     train = split.where(F.col("is_train"))
     test = split.where(~F.col("is_train"))
     model = fit_als(train, rank, max_iter, reg, seed)
@@ -61,7 +93,11 @@ def tune(split: DataFrame, ranks: tuple[int, ...] = (5, 10, 20),
     training rows and scored once on the test rows.
     """
     digest = F.md5(F.concat_ws(":", "user_id", "movie_id", F.lit(VALIDATION_SEED)).cast("binary"))
-    train = materialize(split.where("is_train").withColumn("is_train", digest >= "3333"))
+    split = split.withColumn("_fits", digest >= "3333")
+    ids = short_ids(split)  # once for all settings
+    if ids:
+        split = materialize(with_short_ids(split, ids))
+    train = materialize(split.where("is_train").withColumn("is_train", F.col("_fits")))
     rows = []
     for rank in ranks:
         for reg in regs:
@@ -90,6 +126,14 @@ def baseline_metrics(split: DataFrame) -> DataFrame:
     return metrics.select("n_test", "n_scored", F.lit(mean).alias("mean_rating"), "mse", "accuracy")
 
 
+def recommend_movies(current: DataFrame, k: int = 10) -> DataFrame:
+    """(user_id, movie_id, predicted_rating, rank): each rater's k best unseen movies; ids may take 64 bits."""
+    ids = short_ids(current)
+    ratings = materialize(with_short_ids(current, ids)) if ids else current
+    best = with_own_ids(recommend_unseen(fit_als(ratings), ratings, k), ids)
+    return best.select("user_id", "movie_id", "predicted_rating", "rank")
+
+
 def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10,
                      light_limit: int = 64, growth: int = 4) -> DataFrame:
     """Top-k movies per rater by predicted rating, excluding movies the rater has rated.

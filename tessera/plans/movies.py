@@ -103,9 +103,7 @@ def baseline_rating_metrics(spark: SparkSession, folder: str, seed: int = rt.SPL
 
 def recommend_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Top-k unseen movies per rater from ALS fitted on all current ratings, with details."""
-    current = materialize(_current(spark, folder))
-    model = rc.fit_als(current)
-    recs = rc.recommend_unseen(model, current, k)
+    recs = rc.recommend_movies(materialize(_current(spark, folder)), k)
     details = rt.dedupe_movies(read_table(spark, folder, "movies"))
     return (recs.join(details, "movie_id", "left")
             .select("user_id", "rank", "movie_id", "title", "genres", "predicted_rating"))

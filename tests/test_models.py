@@ -131,3 +131,19 @@ def test_recommendations_match_brute_force_over_fitted_factors(spark, light_limi
     ordered = got.sort_values(["user_id", "rank"])
     assert ordered.groupby("user_id")["predicted_rating"].apply(
         lambda s: s.is_monotonic_decreasing).all()
+
+
+@pytest.mark.parametrize("users, movies", [(2**40, 3 * 2**33), (2**31, 0), (0, -2**35)])
+def test_ids_beyond_32_bits_give_the_same_results(spark, users, movies):
+    rows = [r for r in _planted_ratings(30, 40) if (r[0] * 7 + r[1] * 3) % 4]
+    schema = "user_id long, movie_id long, rating double, ts long"
+    small = spark.createDataFrame(rows, schema)
+    large = spark.createDataFrame([(u + users, m + movies, *rest) for u, m, *rest in rows], schema)
+    split = lambda df, u, m: df.withColumn("is_train", (F.col("user_id") - u + F.col("movie_id") - m) % 5 > 0)
+    expected, found = (rc.evaluate_recommender(df).first()
+                       for df in (split(small, 0, 0), split(large, users, movies)))
+    assert found.n_scored == found.n_test == expected.n_test and found.mse == pytest.approx(expected.mse)
+
+    best = {(r.user_id + users, r.movie_id + movies, r.rank) for r in rc.recommend_movies(small, 3).collect()}
+    assert len(best) == 90
+    assert {(r.user_id, r.movie_id, r.rank) for r in rc.recommend_movies(large, 3).collect()} == best
