@@ -127,11 +127,17 @@ def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
     length = np.ones(len(word), np.int64)
     active = np.arange(len(word))
     alive = np.ones(len(word), bool)
+    changed = np.ones(len(word), bool)  # segments that are new since the last round
+    joined = np.full(len(word), -1)  # place of the piece that a segment forms with the next one
     while len(active) > 1:
         a, b = active[:-1], active[1:]
         short = (word[a] == word[b]) & (length[a] + length[b] < len(v.powers))
         a, b = a[short], b[short]
-        pair = v.find(hashes[a] * v.powers[length[b]] + hashes[b])
+        new = changed[a] | changed[b]
+        left, right = a[new], b[new]
+        joined[left] = v.find(hashes[left] * v.powers[length[right]] + hashes[right])
+        changed[active] = False
+        pair = joined[a]
         a, b, pair = a[pair >= 0], b[pair >= 0], pair[pair >= 0]
         if not len(a):
             break
@@ -148,6 +154,7 @@ def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
         a, b = a[where], b[where]
         hashes[a] = hashes[a] * v.powers[length[b]] + hashes[b]
         length[a] += length[b]
+        changed[a] = True
         alive[b] = False
         going = np.zeros(len(words), bool)
         going[word[a]] = True
@@ -247,8 +254,8 @@ class Encoder:
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; none for null and empty texts."""
+    def words(self, texts: list[str | None]) -> list[list[bytes]]:
+        """The ids of every word of each text, as bytes of 32-bit numbers."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
@@ -256,12 +263,20 @@ class Encoder:
         search = encode_by_merges if self.vocabulary.bpe else viterbi_words
         found = dict(zip(new, search(self.vocabulary, new))) if new else {}
         self.known.update(found)
-        out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+        out = [list(map(self.known.__getitem__, words)) for words in cut]
         for word in found:
             if len(word) > CACHED_LENGTH:
                 del self.known[word]
         return out
 
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; none for null and empty texts."""
+        return [np.frombuffer(b"".join(words), np.int32) for words in self.words(texts)]
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """The number of ids of each text."""
+        return [sum(map(len, words)) // 4 for words in self.words(texts)]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
         surface = self.vocabulary.surface
@@ -296,7 +311,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, name: str = "n_to
     """``documents`` with the number of tokens of each text, as :func:`encode_documents` finds it."""
     def start():
         encoder = Encoder(vocabulary)
-        return lambda texts: [[len(ids) for ids in encoder.encode(texts)]]
+        return lambda texts: [encoder.count(texts)]
 
     return append_columns(documents, ["text"], {name: "bigint"}, start)
 
