@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .factor_search import LAYER_MOVIES, best_unseen
 from .topk import rank_within
 
 TOLERANCE = 1.0
@@ -135,35 +136,12 @@ def recommend_movies(current: DataFrame, k: int = 10) -> DataFrame:
 
 
 def recommend_unseen(model: ALSModel, current: DataFrame, k: int = 10,
-                     light_limit: int = 64, growth: int = 4) -> DataFrame:
-    """Top-k movies per rater by predicted rating, excluding movies the rater has rated.
-
-    A rater's top (k + s) predictions contain its top-k unseen movies when it has rated s
-    movies. Raters with at most ``light_limit`` ratings are served by one pass over all users
-    asking for k + light_limit each. The others are grouped into tiers of their rating count
-    that grow by ``growth`` (light_limit * g^(t-1) < s <= light_limit * g^t), and each tier
-    gets one pass over only its raters asking for k + the tier's largest count, which is less
-    than ``growth`` times each member's own. The candidates thus number O(ratings + k * raters)
-    however skewed the counts are, and no rater is capped.
-    """
-    data = current.select(F.col("user_id").cast("int").alias("user"),
+                     layer_movies: int = LAYER_MOVIES) -> DataFrame:
+    """Top-k movies per rater by predicted rating, excluding movies the rater has rated."""
+    seen = current.select(F.col("user_id").cast("int").alias("user"),
                           F.col("movie_id").cast("int").alias("item"))
-    # one row per rater, read by the light pass and by every tier: computed once
-    seen_n = materialize(data.groupBy("user").agg(F.count(F.lit(1)).alias("_s")))
-    tier = F.ceil(F.log(float(growth), F.col("_s") / F.lit(float(light_limit)))).cast("int")
-    heavy = seen_n.where(F.col("_s") > light_limit).withColumn("_tier", tier)
-    # one row per non-empty tier: at most 64, since counts are 64-bit and growth >= 2
-    tiers = heavy.groupBy("_tier").agg(F.max("_s").alias("_max")).collect()
-    recs = model.recommendForAllUsers(k + light_limit).join(
-        seen_n.where(F.col("_s") <= light_limit).select("user"), "user", "left_semi")
-    for row in tiers:
-        members = heavy.where(F.col("_tier") == row["_tier"]).select("user")
-        recs = recs.unionByName(model.recommendForUserSubset(members, k + int(row["_max"])))
-    flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "_rec")).select(
-        "user", F.col("_rec.item").alias("item"), F.col("_rec.rating").alias("score"), "_pos")
-    unseen = flat.join(data, ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-    ranked = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(F.col("user").cast("long").alias("user_id"),
-                         F.col("item").cast("long").alias("movie_id"),
-                         F.col("score").cast("double").alias("predicted_rating"), "rank")
+    best = best_unseen(model.userFactors.withColumnRenamed("id", "user"),
+                       model.itemFactors.withColumnRenamed("id", "item"), seen, k, layer_movies)
+    return best.select(F.col("user").cast("long").alias("user_id"),
+                       F.col("item").cast("long").alias("movie_id"),
+                       F.col("score").cast("double").alias("predicted_rating"), "rank")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
+from tessera.operators import factor_search as fs
 from tessera.operators import ratings as rt
 from tessera.operators import recommend as rc
 
@@ -102,15 +103,15 @@ def test_als_held_out_error_on_planted_low_rank_ratings(planted_split):
     assert m["mse"] < baseline["mse"] / 10
 
 
-@pytest.mark.parametrize("light_limit, growth", [(12, 4), (2, 2), (64, 4)])
-def test_recommendations_match_brute_force_over_fitted_factors(spark, light_limit, growth):
+@pytest.mark.parametrize("layer_movies", [1, 7, 4_096])
+def test_recommendations_match_brute_force_over_fitted_factors(spark, layer_movies):
     # a sparse planted matrix, so every rater has unseen movies; rater 1 has rated almost all
     full = _planted_ratings(n_users=30, n_items=40)
     rows = [r for r in full if (r[0] * 7 + r[1] * 3) % 4 == 0 or (r[0] == 1 and r[1] > 3)]
     current = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
     model = rc.fit_als(current)
     k = 5
-    got = rc.recommend_unseen(model, current, k=k, light_limit=light_limit, growth=growth).toPandas()
+    got = rc.recommend_unseen(model, current, k=k, layer_movies=layer_movies).toPandas()
 
     users = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
     items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
@@ -133,6 +134,29 @@ def test_recommendations_match_brute_force_over_fitted_factors(spark, light_limi
         lambda s: s.is_monotonic_decreasing).all()
 
 
+def test_search_by_factors_skips_layers_and_loses_no_movie(spark):
+    random = np.random.default_rng(5)
+    users, items = random.normal(1, 1, (40, 4)), random.normal(1, 1, (300, 4)) * random.exponential(1, (300, 1))
+    items[7] = items[3]  # equal scores
+    users, items = users.astype(np.float32), items.astype(np.float32)
+    seen = {(u, i) for u in range(40) for i in range(300) if (u * i) % 5 == 1 or (u == 2 and i > 4)}
+    table = lambda rows, name: spark.createDataFrame(
+        [(i, row.tolist()) for i, row in enumerate(rows)], f"{name} int, features array<float>")
+    raters, movies = table(users, "user"), table(items, "item")
+    found = fs.best_unseen(raters, movies, spark.createDataFrame(list(seen), "user int, item int"), 6, 20)
+    expected = set()
+    for u in range(40):
+        best = sorted((-float(users[u] @ items[i]), i) for i in range(300) if (u, i) not in seen)[:6]
+        expected |= {(u, i, rank) for rank, (_, i) in enumerate(best, 1)}
+    assert {(r.user, r.item, r.rank) for r in found.collect()} == expected
+
+    layers = fs.in_layers(movies, 20)
+    raters = raters.withColumn("part", F.lit(0))
+    first = fs.best_in_layers(raters.withColumn("layer", F.lit(0)), layers,
+                              spark.createDataFrame(list(seen), "user int, item int"), 6)
+    assert 0 < fs.open_layers(raters, first, layers, 6).count() < 40 * 14 / 2
+
+
 @pytest.mark.parametrize("users, movies", [(2**40, 3 * 2**33), (2**31, 0), (0, -2**35)])
 def test_ids_beyond_32_bits_give_the_same_results(spark, users, movies):
     rows = [r for r in _planted_ratings(30, 40) if (r[0] * 7 + r[1] * 3) % 4]
