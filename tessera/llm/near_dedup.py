@@ -9,7 +9,8 @@
    probability of 5e-8. The sort key includes the id, so a region that holds a third of all rows
    spreads over many tasks, and each row links only to the one before it.
 3. Linked candidates form groups. Inside a group documents are linked when their full sets are
-   similar enough; groups too large for one task are compared in blocks.
+   similar enough; groups too large for one task are compared in blocks. Documents that merely share
+   boilerplate can form large groups too, but rare shingles tell them apart without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -157,34 +158,52 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
 
 
 class Block:
-    """Full sets of many documents, laid out so that one set meets all others in a few steps."""
+    """Full sets of many documents, indexed so that a set meets only those that can be similar.
+
+    With shingles in order of frequency, two similar sets share one among the first few of each: a set
+    of n shingles needs ``percent`` of them in common, so it has a partner by its first
+    n - ceil(n * percent / 100) + 1 or none. Shared boilerplate is frequent and comes last.
+    """
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
         self.order = np.argsort([len(s) for s in sets], kind="stable")
         self.sizes = np.array([len(sets[i]) for i in self.order])
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.universe, numbers = np.unique(np.concatenate([sets[i] for i in self.order]),
-                                           return_inverse=True)
-        self.numbers = numbers.astype(np.int32)
-        self.marks = np.zeros(len(self.universe) + 1, np.int32)
+        self.universe, numbers, counts = np.unique(
+            np.concatenate([sets[i] for i in self.order]), return_inverse=True, return_counts=True)
+        self.ranks = np.empty(len(counts), np.int32)
+        self.ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        in_order = np.sort(owner << 32 | self.ranks[numbers])
+        self.numbers = (in_order & 0xFFFFFFFF).astype(np.int32)
+        leading = np.arange(len(owner)) - self.starts[owner] < self.leading(self.sizes)[owner]
+        by_rank = np.argsort(self.numbers[leading], kind="stable")
+        self.index, self.holders = self.numbers[leading][by_rank], owner[leading][by_rank]
+        self.marks = np.zeros(len(self.universe), np.int32)
+
+    def leading(self, size):
+        """How many of the rarest shingles of a set with ``size`` shingles any similar set must meet."""
+        return size + (-size * self.percent) // 100 + 1
 
     def similar(self, shingles: np.ndarray) -> np.ndarray:
         """Places (in order of size) of the sets that are similar enough to ``shingles``."""
         size = len(shingles)
-        low = np.searchsorted(self.sizes, size * self.percent / 100 - 1e-6)
-        high = np.searchsorted(self.sizes, size * 100 / self.percent + 1e-6, side="right")
-        if low == high:
-            return np.zeros(0, np.int64)
         at = np.searchsorted(self.universe, shingles).clip(max=len(self.universe) - 1)
-        at = at[self.universe[at] == shingles]
-        self.marks[at] = 1
-        begin = self.starts[low]
-        hits = np.add.reduceat(self.marks[self.numbers[begin:self.starts[high]]],
-                               self.starts[low:high] - begin)
-        self.marks[at] = 0
-        union = size + self.sizes[low:high] - hits
-        return low + np.nonzero(100 * hits >= self.percent * union)[0]
+        ranks = np.sort(self.ranks[at[self.universe[at] == shingles]])
+        first = ranks[:max(self.leading(size) - (size - len(ranks)), 0)]  # unknown shingles are rarest
+        begin, end = (np.searchsorted(self.index, first, side) for side in ("left", "right"))
+        near = np.unique(self.holders[_ranges(begin, end - begin)])
+        sizes = self.sizes[near]
+        fits = (100 * sizes >= size * self.percent) & (100 * size >= sizes * self.percent)
+        near, sizes = near[fits], sizes[fits]
+        if not len(near):
+            return near
+        self.marks[ranks] = 1
+        hits = np.add.reduceat(self.marks[self.numbers[_ranges(self.starts[near], sizes)]],
+                               np.cumsum(sizes) - sizes)
+        self.marks[ranks] = 0
+        return near[100 * hits >= self.percent * (size + sizes - hits)]
 
     def without(self, gone: np.ndarray) -> np.ndarray:
         """Drop the marked sets; returns the places that stay."""
@@ -192,9 +211,16 @@ class Block:
         self.numbers = self.numbers[np.repeat(~gone, self.sizes)]
         self.order, self.sizes = self.order[stay], self.sizes[stay]
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        held = ~gone[self.holders]
+        self.index, self.holders = self.index[held], (np.cumsum(~gone) - 1)[self.holders[held]]
         return stay
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def linked_clusters(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Cluster number of each set: sets are linked when 100 * intersection >= percent * union.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tessera.llm.near_dedup import drop_near_duplicates, linked_clusters, near_duplicates
+from tessera.llm.near_dedup import Block, drop_near_duplicates, linked_clusters, near_duplicates
 
 from .rows import documents, odd_texts, sentence
 
@@ -48,8 +48,20 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert {r.doc_id: r.component_id for r in found} == brute_components(dict(enumerate(texts, 1)), 2)
 
 
-def test_clusters_in_a_block_match_all_pairs():
-    random = np.random.default_rng(4)
+def test_documents_that_share_boilerplate_are_not_all_compared():
+    random = np.random.default_rng(6)
+    shared = np.arange(180, dtype=np.uint64)
+    sets = [np.union1d(shared, random.integers(200, 1 << 60, 120).astype(np.uint64)) for _ in range(3_000)]
+    sets += [np.union1d(s[5:], random.integers(200, 1 << 60, 5).astype(np.uint64)) for s in sets[:50]]
+    block = Block(sets, 80)
+    assert sum(np.isin(block.index, block.ranks[:180])) == 0  # no boilerplate among the indexed shingles
+    found = linked_clusters(sets, 80)
+    assert found[:3_000].tolist() == list(range(3_000)) and found[3_000:].tolist() == list(range(50))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_clusters_in_a_block_match_all_pairs(seed):
+    random = np.random.default_rng(seed)
     sets = [np.unique(random.integers(0, 40, random.integers(1, 40)).astype(np.uint64))
             for _ in range(80)]
     found = linked_clusters(sets, 60)
