@@ -2,14 +2,17 @@
 
 A page is read into blocks of text, each with its place in the element tree. Navigation, footers,
 forms, adverts, comments and the like are recognised by their elements and names. For the rest, a
-wrapper is induced for each host: all its pages are aligned by the labels that lead to a place in
-the tree, and places whose text is the same nearly everywhere are the host's template, not content.
+wrapper is induced for each host: the trees of all its pages are matched with the most common one, and
+nodes whose text is the same nearly everywhere are the host's template, not content.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import xxhash
@@ -47,10 +50,8 @@ CLOSED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # pages, or on all of a smaller host.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 5
-# Elements nested deeper than this count as part of the one at this depth when places are compared.
-MAX_DEPTH = 60
-# Templates of so many hosts are sent to every task; more are joined by host.
-BROADCAST_HOSTS = 20_000
+# Tables of hosts up to this size are sent to every task; larger ones are joined by host.
+BROADCAST_BYTES = 32_000_000
 
 
 @dataclass
@@ -60,11 +61,12 @@ class Element:
     noise: bool
     named: bool   # noise by nothing but names, its own or those around it
     inside: bool  # an article, or anything in one
+    node: int = 0  # its number in the tree, once it holds text
 
 
 @dataclass
 class Blocks(HTMLParser):
-    """Collects (path of labels, inside an article, text) for every block outside noise.
+    """Collects (tree node, inside an article, text) for every block outside noise.
 
     A main element counts whatever the elements around it are called; an article among such names, as
     in a list of comments or teasers, only if ``wrapped``. Text in forms counts only if ``formed``.
@@ -73,7 +75,8 @@ class Blocks(HTMLParser):
     wrapped: bool = False
     formed: bool = False
     left_out: bool = False  # an article was taken for noise by names alone
-    found: list[tuple[tuple[str, ...], bool, str]] = field(default_factory=list)
+    found: list[tuple[int, bool, str]] = field(default_factory=list)
+    nodes: dict[tuple[int, str], int] = field(default_factory=dict)  # (parent, label) to number, from 1 on
     open: list[Element] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
 
@@ -84,8 +87,17 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            path = tuple(e.label for e in self.open[:MAX_DEPTH])
-            self.found.append((path, bool(self.open) and self.open[-1].inside, text))
+            self.found.append((self.node(), bool(self.open) and self.open[-1].inside, text))
+
+    def node(self) -> int:
+        """The tree node of the innermost open element; siblings with the same label are one node."""
+        known = len(self.open)
+        while known and not self.open[known - 1].node:
+            known -= 1
+        node = self.open[known - 1].node if known else 0
+        for element in self.open[known:]:
+            node = element.node = self.nodes.setdefault((node, element.label), len(self.nodes) + 1)
+        return node
 
     def end_head(self) -> None:
         if self.open and self.open[-1].tag == "head":
@@ -153,24 +165,24 @@ class Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def read_blocks(html: str | None) -> list[tuple[tuple[str, ...], bool, str]]:
-    """The text blocks of a page in order; none for a null or empty page.
+def read_page(html: str | None) -> Blocks:
+    """The text blocks of a page in order, and its tree; neither for a null or empty page.
 
     If the only articles are in elements named like noise, they count if they hold most of the text. So
     does a form around most of the text of a page without an article.
     """
-    found = _read(html, wrapped=False)
-    if any(inside for _, inside, _ in found.found):
-        return found.found
-    if found.left_out:
-        again = _read(html, wrapped=True).found
-        if _length(b for b in again if b[1]) > _length(found.found):
+    page = _read(html)
+    if any(inside for _, inside, _ in page.found):
+        return page
+    if page.left_out:
+        again = _read(html, wrapped=True)
+        if _length(b for b in again.found if b[1]) > _length(page.found):
             return again
     if "<form" in (html or "").lower():
-        again = _read(html, formed=True).found
-        if _length(again) > 2 * _length(found.found):
+        again = _read(html, formed=True)
+        if _length(again.found) > 2 * _length(page.found):
             return again
-    return found.found
+    return page
 
 
 def _length(blocks) -> int:
@@ -186,122 +198,191 @@ def _read(html: str | None, wrapped: bool = False, formed: bool = False) -> Bloc
     return reader
 
 
-def page_tree(blocks) -> list:
-    """[label, text hash, text length, children] of a page; like siblings are one node."""
-    root: list = ["", "", 0, []]
-    texts: dict[int, tuple[list, xxhash.xxh3_64]] = {}
-    for path, _, text in blocks:
-        node = root
-        for label in path:
-            node = next((c for c in node[3] if c[0] == label), None) or _grown(node, label)
-        digest = texts.setdefault(id(node), (node, xxhash.xxh3_64()))[1]
-        digest.update(text + "\n")
-        node[2] += len(text)
-    for node, digest in texts.values():
-        node[1] = digest.hexdigest()
-    return root
-
-
-def _grown(node: list, label: str) -> list:
-    node[3].append([label, "", 0, []])
-    return node[3][-1]
-
-
-def match_trees(a: list, b: list) -> tuple[int, list]:
-    """Simple tree matching: size of the largest order-preserving match, and its node pairs."""
-    if a[0] != b[0]:
-        return 0, []
-    labels = {c[0] for c in a[3]} & {c[0] for c in b[3]}
-    ours, theirs = ([c for c in node[3] if c[0] in labels] for node in (a, b))
-    rows = [[(0, [])] * (len(theirs) + 1)]
-    for left in ours:
-        row = [(0, [])]
-        for j, right in enumerate(theirs):
-            best = max(rows[-1][j + 1], row[-1], key=lambda m: m[0])
-            size, pairs = match_trees(left, right)
-            if size and rows[-1][j][0] + size > best[0]:
-                best = (rows[-1][j][0] + size, rows[-1][j][1] + pairs)
-            row.append(best)
+class Tree:
+    """The elements of a page that hold text: label and children of each node; node 0 is the page."""
+
+    def __init__(self, nodes: Iterable[tuple[int, str]]):
+        self.parents, self.labels = [0], [""]
+        self.children: list[dict[str, int]] = [{}]
+        for parent, label in nodes:
+            self.children[parent][label] = len(self.labels)
+            self.parents.append(parent)
+            self.labels.append(label)
+            self.children.append({})
+        self.tags = [label.split(".")[0] for label in self.labels]
+
+    def __str__(self) -> str:
+        return "\n".join(f"{p} {label}" for p, label in zip(self.parents[1:], self.labels[1:]))
+
+    @staticmethod
+    @lru_cache(maxsize=256)
+    def parse(written: str) -> Tree:
+        lines = (line.split(" ") for line in written.splitlines())
+        return Tree((int(parent), label) for parent, label in lines)
+
+
+def match_children(a: Tree, ours: list[int], b: Tree, theirs: list[int]) -> list[tuple[int, int]]:
+    """Simple tree matching of two rows of siblings: the pairs, in order and of equal tags, whose subtrees
+    have the most nodes in common."""
+    pairs = [(i, j) for i in ours for j in theirs if a.tags[i] == b.tags[j]]
+    for i, j in pairs:  # grows while it is read: parents come before their children
+        pairs += [(x, y) for x in a.children[i].values() for y in b.children[j].values() if a.tags[x] == b.tags[y]]
+    sizes: dict[tuple[int, int], int] = {}
+    for i, j in reversed(pairs):
+        below = _common(list(a.children[i].values()), list(b.children[j].values()), sizes)
+        sizes[i, j] = 1 + below[-1][-1]
+    rows, found = _common(ours, theirs, sizes), []
+    i, j = len(ours), len(theirs)
+    while i and j:
+        if rows[i][j] == rows[i - 1][j]:
+            i -= 1
+        elif rows[i][j] == rows[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append((ours[i], theirs[j]))
+    return found[::-1]
+
+
+def _common(ours: list[int], theirs: list[int], sizes: dict[tuple[int, int], int]) -> list[list[int]]:
+    """For all beginnings of both rows, the most nodes that pairs in order can have in common."""
+    rows = [[0] * (len(theirs) + 1)]
+    for i in ours:
+        above, row = rows[-1], [0]
+        for at, j in enumerate(theirs):
+            size = sizes.get((i, j), 0)
+            row.append(max(above[at + 1], row[-1], above[at] + size if size else 0))
         rows.append(row)
-    size, pairs = rows[-1][-1]
-    return size + 1, [(a, b), *pairs]
+    return rows
 
 
-def place_texts(blocks) -> dict[tuple[str, ...], tuple[int, int]]:
-    """For each place of a page, a number for its text there and the text's length."""
-    found: dict[tuple[str, ...], tuple[xxhash.xxh3_64, int]] = {}
-    for path, _, text in blocks:
-        digest, size = found.get(path) or (xxhash.xxh3_64(" ".join(path) + "\n"), 0)
-        digest.update(text + "\n")
-        found[path] = digest, size + len(text)
-    return {path: (_signed(digest), size) for path, (digest, size) in found.items()}
+def align(tree: Tree, reference: Tree) -> list[int | None]:
+    """For each node of ``tree`` its partner in ``reference``, or None.
+
+    Siblings with the same label are partners. The others are matched by their tags and subtrees, so
+    that class names which differ by page do not keep a template apart.
+    """
+    partner: list[int | None] = [None] * len(tree.labels)
+    partner[0] = 0
+    for node in range(len(tree.labels)):  # parents come before their children
+        if partner[node] is None:
+            continue
+        own, other = tree.children[node], reference.children[partner[node]]
+        for label in own.keys() & other.keys():
+            partner[own[label]] = other[label]
+        rest = [[n for label, n in row.items() if label not in not_in] for row, not_in in ((own, other), (other, own))]
+        if all(rest):
+            for mine, theirs in match_children(tree, rest[0], reference, rest[1]):
+                partner[mine] = theirs
+    return partner
+
+
+def node_texts(page: Blocks, reference: str) -> dict[int, list[tuple[int, int]]]:
+    """For each node with text, two (place, text) pairs of hashes: by its place, and by place and label.
+
+    The place is the partner in the host's reference tree, or the labels that lead there from the
+    closest node that has one.
+    """
+    tree, digests = Tree(page.nodes), {}
+    for node, _, text in page.found:
+        digests.setdefault(node, xxhash.xxh3_64()).update(text + "\n")
+    places: list[int] = []
+    for node, partner in enumerate(align(tree, Tree.parse(reference))):
+        places.append(_signed(xxhash.xxh3_64(f"{places[tree.parents[node]]} {tree.labels[node]}"))
+                      if partner is None else partner)
+    found = {}
+    for node, digest in digests.items():
+        keys = (str(places[node]), f"{places[node]} {tree.labels[node]}")
+        found[node] = [(_signed(xxhash.xxh3_64(key)), _signed(xxhash.xxh3_64(f"{key} {digest.hexdigest()}")))
+                       for key in keys]
+    return found
 
 
 def _signed(digest: xxhash.xxh3_64) -> int:
     return int.from_bytes(digest.digest(), "big", signed=True)
 
 
-def main_text(html: str | None, constant: list[int] | None) -> str:
+def main_text(html: str | None, reference: str | None = None, constant: list[int] | None = None) -> str:
     """The content blocks of a page, joined by empty lines.
 
-    If a page marks an article, only what is inside counts.
+    If a page marks an article, only what is inside counts. ``constant`` holds the texts of the host's
+    template, at their places in the ``reference`` tree.
     """
-    blocks = read_blocks(html)
-    if any(inside for _, inside, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
+    page = read_page(html)
+    if any(inside for _, inside, _ in page.found):
+        page.found = [b for b in page.found if b[1]]
     if constant:
-        fixed, places = set(constant), place_texts(blocks)
-        flowing = lambda path: all(p.split(".")[0] in FLOW for p in _below_article(path))
-        blocks = [b for b in blocks
-                  if places[b[0]][0] not in fixed or (b[1] and flowing(b[0]))]
-    return "\n\n".join(text for _, _, text in blocks)
+        fixed, texts, flowing = set(constant), node_texts(page, reference or ""), _flowing(page)
+        page.found = [b for b in page.found if (b[1] and flowing[b[0]])
+                      or not any(text in fixed for _, text in texts[b[0]])]
+    return "\n\n".join(text for _, _, text in page.found)
 
 
-def _below_article(path: tuple[str, ...]) -> tuple[str, ...]:
-    last = max((i for i, p in enumerate(path) if re.match(r"article|main|.*\.(main|articlebody)\b", p)),
-               default=-1)
-    return path[last + 1:]
+def _flowing(page: Blocks) -> list[bool]:
+    """For each node whether only elements of running text lie between it and the article around it."""
+    found = [True]
+    for parent, label in page.nodes:
+        article = re.match(r"article|main|.*\.(main|articlebody)\b", label)
+        found.append(bool(article) or (found[parent] and label.split(".")[0] in FLOW))
+    return found
 
 
 def with_hosts(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     """``pages`` with the columns of ``hosts``, null for hosts that are not there."""
     hosts = materialize(hosts)
-    return pages.join(F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts, "host", "left")
+    size = hosts.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return pages.join(F.broadcast(hosts) if size <= BROADCAST_BYTES else hosts, "host", "left")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, constant) for every host of ``pages`` (host, html) that has a template, from all its pages.
+    """(host, reference, constant) for every host of ``pages`` (host, html) that has a template.
 
+    The reference is the most common tree among the host's pages; all of them are matched with it.
     Pages with the same longest text are copies of each other and say nothing about a template. Texts
     that most other pages of the host hold too, such as terms of use, are no sign of a copy.
     """
-    def start():
-        def read(pages_):
-            found = [place_texts(read_blocks(html)) for html in pages_]
-            return [[[_signed(xxhash.xxh3_64(" ".join(path))) for path in page] for page in found],
-                    [[text for text, _ in page.values()] for page in found],
-                    [[size for _, size in page.values()] for page in found]]
-        return read
+    def read():
+        return lambda pages_: [[str(Tree(read_page(html).nodes)) for html in pages_]]
+
+    def match():
+        def run(pages_, references):
+            found = []
+            for html, reference in zip(pages_, references):
+                page, sizes = read_page(html), Counter()
+                for node, _, text in page.found:
+                    sizes[node] += len(text)
+                # a text counts once, by its place, where the longest one is sought
+                found.append([(*pair, size) for node, pairs in node_texts(page, reference).items()
+                              for pair, size in zip(pairs, (sizes[node], 0))])
+            return [[[row[i] for row in rows] for rows in found] for i in range(3)]
+        return run
 
     fields = {name: "array<bigint>" for name in ("places", "texts", "sizes")}
-    read = materialize(append_columns(pages.where("host != ''").select("host", "html"), ["html"], fields, start)
-                       .where("size(texts) > 0").select("host", *fields))
-    sizes = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where("pages > 1")
-    read = with_hosts(read, sizes).where("pages > 1")
-    common = (read.select("host", "pages", F.explode("texts").alias("text"))
+    hosted = pages.where("host != ''").select("host", "html")
+    trees = (append_columns(hosted, ["html"], {"tree": "string"}, read).where("tree != ''")
+             .groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n")))
+    hosts = materialize(trees.groupBy("host").agg(
+        F.sum("n").alias("pages"), F.min_by("tree", F.struct(-F.col("n"), F.length("tree"), "tree")).alias("reference"))
+        .where("pages > 1"))
+    read_all = materialize(
+        append_columns(with_hosts(hosted, hosts).where("pages > 1"), ["html", "reference"], fields, match)
+        .where("size(texts) > 0").select("host", "pages", *fields))
+    common = (read_all.select("host", "pages", F.explode("texts").alias("text"))
               .groupBy("host", "pages", "text").agg(F.count(F.lit(1)).alias("n"))
               .where("n - 2 > (pages - 2) / 2").groupBy("host").agg(F.collect_list("text").alias("common")))
     own = F.expr("array_max(filter(arrays_zip(sizes, texts), "
                  "t -> common IS NULL OR NOT array_contains(common, t.texts))).texts")
-    return (with_hosts(read, common).withColumn("own", own)
-            .select("host", "pages", "own", F.explode(F.arrays_zip("places", "texts")).alias("at"))
-            .groupBy("host", "pages", F.col("at.places").alias("place"), F.col("at.texts").alias("text"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
-            .groupBy("host", "pages", "place")
-            .agg(F.sum("n").alias("total"), F.max(F.struct("n", "text", "low", "high")).alias("top"))
-            .where((F.col("top.n") >= TEMPLATE_SHARE * F.col("total")) & F.expr("top.low != top.high")
-                   & (F.col("top.n") >= F.least("pages", F.lit(TEMPLATE_PAGES))))
-            .groupBy("host").agg(F.collect_list("top.text").alias("constant")))
+    constant = (
+        with_hosts(read_all, common).withColumn("own", own)
+        .select("host", "pages", "own", F.explode(F.arrays_zip("places", "texts")).alias("at"))
+        .groupBy("host", "pages", F.col("at.places").alias("place"), F.col("at.texts").alias("text"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
+        .groupBy("host", "pages", "place")
+        .agg(F.sum("n").alias("total"), F.max(F.struct("n", "text", "low", "high")).alias("top"))
+        .where((F.col("top.n") >= TEMPLATE_SHARE * F.col("total")) & F.expr("top.low != top.high")
+               & (F.col("top.n") >= F.least("pages", F.lit(TEMPLATE_PAGES))))
+        .groupBy("host").agg(F.collect_list("top.text").alias("constant")))
+    return constant.join(hosts.select("host", "reference"), "host")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -315,10 +396,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     both = with_hosts(hosted, host_templates(hosted))
 
     def start():
-        def run(pages_, constants):
-            texts = [main_text(html, constant) for html, constant in zip(pages_, constants)]
+        def run(*columns):
+            texts = [main_text(*page) for page in zip(*columns)]
             return [texts, [len(t) for t in texts]]
         return run
 
-    return (append_columns(both, ["html", "constant"], {"text": "string", "n_chars": "bigint"}, start)
+    return (append_columns(both, ["html", "reference", "constant"], {"text": "string", "n_chars": "bigint"}, start)
             .select("page_id", "url", "text", "n_chars"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import json
+import random
 import re
 
-from tessera.llm.html_text import (
-    MAX_DEPTH, extract_text, main_text, match_trees, page_tree, read_blocks)
+import pytest
+
+from tessera.llm.html_text import Tree, align, extract_text, main_text, match_children, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head>
 <body class="home"><header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav>
@@ -19,9 +20,9 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 
 
 def test_article_without_what_surrounds_it():
-    assert main_text(PAGE, None) == "Title & more\n\nFirst line. Next <b>\n\nSecond\n\none\n\ntwo"
-    assert main_text(None, None) == main_text("", None) == main_text("<p> </p>", None) == ""
-    assert main_text("just text &eacute;", None) == "just text é"
+    assert main_text(PAGE) == "Title & more\n\nFirst line. Next <b>\n\nSecond\n\none\n\ntwo"
+    assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
+    assert main_text("just text &eacute;") == "just text é"
 
 
 def test_names_like_noise_do_not_hide_an_article():
@@ -31,24 +32,24 @@ def test_names_like_noise_do_not_hide_an_article():
         for around in ("content-sidebar-wrap", "content"):
             html = (f"<body><div class='{around}'><{tag} class='has-sidebar'>{article}</{tag}>"
                     "<div class='sidebar'>More</div></div><p>End</p></body>")
-            assert main_text(html, None) == "Impact\n\nOthers"
+            assert main_text(html) == "Impact\n\nOthers"
     story = "<div>A story without any markup</div>"
-    assert main_text(story + "<div class='comments'><article>Nice!</article></div>", None) == story[5:-6]
+    assert main_text(story + "<div class='comments'><article>Nice!</article></div>") == story[5:-6]
 
 
 def test_a_head_without_end_hides_nothing():
     for begin in ("<html><head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<head>"):
         for story in ("<article><p>Story</p></article>", "<div>Story</div>", "Story"):
-            assert main_text(begin + story, None) == "Story"
-    assert main_text("<head><title>T</title><style>p{}</style>\n</head><p>Story", None) == "Story"
+            assert main_text(begin + story) == "Story"
+    assert main_text("<head><title>T</title><style>p{}</style>\n</head><p>Story") == "Story"
 
 
 def test_a_form_around_the_page_counts_and_others_do_not():
     parts = "<label>Name</label><select><option>One</select><button>Send</button>"
     page_wide = f"<body><div>Top</div><form id='page'><div>A story of many words</div>{parts}<p>Its end</p></form>"
-    assert main_text(page_wide, None) == "Top\n\nA story of many words\n\nIts end"
+    assert main_text(page_wide) == "Top\n\nA story of many words\n\nIts end"
     for story in ("<div>A story of many words</div>", "<article>Short</article>"):
-        assert main_text(f"{story}<form><p>Write to us now</p>{parts}</form>", None) == re.sub("<.*?>", "", story)
+        assert main_text(f"{story}<form><p>Write to us now</p>{parts}</form>") == re.sub("<.*?>", "", story)
 
 
 def test_body_names_that_differ_by_page_do_not_hide_a_template(spark):
@@ -60,11 +61,47 @@ def test_body_names_that_differ_by_page_do_not_hide_a_template(spark):
 
 
 def test_broken_and_deep_markup_keeps_its_text():
-    assert main_text("<![if odd]>a<![endif]-->b<![odd [<p>c", None) == "abc"
-    deep = read_blocks("<div>a" * 3_000)
-    assert [text for _, _, text in deep] == ["a"] * 3_000
-    tree = page_tree(deep)
-    assert match_trees(tree, json.loads(json.dumps(tree)))[0] == MAX_DEPTH + 1
+    assert main_text("<![if odd]>a<![endif]-->b<![odd [<p>c") == "abc"
+    deep = read_page("<div>a" * 3_000)
+    assert [text for _, _, text in deep.found] == ["a"] * 3_000
+    tree = Tree(deep.nodes)
+    assert align(tree, Tree.parse(str(tree))) == list(range(3_001))
+    renamed = Tree((parent, "div.other") for parent, _ in deep.nodes)
+    assert align(renamed, tree) == list(range(3_001))
+
+
+def brute_match(a: Tree, ours: tuple, b: Tree, theirs: tuple) -> int:
+    """Most nodes that two rows of siblings have in common, by trying every choice."""
+    if not ours or not theirs:
+        return 0
+    best = max(brute_match(a, ours[1:], b, theirs), brute_match(a, ours, b, theirs[1:]))
+    if a.tags[ours[0]] == b.tags[theirs[0]]:
+        below = brute_match(a, tuple(a.children[ours[0]].values()), b, tuple(b.children[theirs[0]].values()))
+        best = max(best, 1 + below + brute_match(a, ours[1:], b, theirs[1:]))
+    return best
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_matching_trees_finds_the_most_common_nodes(seed):
+    pick = random.Random(seed)
+    a, b = (Tree((pick.randrange(n + 1) // 2, f"{pick.choice(['div', 'p', 'ul'])}.{n}") for n in range(9))
+            for _ in range(2))
+    top = [tuple(tree.children[0].values()) for tree in (a, b)]
+    pairs = match_children(a, list(top[0]), b, list(top[1]))
+    assert pairs == sorted(pairs) and all(a.tags[i] == b.tags[j] for i, j in pairs)
+    below = [brute_match(a, tuple(a.children[i].values()), b, tuple(b.children[j].values())) for i, j in pairs]
+    assert len(pairs) + sum(below) == brute_match(a, top[0], b, top[1])
+
+
+def test_names_that_differ_by_page_do_not_hide_a_template(spark):
+    rows = []
+    for i in range(20):  # made-up pages
+        name = f"story-{chr(97 + i)}"
+        rows.append((i, "http://shop.example/", page(i).replace("class='", f"class='{name} ").replace(
+            "<body>", f"<body><div class='{name}'>")))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert found == {i: f"Story {i} begins\n\nand goes on {i}" for i in range(20)}
 
 
 def page(i: int) -> str:
