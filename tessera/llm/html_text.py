@@ -9,7 +9,6 @@ nodes whose text is the same nearly everywhere are the host's template, not cont
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -277,25 +276,32 @@ def align(tree: Tree, reference: Tree) -> list[int | None]:
     return partner
 
 
-def node_texts(page: Blocks, reference: str) -> dict[int, list[tuple[int, int]]]:
-    """For each node with text, two (place, text) pairs of hashes: by its place, and by place and label.
+@lru_cache(maxsize=256)
+def node_places(tree: str, reference: str) -> list[tuple[str, str]]:
+    """For each node of a tree its place in the host's reference tree, alone and with its label.
 
-    The place is the partner in the host's reference tree, or the labels that lead there from the
-    closest node that has one.
+    A node without a partner there is placed by the labels that lead to it from the closest one with one.
     """
-    tree, digests = Tree(page.nodes), {}
-    for node, _, text in page.found:
-        digests.setdefault(node, xxhash.xxh3_64()).update(text + "\n")
-    places: list[int] = []
-    for node, partner in enumerate(align(tree, Tree.parse(reference))):
-        places.append(_signed(xxhash.xxh3_64(f"{places[tree.parents[node]]} {tree.labels[node]}"))
+    own, places = Tree.parse(tree), []
+    for node, partner in enumerate(align(own, Tree.parse(reference))):
+        places.append(_signed(xxhash.xxh3_64(f"{places[own.parents[node]]} {own.labels[node]}"))
                       if partner is None else partner)
-    found = {}
-    for node, digest in digests.items():
-        keys = (str(places[node]), f"{places[node]} {tree.labels[node]}")
-        found[node] = [(_signed(xxhash.xxh3_64(key)), _signed(xxhash.xxh3_64(f"{key} {digest.hexdigest()}")))
-                       for key in keys]
-    return found
+    return [(str(place), f"{place} {label}") for place, label in zip(places, own.labels)]
+
+
+def node_texts(page: Blocks) -> dict[int, tuple[int, int]]:
+    """For each node with text, a number for its text and the text's length."""
+    found: dict[int, tuple[xxhash.xxh3_64, int]] = {}
+    for node, _, text in page.found:
+        digest, size = found.get(node) or (xxhash.xxh3_64(), 0)
+        digest.update(text + "\n")
+        found[node] = digest, size + len(text)
+    return {node: (_signed(digest), size) for node, (digest, size) in found.items()}
+
+
+def placed(key: str, text: int) -> int:
+    """A number for a text at a place."""
+    return _signed(xxhash.xxh3_64(f"{key} {text}"))
 
 
 def _signed(digest: xxhash.xxh3_64) -> int:
@@ -312,9 +318,11 @@ def main_text(html: str | None, reference: str | None = None, constant: list[int
     if any(inside for _, inside, _ in page.found):
         page.found = [b for b in page.found if b[1]]
     if constant:
-        fixed, texts, flowing = set(constant), node_texts(page, reference or ""), _flowing(page)
-        page.found = [b for b in page.found if (b[1] and flowing[b[0]])
-                      or not any(text in fixed for _, text in texts[b[0]])]
+        fixed, flowing = set(constant), _flowing(page)
+        places = node_places(str(Tree(page.nodes)), reference or "")
+        template = {node for node, (text, _) in node_texts(page).items()
+                    if any(placed(key, text) in fixed for key in places[node])}
+        page.found = [b for b in page.found if (b[1] and flowing[b[0]]) or b[0] not in template]
     return "\n\n".join(text for _, _, text in page.found)
 
 
@@ -342,31 +350,39 @@ def host_templates(pages: DataFrame) -> DataFrame:
     that most other pages of the host hold too, such as terms of use, are no sign of a copy.
     """
     def read():
-        return lambda pages_: [[str(Tree(read_page(html).nodes)) for html in pages_]]
+        def run(pages_):
+            found = [read_page(html) for html in pages_]
+            texts = [node_texts(page) for page in found]
+            return [[str(Tree(page.nodes)) for page in found], [list(page) for page in texts],
+                    [[text for text, _ in page.values()] for page in texts],
+                    [[size for _, size in page.values()] for page in texts]]
+        return run
 
     def match():
-        def run(pages_, references):
+        def run(*columns):
             found = []
-            for html, reference in zip(pages_, references):
-                page, sizes = read_page(html), Counter()
-                for node, _, text in page.found:
-                    sizes[node] += len(text)
-                # a text counts once, by its place, where the longest one is sought
-                found.append([(*pair, size) for node, pairs in node_texts(page, reference).items()
-                              for pair, size in zip(pairs, (sizes[node], 0))])
+            for tree, reference, nodes, texts, sizes in zip(*columns):
+                places = node_places(tree, reference)
+                # a text has its length only by its place, so that it counts once where the longest is sought
+                found.append([(_signed(xxhash.xxh3_64(key)), placed(key, text), length)
+                              for node, text, size in zip(nodes, texts, sizes)
+                              for key, length in zip(places[node], (size, 0))])
             return [[[row[i] for row in rows] for rows in found] for i in range(3)]
         return run
 
     fields = {name: "array<bigint>" for name in ("places", "texts", "sizes")}
-    hosted = pages.where("host != ''").select("host", "html")
-    trees = (append_columns(hosted, ["html"], {"tree": "string"}, read).where("tree != ''")
-             .groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n")))
-    hosts = materialize(trees.groupBy("host").agg(
-        F.sum("n").alias("pages"), F.min_by("tree", F.struct(-F.col("n"), F.length("tree"), "tree")).alias("reference"))
+    trees = materialize(
+        append_columns(pages.where("host != ''").select("host", "html"), ["html"],
+                       {"tree": "string", "nodes": "array<int>", "texts": "array<bigint>", "sizes": "array<bigint>"},
+                       read).where("size(texts) > 0").drop("html"))
+    hosts = materialize(
+        trees.groupBy("host", "tree").agg(F.count(F.lit(1)).alias("n")).groupBy("host").agg(
+            F.sum("n").alias("pages"),
+            F.min_by("tree", F.struct(-F.col("n"), F.length("tree"), "tree")).alias("reference"))
         .where("pages > 1"))
     read_all = materialize(
-        append_columns(with_hosts(hosted, hosts).where("pages > 1"), ["html", "reference"], fields, match)
-        .where("size(texts) > 0").select("host", "pages", *fields))
+        append_columns(with_hosts(trees, hosts).where("pages > 1"), ["tree", "reference", "nodes", "texts", "sizes"],
+                       fields, match).select("host", "pages", *fields))
     common = (read_all.select("host", "pages", F.explode("texts").alias("text"))
               .groupBy("host", "pages", "text").agg(F.count(F.lit(1)).alias("n"))
               .where("n - 2 > (pages - 2) / 2").groupBy("host").agg(F.collect_list("text").alias("common")))
