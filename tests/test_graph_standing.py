@@ -10,6 +10,7 @@ import pytest
 
 from tessera.operators.communities import friend_communities
 from tessera.operators.standing import core_numbers, influence
+from tessera.session import stored
 
 
 def planted(seed: int) -> list[tuple[int, int]]:
@@ -64,3 +65,12 @@ def test_communities_are_the_planted_groups(spark, graph):
 def test_graphs_without_friendships(spark, graph):
     nobody = graph[1].limit(0)
     assert influence(nobody).count() == core_numbers(nobody).count() == friend_communities(nobody).count() == 0
+
+
+def test_repeated_joins_keep_true_sizes(spark, graph):
+    size = lambda df: df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    table = other = graph[1]
+    for _ in range(12):
+        table = stored(table.join(other, ["user_a", "user_b"]))
+        other = table
+    assert table.count() == len(graph[0]) and size(table) < 1_000_000
