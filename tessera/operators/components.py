@@ -17,7 +17,7 @@ root, never a ``hi``) joined to every other member. The loop stops when no verte
 Each round is one partial ``min`` aggregate per vertex and one join of the edges with that
 one-row-per-vertex table. A hub is a hot key only on the edge side of the join, which adaptive
 execution's skew-join handling splits; no vertex's neighbours are ever gathered into one task.
-The edge set is checkpointed once per round (the large-star result feeds the small-star's
+The edge set is stored once per round (the large-star result feeds the small-star's
 aggregate and join through one reused shuffle), so lineage stays one round long and a lost
 executor recomputes at most one round.
 """
@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import stored
 from .graph import friendships, graph_ids
 
 MAX_ROUNDS = 1000
@@ -75,11 +75,11 @@ def component_edges(friends: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     ``RuntimeError`` rather than return a partial result if ``max_rounds`` rounds do not
     reach the star state (the bound is far above the O(log^2 n) the method needs).
     """
-    edges = materialize(friends.select(F.col("user_a").alias("lo"), F.col("user_b").alias("hi")))
+    edges = stored(friends.select(F.col("user_a").alias("lo"), F.col("user_b").alias("hi")))
     for _ in range(max_rounds):
         if _is_star_forest(edges):
             return edges
-        edges = materialize(small_star(large_star(edges)))
+        edges = stored(small_star(large_star(edges)))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
