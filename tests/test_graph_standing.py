@@ -10,7 +10,7 @@ import pytest
 
 from tessera.operators.communities import friend_communities
 from tessera.operators.standing import core_numbers, influence
-from tessera.session import stored
+from tessera.session import kept_by, stored
 
 
 def planted(seed: int) -> list[tuple[int, int]]:
@@ -74,3 +74,11 @@ def test_repeated_joins_keep_true_sizes(spark, graph):
         table = stored(table.join(other, ["user_a", "user_b"]))
         other = table
     assert table.count() == len(graph[0]) and size(table) < 1_000_000
+
+
+def test_joins_on_a_kept_table_move_only_the_other(spark):
+    kept = kept_by(spark.range(1000).selectExpr("id % 50 AS k", "id AS v"), "k")
+    joined = kept.join(spark.range(50).withColumnRenamed("id", "k").hint("merge"), "k")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and joined.count() == 1000
+    kept.unpersist()
