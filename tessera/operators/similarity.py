@@ -6,10 +6,13 @@ But few common raters cannot make up a long vector: with n raters and ratings up
 most ``R * sqrt(n) / length`` in similarity to a longer one. So each movie only meets movies of a size
 that could still enter its list:
 
-1. Raters with few ratings suggest some partners cheaply. Their exact similarities give each movie a
-   similarity that its list reaches in any case.
+1. Raters with few ratings show a part of each similarity cheaply. As ratings are positive, the whole is
+   never less, so these parts give each movie a similarity that its list reaches in any case.
 2. Movies are divided into levels by their number of raters. The bound above tells which levels can reach
-   that similarity, and a movie is joined with its raters' other ratings on those levels only.
+   that similarity, and a movie only meets its raters' other ratings on those levels.
+
+Pairs are by far the largest table. They never move between executors: each rating takes its rater's list of
+other ratings to the task that holds the movie, and pairs are formed, summed and ranked there.
 """
 
 from __future__ import annotations
@@ -17,45 +20,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, partition_count
 from .topk import take_per_group
 
-SMALL_RATER = 32   # raters with at most this many ratings suggest the first partners
-SLACK = 1 - 1e-9   # allows for rounding where squared similarities are compared
+SMALL_RATER = 32            # raters with at most this many ratings give the first bound
+TASK_PAIRS = 2_000_000      # pairs that a task sums up on average, at most: they fit in its memory
+SLACK = 1 - 1e-9            # allows for rounding where squared similarities are compared
 
 
 def _dot(pairs: DataFrame) -> DataFrame:
-    """(movie_id, similar_id, dot, n_common) over the common ratings in ``pairs``."""
+    """(movie_id, similar_id, dot, n_common, other_squares) over the common ratings in ``pairs``."""
     return pairs.groupBy("movie_id", "similar_id").agg(
-        F.sum(F.col("rating") * F.col("other_rating")).alias("dot"), F.count(F.lit(1)).alias("n_common"))
-
-
-def _squared(pairs: DataFrame, movies: DataFrame) -> DataFrame:
-    """``pairs`` with ``square``, the squared similarity times the first movie's squared length.
-
-    For whole ratings both terms are whole numbers, so equal similarities compare as equal.
-    """
-    other = movies.select(F.col("movie_id").alias("similar_id"), F.col("squares").alias("other_squares"))
-    return pairs.join(other, "similar_id").withColumn("square", F.col("dot") * F.col("dot") / F.col("other_squares"))
+        F.sum(F.col("rating") * F.col("other_rating")).alias("dot"), F.count(F.lit(1)).alias("n_common"),
+        F.max("other_squares").alias("other_squares"))
 
 
-def reached_similarity(ratings: DataFrame, movies: DataFrame, k: int, small: int = SMALL_RATER) -> DataFrame:
-    """(movie_id, reached): a ``square`` that at least ``k`` partners of the movie reach.
+def _most_similar(searching: DataFrame, raters: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best partners of each movie among its ``raters``' ratings on its ``open`` levels.
 
-    Partners that share the most with it among small raters are compared in full. A movie with fewer than
-    ``k`` such partners has no row.
+    ``square`` is the squared similarity times the movie's own squared length. For whole ratings both terms
+    are whole numbers, so equal similarities compare as equal.
     """
-    few = ratings.groupBy("user_id").count().where(F.col("count") <= small).select("user_id")
-    light = ratings.join(few, "user_id", "left_semi")
-    partner = light.select("user_id", F.col("movie_id").alias("similar_id"), F.col("rating").alias("other_rating"))
-    met = light.join(partner, "user_id").where(F.col("movie_id") != F.col("similar_id"))
-    chosen = take_per_group(_squared(_dot(met), movies), "movie_id",
-                            [F.desc("square"), F.asc("similar_id")], k).select("movie_id", "similar_id")
-    other = ratings.select("user_id", F.col("movie_id").alias("similar_id"), F.col("rating").alias("other_rating"))
-    full = _dot(chosen.join(ratings, "movie_id").join(other, ["user_id", "similar_id"]))
-    return (_squared(full, movies).groupBy("movie_id")
-            .agg(F.min("square").alias("reached"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") == k).drop("n"))
+    n_pairs = raters.agg(F.sum(F.size("rated").cast("long") * F.size("rated"))).first()[0] or 0
+    tasks = max(partition_count(raters.sparkSession), -(-n_pairs // TASK_PAIRS))
+    others = F.filter("rated", lambda other: F.array_contains("open", other["level"])
+                      & (other["movie_id"] != F.col("movie_id")))
+    lists = (searching.join(raters, "user_id").select("movie_id", "rating", others.alias("others"))
+             .select("movie_id", "rating", F.col("others.movie_id").alias("similar_id"),
+                     F.col("others.rating").alias("other_rating"), F.col("others.squares").alias("other_squares"))
+             .repartition(tasks, "movie_id"))
+    pairs = lists.select("movie_id", "rating", F.inline(F.arrays_zip("similar_id", "other_rating", "other_squares")))
+    squared = _dot(pairs).withColumn("square", F.col("dot") * F.col("dot") / F.col("other_squares"))
+    return take_per_group(squared, "movie_id", [F.desc("square"), F.asc("similar_id")], k, "rank")
 
 
 def similar_movies(current: DataFrame, k: int = 10, small: int = SMALL_RATER) -> DataFrame:
@@ -72,7 +68,13 @@ def similar_movies(current: DataFrame, k: int = 10, small: int = SMALL_RATER) ->
     # at most 64 levels, since counts are 64-bit numbers
     levels = movies.groupBy("level").agg(F.max("n").alias("n"), F.min("squares").alias("squares"),
                                          F.max("highest").alias("highest")).collect()
-    reached = reached_similarity(ratings, movies, k, small)
+    raters = materialize(ratings.where("user_id IS NOT NULL")
+                         .join(movies.select("movie_id", "level", "squares"), "movie_id").groupBy("user_id")
+                         .agg(F.collect_list(F.struct("movie_id", "rating", "squares", "level")).alias("rated")))
+    every = F.array(*(F.lit(level.level) for level in levels)).cast("array<int>")
+    part = _most_similar(ratings.withColumn("open", every), raters.where(F.size("rated") <= small), k)
+    reached = (part.groupBy("movie_id").agg(F.min("square").alias("reached"), F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") == k).drop("n"))
     known = (movies.join(reached, "movie_id", "left")
              .withColumn("least", F.coalesce("reached", F.lit(0.0)) * SLACK))
     # dot^2 <= n * highest^2 * squares, with the count and highest rating of one movie and the squares of
@@ -80,13 +82,9 @@ def similar_movies(current: DataFrame, k: int = 10, small: int = SMALL_RATER) ->
     open_levels = F.array_compact(F.array(*(
         F.when((F.col("least") * level.squares <= F.col("squares") * F.col("n") * level.highest ** 2)
                & (F.col("least") <= level.n * F.col("highest") * F.col("highest")),
-               F.lit(level.level)) for level in levels))) if levels else F.array().cast("array<int>")
-    searching = (ratings.join(known.select("movie_id", open_levels.alias("open")), "movie_id")
-                 .select("user_id", "movie_id", "rating", F.explode("open").alias("level")))
-    found = ratings.join(movies.select("movie_id", "level"), "movie_id").select(
-        "user_id", "level", F.col("movie_id").alias("similar_id"), F.col("rating").alias("other_rating"))
-    pairs = _dot(searching.join(found, ["user_id", "level"]).where(F.col("movie_id") != F.col("similar_id")))
-    best = take_per_group(_squared(pairs, movies), "movie_id", [F.desc("square"), F.asc("similar_id")], k, "rank")
+               F.lit(level.level)) for level in levels))) if levels else every
+    searching = ratings.join(known.select("movie_id", open_levels.alias("open")), "movie_id")
+    best = _most_similar(searching, raters, k)
     length = F.sqrt(F.col("squares") * F.col("other_squares"))
     return best.join(movies.select("movie_id", "squares"), "movie_id").select(
         "movie_id", "rank", "similar_id", (F.col("dot") / length).alias("similarity"), "n_common")

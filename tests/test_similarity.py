@@ -24,6 +24,14 @@ def test_popular_movies_are_not_paired_with_every_small_one(spark, monkeypatch):
     assert compared[-1] == 0
 
 
+def test_pairs_of_movies_do_not_move(spark):
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(30) for m in range(40) if (u + m) % 3]
+    found = similarity.similar_movies(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "similar_id" in line.split("ENSURE")[0]]
+    assert "similar_id" in plan and not moved and found.count() == 120
+
+
 def test_no_ratings_and_lone_movies(spark):
     schema = "user_id long, movie_id long, rating double"
     assert similarity.similar_movies(spark.createDataFrame([], schema)).count() == 0
