@@ -17,8 +17,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from .batches import append_columns
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+SLOT_SHIFT = np.uint64(44)  # leaves the leading 20 bits of a hash
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 QUEUED_LENGTH = 1_000  # words longer than this merge by a queue
@@ -59,10 +62,30 @@ class Vocabulary:
         """The place of each key in ``keys``."""
         return {key: place for place, key in enumerate(self.keys.tolist())}
 
+    @cached_property
+    def byte_ids(self) -> list[bytes]:
+        """The piece id of each byte value, as the bytes of a 32-bit number."""
+        return [i.tobytes() for i in self.bytes_at]
+
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each value of a hash's leading bits: the place of a key that has them, and whether several have."""
+        slot = self.keys >> SLOT_SHIFT
+        first, several = np.zeros(1 << 20, np.int64), np.zeros(1 << 20, bool)
+        first[slot] = np.arange(len(slot))
+        several[slot[1:][slot[1:] == slot[:-1]]] = True
+        return first, several
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places in ``keys``, -1 where there is no such piece."""
-        at = np.searchsorted(self.keys, hashes).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, at, -1)
+        first, several = self.slots
+        slot = hashes >> SLOT_SHIFT
+        at = first[slot]
+        found = np.where(self.keys[at] == hashes, at, -1)
+        rest = np.nonzero(several[slot] & (found < 0))
+        at = np.searchsorted(self.keys, hashes[rest]).clip(max=len(self.keys) - 1)
+        found[rest] = np.where(self.keys[at] == hashes[rest], at, -1)
+        return found
 
 
 def text_hash(text: str) -> np.uint64:
@@ -110,9 +133,10 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 def spelled(v: Vocabulary, text: str, cuts: np.ndarray, places: np.ndarray) -> bytes:
     """Ids of the segments of ``text`` that start at ``cuts``; unknown ones by their UTF-8 bytes."""
     bounds = [*cuts.tolist(), len(text)]
-    return np.concatenate([[v.ids[p]] if p >= 0 else
-                           v.bytes_at[list(text[a:b].encode("utf-8", "replace"))]
-                           for a, b, p in zip(bounds, bounds[1:], places)]).astype(np.int32).tobytes()
+    ids = v.ids[places].tobytes()
+    return b"".join([ids[4 * i:4 * i + 4] if p >= 0 else
+                     b"".join([v.byte_ids[x] for x in text[bounds[i]:bounds[i + 1]].encode("utf-8", "replace")])
+                     for i, p in enumerate(places.tolist())])
 
 
 def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
@@ -141,11 +165,11 @@ def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
         a, b, pair = a[pair >= 0], b[pair >= 0], pair[pair >= 0]
         if not len(a):
             break
-        heads = np.nonzero(np.concatenate([[True], word[a][1:] != word[a][:-1]]))[0]
+        owner, score = word[a], v.scores[pair]
+        heads = np.nonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))[0]
         runs = np.diff(np.append(heads, len(a)))
-        best = v.scores[pair] == np.repeat(np.maximum.reduceat(v.scores[pair], heads), runs)
-        where = np.nonzero(best)[0]
-        lead = np.concatenate([[True], word[a[where]][1:] != word[a[where]][:-1]])
+        where = np.nonzero(score == np.repeat(np.maximum.reduceat(score, heads), runs))[0]
+        lead = np.concatenate([[True], owner[where][1:] != owner[where][:-1]])
         where = where[lead | v.final[pair[where]]]
         # of pairs that overlap, every second one merges, from the left
         chained = np.concatenate([[False], a[where][1:] == b[where][:-1]])
@@ -157,7 +181,7 @@ def merge_words(v: Vocabulary, words: list[str]) -> list[bytes]:
         changed[a] = True
         alive[b] = False
         going = np.zeros(len(words), bool)
-        going[word[a]] = True
+        going[owner[where]] = True
         active = active[alive[active] & going[word[active]]]
     left = np.nonzero(alive)[0]
     places = v.find(hashes[left])
@@ -209,6 +233,8 @@ def merge_long_word(v: Vocabulary, word: str) -> bytes:
 
 def encode_by_merges(v: Vocabulary, words: list[str]) -> list[bytes]:
     """Ids of each word by merges, long words one by one and the others together."""
+    if words and max(map(len, words)) <= QUEUED_LENGTH:
+        return merge_words(v, words)
     short = [w for w in words if len(w) <= QUEUED_LENGTH]
     merged = iter(merge_words(v, short) if short else [])
     return [next(merged) if len(w) <= QUEUED_LENGTH else merge_long_word(v, w) for w in words]
@@ -254,28 +280,36 @@ class Encoder:
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
 
-    def words(self, texts: list[str | None]) -> list[list[bytes]]:
-        """The ids of every word of each text, as bytes of 32-bit numbers."""
+    def _cut(self, texts: list[str | None]) -> tuple[list[list[str]], list[str]]:
+        """The words of each text, whose ids are all known now, and the long ones to forget after use."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         cut = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list({w for words in cut for w in words}.difference(self.known))
-        search = encode_by_merges if self.vocabulary.bpe else viterbi_words
-        found = dict(zip(new, search(self.vocabulary, new))) if new else {}
-        self.known.update(found)
-        out = [list(map(self.known.__getitem__, words)) for words in cut]
-        for word in found:
-            if len(word) > CACHED_LENGTH:
-                del self.known[word]
+        new = list(set().union(*cut).difference(self.known))
+        if new:
+            search = encode_by_merges if self.vocabulary.bpe else viterbi_words
+            self.known.update(zip(new, search(self.vocabulary, new)))
+        return cut, [w for w in new if len(w) > CACHED_LENGTH]
+
+    def _each(self, texts: list[str | None], use: Callable[[Iterable[bytes]], Any]) -> list:
+        """``use`` of the ids of every word of each text."""
+        cut, long = self._cut(texts)
+        out = [use(map(self.known.__getitem__, words)) for words in cut]
+        for word in long:
+            del self.known[word]
         return out
 
+    def words(self, texts: list[str | None]) -> list[list[bytes]]:
+        """The ids of every word of each text, as bytes of 32-bit numbers."""
+        return self._each(texts, list)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for null and empty texts."""
         return [np.frombuffer(b"".join(words), np.int32) for words in self.words(texts)]
 
     def count(self, texts: list[str | None]) -> list[int]:
         """The number of ids of each text."""
-        return [sum(map(len, words)) // 4 for words in self.words(texts)]
+        return self._each(texts, lambda words: sum(map(len, words)) // 4)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""

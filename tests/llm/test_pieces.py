@@ -68,3 +68,12 @@ def test_documents_round_trip(spark):
     assert {r.doc_id: r.text for r in decoded.collect()} == {
         i: t or "" for i, t in enumerate(odd_texts(), 1)}
     assert encode_documents(documents(spark).limit(0), vocabulary).count() == 0
+
+
+def test_pieces_are_looked_up_directly(monkeypatch):
+    vocabulary, searched, search = read_vocabulary(MODEL), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda keys, sought: searched.append(len(sought)) or search(keys, sought))
+    unknown = vocabulary.keys + np.uint64(1)
+    found = vocabulary.find(np.concatenate([vocabulary.keys, unknown]))
+    assert found.tolist() == [*range(len(unknown)), *[-1] * len(unknown)]
+    assert sum(searched) < len(unknown) / 5
