@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ TOLERANCE = 1.0
 VALIDATION_SEED = 54321
 ID_COLUMNS = ("user_id", "movie_id")
 MAX_ID = 2**31 - 1
+RATINGS_PER_BLOCK = 20_000_000
 
 
 def short_ids(ratings: DataFrame) -> dict[str, DataFrame]:
@@ -43,13 +46,17 @@ def with_own_ids(rows: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
-            seed: int = 12345) -> ALSModel:
-    """Explicit-feedback ALS on (user_id, movie_id, rating); ids must fit in 32 bits."""
+            seed: int = 12345, blocks: int = 10) -> ALSModel:
+    """Explicit-feedback ALS on (user_id, movie_id, rating); ids must fit in 32 bits.
+
+    Users and movies are divided into ``blocks`` each, which are fitted at the same time. Every iteration
+    sends a user's factors to each block with a movie that the user rated, and the other way round.
+    """
     data = train.select(F.col("user_id").cast("int").alias("user"),
                         F.col("movie_id").cast("int").alias("item"), "rating")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user",
               itemCol="item", ratingCol="rating", coldStartStrategy="nan",
-              implicitPrefs=False, nonnegative=False)
+              implicitPrefs=False, nonnegative=False, numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(data)
 
 
@@ -74,39 +81,55 @@ def holdout_metrics(scored: DataFrame, prediction: str = "prediction",
 
 
 def evaluate_recommender(split: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
-                         seed: int = 12345) -> DataFrame:
+                         seed: int = 12345, blocks: int = 10) -> DataFrame:
     """Fit ALS on the training rows and score every test row once; ids may take 64 bits."""
     ids = short_ids(split)
     if ids:
         split = materialize(with_short_ids(split, ids))
     train = split.where(F.col("is_train"))
     test = split.where(~F.col("is_train"))
-    model = fit_als(train, rank, max_iter, reg, seed)
+    model = fit_als(train, rank, max_iter, reg, seed, blocks)
     return holdout_metrics(predict(model, test.select("user_id", "movie_id", "rating")))
 
 
+def few_blocks(n_ratings: int) -> int:
+    """The fewest blocks, two at least, that hold no more than ``RATINGS_PER_BLOCK`` ratings on average."""
+    return max(2, -(-n_ratings // RATINGS_PER_BLOCK))
+
+
 def tune(split: DataFrame, ranks: tuple[int, ...] = (5, 10, 20),
-         regs: tuple[float, ...] = (0.01, 0.1, 0.3)) -> DataFrame:
+         regs: tuple[float, ...] = (0.01, 0.1, 0.3), parallelism: int = 6) -> DataFrame:
     """(rank, regularisation, n_scored, validation_mse, chosen, test_mse), one row per setting.
 
     A fifth of the training rows, picked by a hash of their ids, validates fits on the others. The
     setting with the least error there (ties: smaller rank, then regularisation) is fitted on all
     training rows and scored once on the test rows.
+
+    Up to ``parallelism`` fits run at the same time. That keeps the executors busy with few blocks a fit,
+    so that the factors, by far the most of what is shuffled, are sent to few places.
     """
     digest = F.md5(F.concat_ws(":", "user_id", "movie_id", F.lit(VALIDATION_SEED)).cast("binary"))
     split = split.withColumn("_fits", digest >= "3333")
     ids = short_ids(split)  # once for all settings
     if ids:
         split = materialize(with_short_ids(split, ids))
-    train = materialize(split.where("is_train").withColumn("is_train", F.col("_fits")))
-    rows = []
-    for rank in ranks:
-        for reg in regs:
-            found = evaluate_recommender(train, rank, reg=reg).first()
-            rows.append((rank, reg, found.n_scored, found.mse))
+    train = split.where("is_train").withColumn("is_train", F.col("_fits"))
+    in_order = ("user_id", "movie_id")  # every fit shuffles the ratings; in order, they compress better
+    train = materialize(train.repartitionByRange(*in_order).sortWithinPartitions(*in_order))
+    n_train, n_fitted = train.agg(F.count(F.lit(1)), F.count_if("is_train")).first()
+
+    def validated(setting: tuple[int, float]) -> tuple[int, float, int, float | None]:
+        rank, reg = setting
+        found = evaluate_recommender(train, rank, reg=reg, blocks=few_blocks(n_fitted)).first()
+        return rank, reg, found.n_scored, found.mse
+
+    settings = [(rank, reg) for rank in ranks for reg in regs]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = [*pool.map(validated, settings[::-1])][::-1]  # the last ranks, the largest, take longest
     scored = [r for r in rows if r[3] is not None]
     best = min(scored, key=lambda r: (r[3], r[0], r[1])) if scored else None
-    test = evaluate_recommender(split, best[0], reg=best[1]).first().mse if best else None
+    test = (evaluate_recommender(split, best[0], reg=best[1], blocks=few_blocks(n_train)).first().mse
+            if best else None)
     return split.sparkSession.createDataFrame(
         [(*r, r is best, test if r is best else None) for r in rows],
         "rank int, regularisation double, n_scored bigint, validation_mse double, chosen boolean, "

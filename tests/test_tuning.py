@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from tessera.operators.recommend import evaluate_recommender, tune
+from tessera.operators import recommend
+from tessera.operators.recommend import evaluate_recommender, few_blocks, tune
 from tessera.plans import movies
 
 
@@ -23,6 +24,27 @@ def test_best_validated_setting_is_tested_once(spark, data_root):
     assert {r.n_scored for r in rows} == {sum(u in users and m in items for u, m in held)}
 
 
+def test_tuning_sends_factors_to_few_blocks(spark, monkeypatch):
+    blocks = []
+
+    def noting_blocks(model, pairs, predict=recommend.predict):
+        blocks.append((model.rank, model.userFactors.rdd.getNumPartitions(), model.itemFactors.rdd.getNumPartitions()))
+        return predict(model, pairs)
+
+    monkeypatch.setattr(recommend, "predict", noting_blocks)
+    split = spark.createDataFrame([(u, m, float(1 + u * m % 5), (u + m) % 3 > 0) for u in range(30) for m in range(20)],
+                                  "user_id long, movie_id long, rating double, is_train boolean")
+    rows = tune(split, ranks=(2, 1), regs=(0.1, 0.3)).collect()
+    assert [(r.rank, r.regularisation) for r in rows] == [(2, 0.1), (2, 0.3), (1, 0.1), (1, 0.3)]
+    chosen = next(r.rank for r in rows if r.chosen)
+    assert sorted(blocks) == sorted([(r, 2, 2) for r in (1, 1, 2, 2, chosen)])
+
+
+def test_blocks_grow_in_number_rather_than_size():
+    most = recommend.RATINGS_PER_BLOCK
+    assert [few_blocks(n) for n in (0, 1, 2 * most, 2 * most + 1, 30 * most)] == [2, 2, 2, 3, 30]
+
+
 def test_every_valid_vector_is_in_one_cluster(spark, data_root):
     folder = str(data_root / "sf0.001")
     found = {r.movie_id: r.cluster for r in movies.cluster_membership(spark, folder).collect()}
